@@ -49,7 +49,7 @@ class KeyedTable:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
     def exists(self) -> bool:
-        return path_exists(self.spark, f"{self.path}/_SUCCESS")
+        return path_exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
         """The stored latest versions, with the table's columns."""
