@@ -526,11 +526,15 @@ SELECT * FROM (
   FROM air_readings) WHERE reason IS NOT NULL
 """
 
-READINGS_LATEST_SQL = """
+_VERSION_RANK = ", ".join(
+    f"{c} DESC NULLS LAST" for c in VERSION_ORDER + [c for c in AIR_READINGS_COLUMNS if c not in READING_KEY + VERSION_ORDER]
+)
+
+READINGS_LATEST_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (
     PARTITION BY state_code, county_code, site_num, parameter_code, poc, date_local, sample_duration
-    ORDER BY date_of_last_change DESC NULLS LAST, arithmetic_mean DESC NULLS LAST) AS rn
+    ORDER BY {_VERSION_RANK}) AS rn
   FROM air_readings) WHERE rn = 1
 """
 

@@ -314,4 +314,3 @@ WITH feats AS (SELECT {_NAMED} FROM loan_records),
 long AS (SELECT * FROM feats UNPIVOT INCLUDE NULLS (value FOR column_name IN ({", ".join(LOAN_FEATURE_NAMES)})))
 SELECT column_name, value, count(*) AS count, {_PCT} AS percentage FROM long GROUP BY column_name, value
 """
-FEATURES_EXTRACT_SQL = f"SELECT {_NAMED} FROM loan_records"
