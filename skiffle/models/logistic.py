@@ -65,9 +65,10 @@ def probability_of(model: Column, fits: Mapping[int, np.ndarray], features: Sequ
     return sigmoid(margin(features, coef))
 
 
-def _stats(patterns: DataFrame, features: Sequence[str], betas: Mapping[int, np.ndarray], model: str, label: str, weight: str):
+def _stat_columns(features: Sequence[str], label: str, weight: str) -> list[Column]:
+    """Aggregates of one Newton step, reading coefficients from columns ``__b0``, ``__b1``..."""
     d = len(features)
-    m = margin(features, [per_model_coefficients(F.col(model), betas, j) for j in range(d)])
+    m = margin(features, [F.col(f"__b{j}") for j in range(d)])
     p = sigmoid(m)
     w = F.col(weight).cast("double")
     y = F.col(label)
@@ -76,7 +77,22 @@ def _stats(patterns: DataFrame, features: Sequence[str], betas: Mapping[int, np.
         aggs.append(F.sum(w * (y - p) * F.col(fi)).alias(f"g{i}"))
         for j in range(i, d):
             aggs.append(F.sum(w * p * (F.lit(1.0) - p) * F.col(fi) * F.col(features[j])).alias(f"h{i}{j}"))
-    rows = patterns.groupBy(model).agg(*aggs).collect()
+    return aggs
+
+
+def _stats(patterns: DataFrame, aggs: list[Column], betas: Mapping[int, np.ndarray], model: str, d: int):
+    """Gradient, Hessian and log-likelihood of every model at its coefficients.
+
+    The coefficients travel as a small table (one row per model, so its size
+    is the number of models) joined by broadcast; the aggregate expressions
+    are built once per fit and reused, so each step only ships that table.
+    """
+    spark = patterns.sparkSession
+    table = spark.createDataFrame(
+        [(int(m), *[float(x) for x in b]) for m, b in betas.items()],
+        f"{model} int, " + ", ".join(f"__b{j} double" for j in range(d)),
+    )
+    rows = patterns.join(F.broadcast(table), model).groupBy(model).agg(*aggs).collect()
     out = {}
     for r in rows:
         g = np.array([r[f"g{i}"] for i in range(d)], dtype=float)
@@ -100,24 +116,22 @@ def fit_models(
 ) -> dict[int, ModelFit]:
     """Fit one logistic model per value of ``model`` over weighted patterns.
 
-    ``patterns`` holds ``model``, ``label`` (0/1), the feature columns and a
-    row-count ``weight``; it should be small and persisted, since every
+    ``patterns`` holds ``model`` (int), ``label`` (0/1), the feature columns
+    and a row-count ``weight``; it should be small and persisted, since every
     iteration reads it once.
     """
     d = len(features)
-    ids = [int(r[0]) for r in patterns.select(model).distinct().collect()]
+    ids = sorted(int(r[0]) for r in patterns.select(model).distinct().collect())
     if not ids:
         raise FitError("no rows to fit")
+    aggs = _stat_columns(features, label, weight)
     betas = {m: np.zeros(d) for m in ids}
     step = {m: np.zeros(d) for m in ids}
     last_ll = {m: -np.inf for m in ids}
     done: dict[int, ModelFit] = {}
     for it in range(1, max_iter + 1):
-        active = {m: betas[m] for m in ids if m not in done}
-        if not active:
-            break
-        stats = _stats(patterns, features, betas, model, label, weight)
-        for m in list(active):
+        stats = _stats(patterns, aggs, betas, model, d)
+        for m in [m for m in ids if m not in done]:
             n, ll, g, h = stats[m]
             if ll < last_ll[m] - 1e-12 * max(1.0, abs(last_ll[m])) and np.max(np.abs(step[m])) > tol:
                 # The full step overshot; retreat halfway and evaluate again.
@@ -139,6 +153,8 @@ def fit_models(
                 raise FitError(f"model {m}: coefficients diverge; the classes are separable")
             if np.max(np.abs(delta)) <= tol * (1.0 + np.max(np.abs(betas[m]))):
                 done[m] = ModelFit(betas[m].copy(), int(round(n)), it)
+        if len(done) == len(ids):
+            break
     missing = [m for m in ids if m not in done]
     if missing:
         raise FitError(f"models {missing} did not converge in {max_iter} iterations; the classes may be separable")

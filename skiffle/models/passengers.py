@@ -1,10 +1,13 @@
 """Parsing raw passenger CSV lines into typed rows and classifier features.
 
 Lines are split on commas outside double quotes; a quoted field loses its
-outer quotes and ``""`` inside it becomes ``"``.  Splitting and unquoting are
-native expressions (a regular-expression split and a higher-order
-``transform``), so parsing runs inside whole-stage code generation on every
-executor.  Header lines (first field ``PassengerId``) are dropped wherever they
+outer quotes and ``""`` inside it becomes ``"``.  Each field is one match of
+"a comma, then a quoted field or a run of non-commas" over the line with a
+comma put in front; a quote that is never closed does not swallow the commas
+before it.  Splitting and unquoting are native expressions
+(``regexp_extract_all`` and a higher-order ``transform``) with possessive
+quantifiers, so parsing is linear in the line length and runs inside
+whole-stage code generation on every executor.  Header lines (first field ``PassengerId``) are dropped wherever they
 occur; other lines that do not parse are quarantined with a reason.
 """
 
@@ -16,8 +19,8 @@ from pyspark.sql import functions as F
 from skiffle.functions.scalar import binary_encode, fill_missing
 
 HEADER_FIRST_FIELD = "PassengerId"
-# A comma followed by an even number of quote characters up to the end of the line lies outside quotes.
-_OUTSIDE_QUOTES_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field: a leading comma, then a double-quoted text (with "" for a quote) or any run of non-commas.
+_FIELD = r',("(?:[^"]|"")*+"|[^,]*+)'
 _INTEGER = r"^[+-]?[0-9]+$"
 MIN_FIELDS = 6
 FEATURES = ["pclass", "sex_code", "age"]
@@ -32,7 +35,7 @@ def _unquote(f: Column) -> Column:
 def split_fields(line: Column | str) -> Column:
     """The line's fields as an array of strings, outer quotes removed."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.transform(F.split(c, _OUTSIDE_QUOTES_COMMA, -1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(_FIELD), 1), _unquote)
 
 
 def _is_number(c: Column) -> Column:
