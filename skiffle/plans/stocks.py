@@ -66,14 +66,27 @@ def yearly_largest_move(prices: DataFrame) -> DataFrame:
 def top_moves(prices: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` largest moves across all tickers; identical repeated rows count once.
 
-    Ties are broken by ticker, date, open and close ascending.  The global
-    order is a bounded top-k (each task keeps ``k`` rows), then the at most
-    ``k`` survivors are numbered.
+    Ties are broken by ticker, date, open and close ascending.  Rather than
+    deduplicating the whole table (a full shuffle), the job takes the top
+    ``m`` rows with repeats - a bounded top-k where each task keeps ``m``
+    rows - and deduplicates only those.  If they hold fewer than ``k``
+    distinct rows, ``m`` doubles and the step repeats; once they hold ``k``,
+    every row outside them ranks below, so the answer is exact.
     """
-    rows = prices.select("ticker", "date", "open", "high", "low", "close", "volume", "opint").dropDuplicates()
-    moves = with_moves(rows).where(F.col("move").isNotNull())
+    cols = ["ticker", "date", "open", "high", "low", "close", "volume", "opint"]
+    moves = with_moves(prices.select(*cols)).where(F.col("move").isNotNull())
     order = [F.col("move").desc(), F.col("ticker").asc(), F.col("date").asc(), F.col("open").asc(), F.col("close").asc()]
-    top = moves.orderBy(*order).limit(k)
+    # The remaining columns only make the order total, so repeated evaluations pick the same rows.
+    order += [F.col(c).asc() for c in ("high", "low", "volume", "opint")]
+    m = max(2 * k, 16)
+    while True:
+        head = moves.orderBy(*order).limit(m)
+        distinct = head.dropDuplicates(cols)
+        found = distinct.count()
+        if found >= k or head.count() < m:
+            break
+        m *= 2
+    top = distinct.orderBy(*order).limit(k)
     w = Window.orderBy(*order)
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "ticker", "date", "move", "change_pct")
 
