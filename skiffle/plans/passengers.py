@@ -161,3 +161,15 @@ spine AS (SELECT CAST(range AS INTEGER) AS fold FROM range(5))
 SELECT spine.fold, count(f.fold) AS test_rows, (SELECT count(*) FROM p) - count(f.fold) AS train_rows
 FROM spine LEFT JOIN f USING (fold) GROUP BY spine.fold
 """
+
+LINES_QUARANTINE_SQL = _SPLIT.replace("ok AS (", "unused AS (") + """
+SELECT line_id, line, CASE
+    WHEN len(f) < 6 THEN 'too_few_fields'
+    WHEN NOT regexp_matches(f[1], '^[+-]?[0-9]+$') OR TRY_CAST(f[1] AS BIGINT) IS NULL THEN 'bad_passenger_id'
+    WHEN f[2] NOT IN ('0', '1') THEN 'bad_label'
+    WHEN TRY_CAST(f[3] AS DOUBLE) IS NULL THEN 'bad_class'
+    WHEN f[6] <> '' AND TRY_CAST(f[6] AS DOUBLE) IS NULL THEN 'bad_age'
+  END AS reason
+FROM s
+WHERE f[1] <> 'PassengerId' AND reason IS NOT NULL
+"""
