@@ -3,6 +3,7 @@
 from skiffle.functions.names import canonical_key, contains_ignore_case, matches_ignore_case, trimmed
 from skiffle.functions.scalar import (
     binary_encode,
+    cast_columns,
     fill_missing,
     percent_label,
     relative_move,
@@ -19,6 +20,7 @@ __all__ = [
     "matches_ignore_case",
     "trimmed",
     "binary_encode",
+    "cast_columns",
     "fill_missing",
     "percent_label",
     "relative_move",

@@ -58,6 +58,22 @@ def year_of(c: Column | str) -> Column:
     return F.year(_col(c)).cast("int")
 
 
+def cast_columns(df, types: dict[str, str], strict: bool = False):
+    """Cast the named columns; other columns stay as they are.
+
+    Text that does not convert becomes null, or fails the job with
+    ``strict`` (a plain cast under ANSI mode).
+    """
+    out = []
+    for name in df.columns:
+        if name in types:
+            c = F.col(name)
+            out.append((c.cast(types[name]) if strict else c.try_cast(types[name])).alias(name))
+        else:
+            out.append(F.col(name))
+    return df.select(*out)
+
+
 def binary_encode(c: Column | str, zero_value: str) -> Column:
     """0.0 on an exact match with ``zero_value``, 1.0 for anything else (null and empty included)."""
     v = _col(c)

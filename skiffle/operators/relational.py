@@ -46,6 +46,26 @@ def rename_all(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.toDF(*names)
 
 
+def derived_table(spark, sql: str, **frames: DataFrame) -> DataFrame:
+    """Run SQL whose FROM clauses name DataFrames passed as keyword arguments.
+
+    ``derived_table(spark, "SELECT year, avg(x) FROM {r} GROUP BY year", r=readings)``;
+    subqueries in FROM are planned and flattened by Catalyst like any other.
+    """
+    return spark.sql(sql, **frames)
+
+
+def filter_map(df: DataFrame, predicate: Column, exprs: Mapping[str, Column]) -> DataFrame:
+    """Keep rows matching ``predicate`` and compute named columns from them, in one projection."""
+    return df.where(predicate).select(*[e.alias(n) for n, e in exprs.items()])
+
+
+def holdout_by_key(df: DataFrame, key: str, value: object) -> tuple[DataFrame, DataFrame]:
+    """Split into (rows whose ``key`` equals ``value``, all other rows, nulls included)."""
+    hit = F.col(key).eqNullSafe(F.lit(value))
+    return df.where(hit), df.where(~hit)
+
+
 def filter_equals(df: DataFrame, conditions: Mapping[str, object]) -> DataFrame:
     """Keep rows where every column equals its constant exactly (case and spaces count)."""
     if not conditions:

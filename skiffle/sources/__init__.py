@@ -4,6 +4,7 @@ from skiffle.sources.csv import (
     csv_export,
     csv_headerless,
     csv_inferred,
+    csv_quoted,
     csv_text,
     csv_typed,
     drop_unnamed_empty,
@@ -14,7 +15,7 @@ from skiffle.sources.keyed import KeyedTable
 from skiffle.sources.tables import read_table, table_import, table_replace, table_scan
 
 __all__ = [
-    "csv_export", "csv_headerless", "csv_inferred", "csv_text", "csv_typed", "drop_unnamed_empty",
+    "csv_export", "csv_headerless", "csv_inferred", "csv_quoted", "csv_text", "csv_typed", "drop_unnamed_empty",
     "text_scan", "jdbc_extract", "range_predicates", "KeyedTable", "read_table", "table_import",
     "table_replace", "table_scan",
 ]

@@ -191,3 +191,25 @@ def test_range_predicates_select_every_row_once(spark, lo, hi, n):
     for p in range_predicates("c", lo, hi, n):
         seen += [r.id for r in df.where(p).collect()]
     assert sorted(seen) == list(range(len(vals)))
+
+
+def test_derived_table_and_filter_map(spark):
+    from skiffle.operators.relational import derived_table, filter_map, holdout_by_key
+
+    df = spark.createDataFrame([(1, "a", 2.0), (2, "b", 3.0), (None, "c", 4.0)], "id int, k string, x double")
+    got = derived_table(spark, "SELECT k, x * 2 AS y FROM (SELECT * FROM {t} WHERE x > 2)", t=df).orderBy("k").collect()
+    assert [(r.k, r.y) for r in got] == [("b", 6.0), ("c", 8.0)]
+    fm = filter_map(df, F.col("x") < 3, {"kk": F.upper("k")}).collect()
+    assert [r.kk for r in fm] == ["A"]
+    test, train = holdout_by_key(df, "id", 1)
+    assert test.count() == 1 and train.count() == 2
+
+
+def test_cast_columns_lenient_and_strict(spark):
+    from skiffle.functions.scalar import cast_columns
+
+    df = spark.createDataFrame([("1.5", 7), ("x", 8)], "a string, b int")
+    got = cast_columns(df, {"a": "double", "b": "string"}).collect()
+    assert [(r.a, r.b) for r in got] == [(1.5, "7"), (None, "8")]
+    with pytest.raises(Exception):
+        cast_columns(df, {"a": "double"}, strict=True).collect()
