@@ -39,7 +39,8 @@ class KeyedTable:
         columns: Sequence[str],
     ) -> None:
         self.spark = spark
-        self.path = path
+        # The bucket count is part of the storage location: a key always maps to one bucket.
+        self.path = f"{path.rstrip('/')}/buckets={int(buckets)}"
         self.keys = list(keys)
         self.order = list(order)
         self.buckets = int(buckets)
@@ -53,7 +54,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The stored latest versions, with the table's columns."""
-        return self.spark.read.parquet(self.path).select(*self.columns)
+        return self.spark.read.option("basePath", self.path).parquet(self.path).select(*self.columns)
 
     def merge(self, updates: DataFrame) -> None:
         """Upsert ``updates``: each key keeps its latest version across table and batch."""

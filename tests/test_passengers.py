@@ -76,11 +76,12 @@ def test_fit_matches_numpy_newton(spark, sf_small):
 
 def test_fit_agrees_with_mllib(spark, sf_small):
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import VectorAssembler
+
+    from skiffle.models.passengers import to_vectors
 
     feats = P.passenger_features(spark, sf_small)
     fit, _ = V.full_fit(feats)
-    vec = VectorAssembler(inputCols=["pclass", "sex_code", "age"], outputCol="features").transform(feats)
+    vec = to_vectors(feats)
     model = LogisticRegression(fitIntercept=False, regParam=0.0, tol=1e-10, maxIter=200).fit(vec)
     assert np.allclose(fit.coefficients, model.coefficients.toArray(), atol=1e-4)
 
@@ -184,3 +185,36 @@ def test_loo_report_auc_is_label_based(spark, sf_tiny):
     row = P.cv_leave_one_out(spark, sf_tiny).first()
     assert row.auc == pytest.approx((row.tpr + row.tnr) / 2)
     assert row.tp + row.tn + row.fp + row.fn == P.passenger_features(spark, sf_tiny).count()
+
+
+@pytest.mark.parametrize(
+    "counts,expected",
+    [
+        ((232, 468, 81, 110), (0.741214, 0.785634, 0.678363, 0.321637, 0.147541, 0.852459)),
+        ((232, 476, 73, 110), (0.760656, 0.794613, 0.678363, 0.321637, 0.132969, 0.867031)),
+        ((220, 488, 61, 122), (0.782918, 0.794613, 0.643275, 0.356725, 0.111111, 0.888889)),
+        ((233, 468, 81, 109), (0.742038, 0.786756, 0.681287, 0.318713, 0.147541, 0.852459)),
+    ],
+)
+def test_rates_from_known_counts(spark, counts, expected):
+    from skiffle.models.metrics import with_rates
+
+    df = spark.createDataFrame([counts], "tp long, tn long, fp long, fn long")
+    r = with_rates(df).first()
+    got = (r.precision, r.accuracy, r.tpr, r.fnr, r.fpr, r.tnr)
+    assert [round(x, 6) for x in got] == list(expected)
+
+
+def test_percentages_of_known_group_sizes(spark):
+    from skiffle.operators.aggregates import group_percent
+
+    sizes = {"a": 16973, "b": 2477, "c": 1901, "d": 1250, "e": 1184, "f": 132, "g": 83}
+    df = spark.range(24000).select(
+        F.when(F.col("id") < 16973, "a").when(F.col("id") < 19450, "b").when(F.col("id") < 21351, "c")
+        .when(F.col("id") < 22601, "d").when(F.col("id") < 23785, "e").when(F.col("id") < 23917, "f")
+        .otherwise("g").alias("race")
+    )
+    got = {r.race: (r["count"], r.percentage) for r in group_percent(df, "race", "race").collect()}
+    assert {k: v[0] for k, v in got.items()} == sizes
+    assert round(got["a"][1], 6) == 70.720833 and round(got["g"][1], 6) == 0.345833
+    assert sum(v[1] for v in got.values()) == pytest.approx(100.0)
