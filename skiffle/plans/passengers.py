@@ -173,3 +173,171 @@ SELECT line_id, line, CASE
 FROM s
 WHERE f[1] <> 'PassengerId' AND reason IS NOT NULL
 """
+
+
+# Logistic fits in SQL: Newton steps from zero as a recursive CTE, one model per
+# round m, each step solving the 3x3 system by Cramer's rule.  Twelve steps
+# reach the maximiser to machine precision on these data.
+_X = ["pclass", "sex_code", "age"]
+NEWTON_STEPS = 12
+_FOLD_SQL = "CAST(CAST('0x' || substr(md5('17:' || CAST(passenger_id AS VARCHAR)), 1, 8) AS BIGINT) % {k} AS INTEGER)"
+
+
+def _det3(m: list[list[str]]) -> str:
+    return (
+        f"(({m[0][0]}) * (({m[1][1]}) * ({m[2][2]}) - ({m[1][2]}) * ({m[2][1]}))"
+        f" - ({m[0][1]}) * (({m[1][0]}) * ({m[2][2]}) - ({m[1][2]}) * ({m[2][0]}))"
+        f" + ({m[0][2]}) * (({m[1][0]}) * ({m[2][1]}) - ({m[1][1]}) * ({m[2][0]})))"
+    )
+
+
+def _newton_step_sql() -> list[str]:
+    g = [f"s.g{i}" for i in range(3)]
+    h = [[f"s.h{min(i, j)}{max(i, j)}" for j in range(3)] for i in range(3)]
+    d = _det3(h)
+    return [f"({_det3([[g[i] if c == j else h[i][c] for c in range(3)] for i in range(3)])}) / ({d})" for j in range(3)]
+
+
+def _train_filter(train: str) -> str:
+    if train == "all":
+        return "TRUE"
+    if train == "rest":
+        return "fold <> it.m"
+    if train == "single_fold":
+        return "fold = CASE WHEN it.m = 0 THEN 1 ELSE 0 END"
+    raise ValueError(train)
+
+
+def _fits_sql(k: int, train: str) -> str:
+    """CTEs ``feats`` (with ``fold``) and ``coef(m, b0, b1, b2, train_rows)`` for rounds 0..k-1."""
+    step = _newton_step_sql()
+    sums = ", ".join(
+        [f"sum((label - p) * {_X[i]}) AS g{i}" for i in range(3)]
+        + [f"sum(p * (1 - p) * {_X[i]} * {_X[j]}) AS h{i}{j}" for i in range(3) for j in range(i, 3)]
+    )
+    where = _train_filter(train)
+    return f"""
+WITH RECURSIVE raw AS ({FEATURES_SQL}),
+feats AS (SELECT *, {_FOLD_SQL.format(k=k)} AS fold FROM raw),
+it(n, m, b0, b1, b2) AS (
+  SELECT 0, CAST(range AS INTEGER), 0.0::DOUBLE, 0.0::DOUBLE, 0.0::DOUBLE FROM range({k})
+  UNION ALL
+  SELECT it.n + 1, it.m, it.b0 + {step[0]}, it.b1 + {step[1]}, it.b2 + {step[2]}
+  FROM it, LATERAL (
+    SELECT {sums}
+    FROM (SELECT *, 1 / (1 + exp(-(it.b0 * pclass + it.b1 * sex_code + it.b2 * age))) AS p FROM feats WHERE {where})
+  ) s
+  WHERE it.n < {NEWTON_STEPS}),
+coef AS (
+  SELECT m, b0, b1, b2,
+         (SELECT count(*) FROM feats, (SELECT it.m) AS it WHERE {where}) AS train_rows
+  FROM it WHERE n = {NEWTON_STEPS})"""
+
+
+def _scored_sql(k: int, train: str) -> str:
+    """``_fits_sql`` plus ``scored``: each row under the model of its own fold (or the one model)."""
+    fold_match = "TRUE" if train == "all" else "coef.m = feats.fold"
+    return _fits_sql(k, train) + f""",
+scored AS (
+  SELECT feats.*, p AS probability, CASE WHEN p >= 0.5 THEN 1.0 ELSE 0.0 END AS predicted
+  FROM (SELECT feats.*, coef.m, 1 / (1 + exp(-(coef.b0 * pclass + coef.b1 * sex_code + coef.b2 * age))) AS p
+        FROM feats JOIN coef ON {fold_match}) feats)"""
+
+
+_COUNTS = """
+  count(*) FILTER (WHERE predicted = 1 AND label = 1) AS tp,
+  count(*) FILTER (WHERE predicted = 0 AND label = 0) AS tn,
+  count(*) FILTER (WHERE predicted = 1 AND label = 0) AS fp,
+  count(*) FILTER (WHERE predicted = 0 AND label = 1) AS fn"""
+
+
+def _per_fold_sql(k: int, train: str) -> str:
+    """Per-round counts, label AUC and score AUC as CTE ``folds``."""
+    return _scored_sql(k, train) + f""",
+counts AS (SELECT m, {_COUNTS}, count(*) AS test_rows FROM scored GROUP BY m),
+grouped AS (
+  SELECT m, probability, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+  FROM scored GROUP BY m, probability),
+credited AS (
+  SELECT m, pos, neg,
+         coalesce(sum(neg) OVER (PARTITION BY m ORDER BY probability ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+  FROM grouped),
+aucp AS (
+  SELECT m, CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (below + 0.5 * neg)) / (sum(pos) * sum(neg)) END AS auc_probability
+  FROM credited GROUP BY m),
+folds AS (
+  SELECT coef.m AS fold, coef.train_rows, coalesce(counts.test_rows, 0) AS test_rows,
+         coef.b0 AS coef_pclass, coef.b1 AS coef_sex, coef.b2 AS coef_age,
+         coalesce(tp, 0) AS tp, coalesce(tn, 0) AS tn, coalesce(fp, 0) AS fp, coalesce(fn, 0) AS fn,
+         (CAST(tp AS DOUBLE) / NULLIF(tp + fn, 0) + CAST(tn AS DOUBLE) / NULLIF(tn + fp, 0)) / 2 AS auc,
+         auc_probability
+  FROM coef LEFT JOIN counts USING (m) LEFT JOIN aucp USING (m))"""
+
+
+def kfold_report_sql(k: int, train: str = "rest") -> str:
+    """One report row: counts summed over rounds, rates from the sums, AUCs averaged."""
+    return _per_fold_sql(k, train) + f"""
+SELECT tp, tn, fp, fn,
+  CAST(tp AS DOUBLE) / NULLIF(tp + fp, 0) AS precision,
+  CAST(tp + tn AS DOUBLE) / NULLIF(tp + tn + fp + fn, 0) AS accuracy,
+  auc,
+  CAST(tp AS DOUBLE) / NULLIF(tp + fn, 0) AS tpr,
+  CAST(fn AS DOUBLE) / NULLIF(tp + fn, 0) AS fnr,
+  CAST(fp AS DOUBLE) / NULLIF(tn + fp, 0) AS fpr,
+  CAST(tn AS DOUBLE) / NULLIF(tn + fp, 0) AS tnr,
+  auc_probability
+FROM (SELECT CAST(sum(tp) AS BIGINT) AS tp, CAST(sum(tn) AS BIGINT) AS tn, CAST(sum(fp) AS BIGINT) AS fp,
+             CAST(sum(fn) AS BIGINT) AS fn, avg(auc) AS auc, avg(auc_probability) AS auc_probability FROM folds)
+"""
+
+
+CV_3FOLD_SQL = kfold_report_sql(3)
+CV_5FOLD_SQL = kfold_report_sql(5)
+CV_10FOLD_SQL = kfold_report_sql(10)
+CV_KFOLD_SINGLE_FOLD_TRAIN_SQL = kfold_report_sql(3, "single_fold")
+
+CV_KFOLD_FOLD_RESULTS_SQL = _per_fold_sql(5, "rest") + """
+SELECT fold, train_rows, CAST(test_rows AS BIGINT) AS test_rows, coef_pclass, coef_sex, coef_age,
+       CAST(tp AS BIGINT) AS tp, CAST(tn AS BIGINT) AS tn, CAST(fp AS BIGINT) AS fp, CAST(fn AS BIGINT) AS fn,
+       auc, auc_probability
+FROM folds
+"""
+
+CV_WEIGHTED_CLASS_METRICS_SQL = _per_fold_sql(5, "rest") + """,
+t AS (SELECT CAST(sum(tp) AS DOUBLE) AS tp, CAST(sum(tn) AS DOUBLE) AS tn, CAST(sum(fp) AS DOUBLE) AS fp,
+             CAST(sum(fn) AS DOUBLE) AS fn FROM folds),
+w AS (
+  SELECT (tp + tn) / (tp + tn + fp + fn) AS accuracy,
+         (tp + fn) / (tp + tn + fp + fn) AS w1, (tn + fp) / (tp + tn + fp + fn) AS w0,
+         coalesce(tp / NULLIF(tp + fp, 0), 0) AS p1, coalesce(tn / NULLIF(tn + fn, 0), 0) AS p0,
+         coalesce(tp / NULLIF(tp + fn, 0), 0) AS r1, coalesce(tn / NULLIF(tn + fp, 0), 0) AS r0,
+         coalesce(fp / NULLIF(tn + fp, 0), 0) AS f1, coalesce(fn / NULLIF(tp + fn, 0), 0) AS f0
+  FROM t)
+SELECT accuracy, w1 * p1 + w0 * p0 AS weighted_precision, w1 * r1 + w0 * r0 AS weighted_tpr,
+       w1 * f1 + w0 * f0 AS weighted_fpr, 1 - (w1 * r1 + w0 * r0) AS one_minus_tpr, 1 - (w1 * f1 + w0 * f0) AS one_minus_fpr
+FROM w
+"""
+
+LOGISTIC_FIT_SQL = _fits_sql(1, "all") + """
+SELECT train_rows AS rows, b0 AS coef_pclass, b1 AS coef_sex, b2 AS coef_age FROM coef
+"""
+
+SCORES_SQL = _scored_sql(1, "all") + """
+SELECT line_id, passenger_id, label, probability, predicted FROM scored
+"""
+
+CONFUSION_COUNTS_SQL = _scored_sql(1, "all") + f""",
+c AS (SELECT {_COUNTS} FROM scored)
+SELECT tp, tn, fp, fn,
+  CAST(tp + tn AS DOUBLE) / NULLIF(tp + tn + fp + fn, 0) AS accuracy,
+  CAST(tp AS DOUBLE) / NULLIF(tp + fp, 0) AS precision,
+  CAST(tp AS DOUBLE) / NULLIF(tp + fn, 0) AS tpr,
+  CAST(fn AS DOUBLE) / NULLIF(tp + fn, 0) AS fnr,
+  CAST(fp AS DOUBLE) / NULLIF(tn + fp, 0) AS fpr,
+  CAST(tn AS DOUBLE) / NULLIF(tn + fp, 0) AS tnr
+FROM c
+"""
+
+ROC_AUC_SQL = _per_fold_sql(1, "all") + """
+SELECT auc, auc_probability FROM folds
+"""

@@ -20,8 +20,22 @@ from tests.oracle import assert_matches
         (P.passenger_features, P.FEATURES_SQL),
         (P.passenger_fold_assignment, P.FOLD_ASSIGNMENT_SQL),
         (P.cv_fold_sizes, P.FOLD_SIZES_SQL),
+        (P.passenger_lines_quarantine, P.LINES_QUARANTINE_SQL),
+        (P.passenger_logistic_fit, P.LOGISTIC_FIT_SQL),
+        (P.passenger_scores, P.SCORES_SQL),
+        (P.passenger_confusion_counts, P.CONFUSION_COUNTS_SQL),
+        (P.passenger_roc_auc, P.ROC_AUC_SQL),
+        (P.cv_3fold, P.CV_3FOLD_SQL),
+        (P.cv_5fold, P.CV_5FOLD_SQL),
+        (P.cv_10fold, P.CV_10FOLD_SQL),
+        (P.cv_kfold_fold_results, P.CV_KFOLD_FOLD_RESULTS_SQL),
+        (P.cv_kfold_single_fold_train, P.CV_KFOLD_SINGLE_FOLD_TRAIN_SQL),
+        (P.cv_weighted_class_metrics, P.CV_WEIGHTED_CLASS_METRICS_SQL),
+    ],
+    ids=[
+        "parse", "features", "folds", "fold_sizes", "quarantine", "fit", "scores", "confusion", "roc",
+        "cv3", "cv5", "cv10", "fold_results", "single_fold", "weighted",
     ],
-    ids=["parse", "features", "folds", "fold_sizes"],
 )
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
 def test_matches_reference_sql(spark, request, which, job, sql):
