@@ -341,3 +341,70 @@ FROM c
 ROC_AUC_SQL = _per_fold_sql(1, "all") + """
 SELECT auc, auc_probability FROM folds
 """
+
+
+def _loo_sql() -> str:
+    """``_scored_sql`` of the full fit plus ``heldout``: each line scored by the refit without its id.
+
+    Each distinct passenger id gets Newton steps started at the full fit, over
+    the weighted patterns of all rows with that id's own lines at weight -1.
+    """
+    step = _newton_step_sql()
+    sums = ", ".join(
+        [f"sum(w * (label - p) * {_X[i]}) AS g{i}" for i in range(3)]
+        + [f"sum(w * p * (1 - p) * {_X[i]} * {_X[j]}) AS h{i}{j}" for i in range(3) for j in range(i, 3)]
+    )
+    return _scored_sql(1, "all") + f""",
+pat AS (SELECT label, pclass, sex_code, age, CAST(count(*) AS DOUBLE) AS w FROM feats GROUP BY ALL),
+loo(n, pid, b0, b1, b2) AS (
+  SELECT 0, ids.passenger_id, coef.b0, coef.b1, coef.b2 FROM (SELECT DISTINCT passenger_id FROM feats) ids, coef
+  UNION ALL
+  SELECT loo.n + 1, loo.pid, loo.b0 + {step[0]}, loo.b1 + {step[1]}, loo.b2 + {step[2]}
+  FROM loo, LATERAL (
+    SELECT {sums}
+    FROM (SELECT *, 1 / (1 + exp(-(loo.b0 * pclass + loo.b1 * sex_code + loo.b2 * age))) AS p
+          FROM (SELECT label, pclass, sex_code, age, w FROM pat
+                UNION ALL
+                SELECT label, pclass, sex_code, age, -1.0 AS w FROM feats WHERE passenger_id = loo.pid))
+  ) s
+  WHERE loo.n < {LOO_NEWTON_STEPS}),
+heldout AS (
+  SELECT line_id, passenger_id, label, p AS probability, CASE WHEN p >= 0.5 THEN 1.0 ELSE 0.0 END AS predicted
+  FROM (SELECT f.*, 1 / (1 + exp(-(l.b0 * f.pclass + l.b1 * f.sex_code + l.b2 * f.age))) AS p
+        FROM feats f JOIN loo l ON l.pid = f.passenger_id AND l.n = {LOO_NEWTON_STEPS}))"""
+
+
+LOO_NEWTON_STEPS = 6
+
+LOO_HELDOUT_SQL = _loo_sql() + """
+SELECT line_id, passenger_id, label, probability, predicted FROM heldout
+"""
+
+LEAVE_ONE_OUT_SQL = _loo_sql() + f""",
+c AS (SELECT {_COUNTS} FROM heldout),
+grouped AS (
+  SELECT probability, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+  FROM heldout GROUP BY probability),
+credited AS (
+  SELECT pos, neg,
+         coalesce(sum(neg) OVER (ORDER BY probability ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+  FROM grouped),
+aucp AS (
+  SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (below + 0.5 * neg)) / (sum(pos) * sum(neg)) END AS auc_probability
+  FROM credited)
+SELECT tp, tn, fp, fn,
+  CAST(tp AS DOUBLE) / NULLIF(tp + fp, 0) AS precision,
+  CAST(tp + tn AS DOUBLE) / NULLIF(tp + tn + fp + fn, 0) AS accuracy,
+  (CAST(tp AS DOUBLE) / NULLIF(tp + fn, 0) + CAST(tn AS DOUBLE) / NULLIF(tn + fp, 0)) / 2 AS auc,
+  CAST(tp AS DOUBLE) / NULLIF(tp + fn, 0) AS tpr,
+  CAST(fn AS DOUBLE) / NULLIF(tp + fn, 0) AS fnr,
+  CAST(fp AS DOUBLE) / NULLIF(tn + fp, 0) AS fpr,
+  CAST(tn AS DOUBLE) / NULLIF(tn + fp, 0) AS tnr,
+  auc_probability
+FROM c, aucp
+"""
+
+CV_REPORT_ALL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{run}' AS run, * FROM ({sql})"
+    for run, sql in (("3fold", CV_3FOLD_SQL), ("5fold", CV_5FOLD_SQL), ("10fold", CV_10FOLD_SQL), ("loo", LEAVE_ONE_OUT_SQL))
+)

@@ -31,10 +31,13 @@ from tests.oracle import assert_matches
         (P.cv_kfold_fold_results, P.CV_KFOLD_FOLD_RESULTS_SQL),
         (P.cv_kfold_single_fold_train, P.CV_KFOLD_SINGLE_FOLD_TRAIN_SQL),
         (P.cv_weighted_class_metrics, P.CV_WEIGHTED_CLASS_METRICS_SQL),
+        (P.loo_heldout_probabilities, P.LOO_HELDOUT_SQL),
+        (P.cv_leave_one_out, P.LEAVE_ONE_OUT_SQL),
+        (P.cv_report_all, P.CV_REPORT_ALL_SQL),
     ],
     ids=[
         "parse", "features", "folds", "fold_sizes", "quarantine", "fit", "scores", "confusion", "roc",
-        "cv3", "cv5", "cv10", "fold_results", "single_fold", "weighted",
+        "cv3", "cv5", "cv10", "fold_results", "single_fold", "weighted", "loo_heldout", "loo", "report_all",
     ],
 )
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
