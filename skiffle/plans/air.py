@@ -25,7 +25,7 @@ from skiffle.operators.labels import entity_label
 from skiffle.operators.relational import filter_year
 from skiffle.operators.reshape import melt, series_points, share_of_total, stacked_shares, standardize
 from skiffle.operators.versions import latest_version
-from skiffle.session import storage_path
+from skiffle.session import ensure_checkpoint_dir, storage_path
 from skiffle.sources.keyed import KeyedTable
 from skiffle.sources.schemas import AIR_READINGS_COLUMNS, AIR_READINGS_SCHEMA, READING_KEY
 from skiffle.sources.tables import read_table, table_replace
@@ -366,28 +366,30 @@ def air_quality_report(
 ) -> DataFrame:
     """The whole air-quality job in one result.
 
-    Stores the readings once as a replaced table, then derives the city
-    trend, national trend, city-against-nation series and the one-year
-    composition from that table.  Returns them stacked in one long frame:
-    ``(section, year, series, value, share)``.
+    Reads the typed readings once, keeps only the PM2.5 rows and the four
+    columns the analyses use, persists that subset (a checkpoint in the shared
+    storage folder), and derives the city trend, the national trend, the
+    city-against-nation series and the one-year composition from it.  Returns
+    them stacked in one long frame: ``(section, year, series, value, share)``.
     """
-    stored = storage_path(spark, "tables", f"air_readings-{_input_tag(tables_dir)}")
-    table_replace(_readings(spark, tables_dir), stored)
-    readings = spark.read.parquet(stored)
+    readings = _readings(spark, tables_dir).select(*[f.name for f in AIR_READINGS_SCHEMA.fields])
+    used = pm25_rows(readings).select("parameter_name", "city_name", "date_local", "arithmetic_mean")
+    ensure_checkpoint_dir(spark)
+    rows = used.checkpoint(eager=True)
+    none = F.lit(None).cast("double").alias("share")
     parts = [
-        city_trend(readings, city).select(
+        city_trend(rows, city).select(
             F.lit("city_trend").alias("section"), "year", F.col("pollutant").alias("series"),
-            F.col("mean").alias("value"), F.lit(None).cast("double").alias("share"),
+            F.col("mean").alias("value"), none,
         ),
-        national_trend(readings).select(
+        national_trend(rows).select(
             F.lit("national_trend").alias("section"), "year", F.col("pollutant").alias("series"),
-            F.col("mean").alias("value"), F.lit(None).cast("double").alias("share"),
+            F.col("mean").alias("value"), none,
         ),
-        city_vs_nation_long(readings, city).select(
-            F.lit("city_vs_nation").alias("section"), "year", "series",
-            F.col("mean").alias("value"), F.lit(None).cast("double").alias("share"),
+        city_vs_nation_long(rows, city).select(
+            F.lit("city_vs_nation").alias("section"), "year", "series", F.col("mean").alias("value"), none,
         ),
-        year_composition(readings, city, year).select(
+        year_composition(rows, city, year).select(
             F.lit("year_composition").alias("section"), F.lit(year).cast("int").alias("year"),
             F.col("pollutant").alias("series"), F.col("mean").alias("value"), "share",
         ),

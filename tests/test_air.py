@@ -127,3 +127,18 @@ def test_distinct_sites_within_five_percent(spark, sf_small):
     assert len(exact) == len(got)
     for k, d in exact:
         assert abs(got[k] - d) <= 0.05 * d
+
+
+def test_quality_report_sections_equal_their_jobs(spark, odd_dir):
+    rep = air.air_quality_report(spark, odd_dir)
+
+    def section(name):
+        return rep.where(F.col("section") == name)
+
+    trend = air.air_city_trend(spark, odd_dir).select("year", F.col("pollutant").alias("series"), F.col("mean").alias("value"))
+    got = section("city_trend").select("year", "series", "value")
+    assert got.exceptAll(trend).count() == 0 and trend.exceptAll(got).count() == 0
+    comp = air.air_year_composition(spark, odd_dir)
+    assert section("year_composition").count() == comp.count()
+    assert section("city_vs_nation").count() == air.air_city_vs_nation_long(spark, odd_dir).count()
+    assert section("national_trend").count() == air.air_national_trend(spark, odd_dir).count()
