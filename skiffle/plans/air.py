@@ -131,7 +131,8 @@ def cities_vs_nation(readings: DataFrame) -> DataFrame:
     """Every city's yearly PM2.5 mean beside the national mean, and their ratio.
 
     City means are one grouped aggregate; the national means (one row per
-    year, a bounded set) join back on the year.
+    year) join back on the year.  Adaptive execution broadcasts them when
+    their measured size allows and keeps a sort-merge join otherwise.
     """
     rows = pm25_rows(readings)
     x = F.col("arithmetic_mean").cast("double")
@@ -142,7 +143,7 @@ def cities_vs_nation(readings: DataFrame) -> DataFrame:
         .agg(F.min(trimmed("city_name")).alias("_cs"), F.avg(x).alias("city_mean"))
     )
     cities = entity_label(cities, "_ck", "_cs", "city")
-    out = cities.join(F.broadcast(national), "year", "left")
+    out = cities.join(national, "year", "left")
     ratio = F.when(
         F.col("city_mean").isNotNull() & F.col("national_mean").isNotNull() & (F.col("national_mean") != 0),
         F.col("city_mean") / F.col("national_mean"),
