@@ -12,26 +12,22 @@ final result equals the batch job over the whole input.
 * :func:`latest_readings_stream` merges each batch into a keyed
   latest-version table (:class:`skiffle.sources.keyed.KeyedTable`); merging is
   idempotent.
-* :func:`largest_move_stream` keeps, per ticker, the largest move and the rows
-  at it in ``applyInPandasWithState`` and writes each batch's updated tickers to
-  a folder named after the batch; the final result takes each ticker's rows
-  from its latest batch.
+* :func:`largest_move_stream` writes each batch's rows at its per-ticker
+  maximum to a folder named after the batch; the final result keeps the rows
+  at each ticker's overall maximum across those folders.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from skiffle.functions.names import canonical_key, trimmed
 from skiffle.functions.scalar import percent_label, relative_move, signed_move_percent
 from skiffle.operators.labels import entity_label
+from skiffle.operators.relational import rows_at_max
 from skiffle.session import path_exists
 from skiffle.sources.keyed import KeyedTable
 
@@ -111,53 +107,32 @@ def latest_readings_stream(readings: DataFrame, table: KeyedTable, checkpoint: s
 # ------------------------------------------------------------ largest move
 
 _BEST_SCHEMA = "ticker string, date date, move double, change_pct string"
-_STATE_SCHEMA = "best double, dates array<date>, labels array<string>"
-
-
-def _track_best(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best, dates, labels = None, [], []
-    if state.exists:
-        best, dates, labels = state.get
-        dates, labels = list(dates), list(labels)
-    for pdf in batches:
-        pdf = pdf[pdf["move"].notna()]
-        if pdf.empty:
-            continue
-        top = float(pdf["move"].max())
-        at_top = pdf[pdf["move"] == top]
-        if best is None or top > best:
-            best, dates, labels = top, list(at_top["date"]), list(at_top["change_pct"])
-        elif top == best:
-            dates += list(at_top["date"])
-            labels += list(at_top["change_pct"])
-    if best is None:
-        return
-    state.update((best, dates, labels))
-    yield pd.DataFrame({"ticker": [key[0]] * len(dates), "date": dates, "move": [best] * len(dates), "change_pct": labels})
 
 
 def largest_move_stream(prices: DataFrame, result_path: str, checkpoint: str) -> StreamingQuery:
-    """Keep each ticker's largest-move rows; write each batch's changed tickers under ``batch=<id>``."""
+    """Keep each ticker's largest-move rows current as price rows arrive.
+
+    Every micro-batch writes only its own rows at each ticker's batch maximum
+    (a partial max and a semi-join, see :func:`rows_at_max`) to a folder named
+    after the batch, so a replayed batch rewrites the same folder.  The
+    candidates are few per ticker and batch; :func:`largest_move_result`
+    keeps those at each ticker's overall maximum.  A later larger move
+    supersedes earlier days and an equal one adds its day.
+    """
     moves = prices.select(
         "ticker", "date", relative_move("open", "close").alias("move"),
         percent_label(signed_move_percent("open", "close")).alias("change_pct"),
     ).where(F.col("move").isNotNull())
-    best = moves.groupBy("ticker").applyInPandasWithState(
-        _track_best, _BEST_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{result_path}/batch={batch_id}")
+        rows_at_max(batch, "move", ["ticker"]).write.mode("overwrite").parquet(f"{result_path}/batch={batch_id}")
 
-    return _run(best.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    return _run(moves.writeStream.outputMode("append").foreachBatch(write), checkpoint)
 
 
 def largest_move_result(spark: SparkSession, result_path: str) -> DataFrame:
-    """Each ticker's rows from the latest batch that updated it."""
+    """Each ticker's rows at its largest move over all batches, repeats kept."""
     if not path_exists(spark, result_path):
         return spark.createDataFrame([], "ticker string, date date, change_pct string")
     rows = spark.read.schema(_BEST_SCHEMA + ", batch long").parquet(result_path)
-    latest = F.max("batch").over(Window.partitionBy("ticker"))
-    return rows.withColumn("__latest", latest).where(F.col("batch") == F.col("__latest")).select(
-        "ticker", "date", "change_pct"
-    )
+    return rows_at_max(rows, "move", ["ticker"]).select("ticker", "date", "change_pct")
