@@ -6,7 +6,6 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-
 from skiffle.models import validation as V
 from skiffle.models.metrics import score_auc
 from skiffle.operators.reshape import share_of_total, stacked_shares, standardize
