@@ -209,6 +209,34 @@ def monthly_means(readings: DataFrame) -> DataFrame:
     return g.select("pollutant", "month", "readings", "mean")
 
 
+def site_coverage(readings: DataFrame) -> DataFrame:
+    """For each monitoring site and pollutant: first and last day, days with a reading, coverage.
+
+    ``coverage`` is the share of calendar days from the first to the last day
+    that have at least one reading.  Days are counted distinct through a
+    two-level aggregation (site, pollutant, day first), so repeats never
+    inflate them and a busy site is combined map-side.
+    """
+    rows = readings.where(F.col("date_local").isNotNull() & F.col("parameter_name").isNotNull())
+    site = ["state_code", "county_code", "site_num"]
+    days = rows.groupBy(*site, canonical_key("parameter_name").alias("_pk"), "date_local").agg(
+        F.min(trimmed("parameter_name")).alias("_ps")
+    )
+    g = days.groupBy(*site, "_pk").agg(
+        F.min("_ps").alias("_ps"),
+        F.min("date_local").alias("first_day"),
+        F.max("date_local").alias("last_day"),
+        F.count(F.lit(1)).alias("days"),
+    )
+    g = entity_label(g, "_pk", "_ps", "pollutant")
+    span = F.datediff("last_day", "first_day") + F.lit(1)
+    return g.select(*site, "pollutant", "first_day", "last_day", "days", (F.col("days") / span).alias("coverage"))
+
+
+def air_site_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return site_coverage(_readings(spark, tables_dir))
+
+
 # ------------------------------------------------------- quality and versions
 
 VALIDATION_REASONS = ("missing_date", "missing_parameter", "missing_mean", "missing_city")
@@ -551,3 +579,18 @@ WITH g AS (
   GROUP BY 1, 2)
 SELECT min(ps) OVER (PARTITION BY pk) AS pollutant, month, readings, mean FROM g
 """
+
+SITE_COVERAGE_SQL = """
+WITH d AS (
+  SELECT state_code, county_code, site_num, lower(rtrim(parameter_name)) AS pk, date_local,
+         min(rtrim(parameter_name)) AS ps
+  FROM air_readings WHERE date_local IS NOT NULL AND parameter_name IS NOT NULL
+  GROUP BY 1, 2, 3, 4, 5),
+g AS (
+  SELECT state_code, county_code, site_num, pk, min(ps) AS ps, min(date_local) AS first_day,
+         max(date_local) AS last_day, count(*) AS days
+  FROM d GROUP BY 1, 2, 3, 4)
+SELECT state_code, county_code, site_num, min(ps) OVER (PARTITION BY pk) AS pollutant, first_day, last_day, days,
+       days / (datediff('day', first_day, last_day) + 1) AS coverage
+FROM g
+"""

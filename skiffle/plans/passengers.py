@@ -87,6 +87,19 @@ def cv_weighted_class_metrics(spark: SparkSession, tables_dir: str, k: int = 5)
     return V.kfold_weighted_metrics(_features(spark, tables_dir), k)
 
 
+def cv_coefficient_spread(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """How stable the classifier is: per feature, the spread of its k round coefficients."""
+    rounds = V.kfold_rounds(_features(spark, tables_dir), k)
+    names = {"pclass": "coef_pclass", "sex_code": "coef_sex", "age": "coef_age"}
+    long = rounds.select(
+        F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(c).alias("coef")) for f, c in names.items()])).alias("x")
+    ).select("x.feature", "x.coef")
+    return long.groupBy("feature").agg(
+        F.min("coef").alias("min_coef"), F.max("coef").alias("max_coef"),
+        F.avg("coef").alias("mean_coef"), F.stddev_samp("coef").alias("sd_coef"),
+    )
+
+
 def loo_heldout_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = V.loo_results_path(spark, tables_dir)
     return V.loo_heldout(_features(spark, tables_dir), path)
@@ -408,3 +421,12 @@ CV_REPORT_ALL_SQL = "\nUNION ALL\n".join(
     f"SELECT '{run}' AS run, * FROM ({sql})"
     for run, sql in (("3fold", CV_3FOLD_SQL), ("5fold", CV_5FOLD_SQL), ("10fold", CV_10FOLD_SQL), ("loo", LEAVE_ONE_OUT_SQL))
 )
+
+CV_COEFFICIENT_SPREAD_SQL = _per_fold_sql(5, "rest") + """,
+long AS (
+  SELECT 'pclass' AS feature, coef_pclass AS coef FROM folds
+  UNION ALL SELECT 'sex_code', coef_sex FROM folds
+  UNION ALL SELECT 'age', coef_age FROM folds)
+SELECT feature, min(coef) AS min_coef, max(coef) AS max_coef, avg(coef) AS mean_coef, stddev_samp(coef) AS sd_coef
+FROM long GROUP BY feature
+"""

@@ -91,6 +91,23 @@ def top_moves(prices: DataFrame, k: int = 10) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "ticker", "date", "move", "change_pct")
 
 
+def yearly_volatility(prices: DataFrame) -> DataFrame:
+    """Per ticker and calendar year: qualifying days, mean move and the sample deviation of moves.
+
+    Rows with no move (zero or missing open, missing close) or no date are left
+    out; repeated rows count each time.  ``sd_move`` is null below two days.
+    """
+    moves = with_moves(prices).where(F.col("move").isNotNull() & F.col("date").isNotNull())
+    n = F.count(F.lit(1))
+    return moves.groupBy("ticker", year_of("date").alias("year")).agg(
+        n.alias("days"), F.avg("move").alias("mean_move"), F.when(n >= 2, F.stddev_samp("move")).alias("sd_move")
+    )
+
+
+def stock_yearly_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return yearly_volatility(_prices(spark, tables_dir))
+
+
 # ------------------------------------------------------------- price table
 
 
@@ -188,3 +205,10 @@ SELECT CAST(row_number() OVER (ORDER BY move DESC, ticker, date, open, close) AS
 FROM m WHERE move IS NOT NULL
 ORDER BY rank LIMIT 10
 """
+
+YEARLY_VOLATILITY_SQL = (
+    _MOVES
+    + """SELECT ticker, CAST(year(date) AS INTEGER) AS year, count(*) AS days, avg(move) AS mean_move,
+       CASE WHEN count(*) >= 2 THEN stddev_samp(move) END AS sd_move
+FROM l WHERE move IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2"""
+)

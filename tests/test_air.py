@@ -22,6 +22,7 @@ CASES = [
     (air.air_pollutant_yearly_zscore, air.POLLUTANT_YEARLY_ZSCORE_SQL),
     (air.air_readings_validate, air.READINGS_VALIDATE_SQL),
     (air.air_city_trend_latest, air.CITY_TREND_LATEST_SQL),
+    (air.air_site_coverage, air.SITE_COVERAGE_SQL),
 ]
 
 

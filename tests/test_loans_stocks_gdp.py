@@ -26,6 +26,7 @@ CASES = [
     (stocks.stock_largest_move, stocks.LARGEST_MOVE_SQL),
     (stocks.stock_yearly_largest_move, stocks.YEARLY_LARGEST_MOVE_SQL),
     (stocks.stock_top_moves, stocks.TOP_MOVES_SQL),
+    (stocks.stock_yearly_volatility, stocks.YEARLY_VOLATILITY_SQL),
     (gdp.gdp_long, gdp.GDP_LONG_SQL),
     (gdp.gdp_scaled_long, gdp.GDP_SCALED_LONG_SQL),
     (gdp.gdp_column_stats, gdp.GDP_COLUMN_STATS_SQL),

@@ -34,10 +34,11 @@ from tests.oracle import assert_matches
         (P.loo_heldout_probabilities, P.LOO_HELDOUT_SQL),
         (P.cv_leave_one_out, P.LEAVE_ONE_OUT_SQL),
         (P.cv_report_all, P.CV_REPORT_ALL_SQL),
+        (P.cv_coefficient_spread, P.CV_COEFFICIENT_SPREAD_SQL),
     ],
     ids=[
         "parse", "features", "folds", "fold_sizes", "quarantine", "fit", "scores", "confusion", "roc",
-        "cv3", "cv5", "cv10", "fold_results", "single_fold", "weighted", "loo_heldout", "loo", "report_all",
+        "cv3", "cv5", "cv10", "fold_results", "single_fold", "weighted", "loo_heldout", "loo", "report_all", "coef_spread",
     ],
 )
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
