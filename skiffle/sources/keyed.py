@@ -3,9 +3,10 @@
 The table is stored partitioned by a hash bucket of the key.  Merging a batch
 of updates touches only the buckets the batch contains:
 
-1. the batch is reduced to its latest version per key (partial aggregation);
-2. the stored rows of the touched buckets are read (partition pruning) and
-   reduced together with the batch;
+1. the buckets the batch touches are found from its keys;
+2. the stored rows of those buckets are read (partition pruning) and reduced
+   together with the batch to the latest version per key, in one partial
+   aggregation;
 3. the merged buckets are checkpointed, which detaches them from the files
    about to be replaced, and written back with dynamic partition overwrite.
 
@@ -58,17 +59,16 @@ class KeyedTable:
 
     def merge(self, updates: DataFrame) -> None:
         """Upsert ``updates``: each key keeps its latest version across table and batch."""
-        reduced = latest_version(updates.select(*self.columns), self.keys, self.order).withColumn(
-            BUCKET, self._bucket()
-        )
+        batch = updates.select(*self.columns)
         if not self.exists():
-            merged = reduced
+            merged = latest_version(batch, self.keys, self.order).withColumn(BUCKET, self._bucket())
         else:
-            stored = self.spark.read.parquet(self.path)
-            touched = reduced.select(BUCKET).distinct()
-            current = stored.join(touched, BUCKET, "left_semi").select(*self.columns, BUCKET)
-            both = current.unionByName(reduced)
-            merged = latest_version(both.drop(BUCKET), self.keys, self.order).withColumn(BUCKET, self._bucket())
+            stored = self.spark.read.option("basePath", self.path).parquet(self.path)
+            touched = batch.select(self._bucket().alias(BUCKET)).distinct()
+            current = stored.join(touched, BUCKET, "left_semi").select(*self.columns)
+            merged = latest_version(current.unionByName(batch), self.keys, self.order).withColumn(
+                BUCKET, self._bucket()
+            )
             ensure_checkpoint_dir(self.spark)
             merged = merged.checkpoint(eager=True)
         (
