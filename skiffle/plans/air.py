@@ -303,6 +303,8 @@ def load_readings(spark: SparkSession, csv_path: str, table_path: str, strict: b
 
 
 # ------------------------------------------------- runnable jobs (spark, tables_dir)
+# Each runner reads the stored tables under ``tables_dir`` and applies the
+# DataFrame function of the same job above.
 
 
 def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,6 +58,8 @@ def load_panel(spark: SparkSession, csv_path: str) -> DataFrame:
 
 
 # ------------------------------------------------- runnable jobs (spark, tables_dir)
+# Each runner reads the stored tables under ``tables_dir`` and applies the
+# DataFrame function of the same job above.
 
 
 def _panel(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -197,6 +197,8 @@ def loan_report(spark: SparkSession, raw_csv: str, work_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------- runnable jobs (spark, tables_dir)
+# Each runner reads the stored tables under ``tables_dir`` and applies the
+# DataFrame function of the same job above.
 
 
 def _loans(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,11 @@ from skiffle.models.passengers import features_from, parse_lines, quarantined_li
 from skiffle.sources.tables import read_table
 
 
+# Each runner reads ``passenger_lines`` under ``tables_dir`` and applies the
+# matching function of :mod:`skiffle.models.validation` or
+# :mod:`skiffle.models.passengers`.
+
+
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "passenger_lines")
 

@@ -134,6 +134,8 @@ def load_price_files(spark: SparkSession, paths: str | list[str], table_path: st
 
 
 # ------------------------------------------------- runnable jobs (spark, tables_dir)
+# Each runner reads the stored tables under ``tables_dir`` and applies the
+# DataFrame function of the same job above.
 
 
 def _prices(spark: SparkSession, tables_dir: str) -> DataFrame:
