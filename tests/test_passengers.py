@@ -236,3 +236,16 @@ def test_percentages_of_known_group_sizes(spark):
     assert {k: v[0] for k, v in got.items()} == sizes
     assert round(got["a"][1], 6) == 70.720833 and round(got["g"][1], 6) == 0.345833
     assert sum(v[1] for v in got.values()) == pytest.approx(100.0)
+
+
+def test_loo_rerun_reuses_stored_refits(spark, sf_tiny, tmp_path):
+    feats = P.passenger_features(spark, sf_tiny)
+    results = str(tmp_path / "loo")
+    _, first = V.loo_models(feats, results)
+    n_models = first.count()
+    stored = [p for p in tmp_path.glob("loo/fit-*")]
+    assert len(stored) == 1
+    raw_before = spark.read.parquet(str(stored[0])).count()
+    _, second = V.loo_models(feats, results)
+    assert second.count() == n_models
+    assert spark.read.parquet(str(stored[0])).count() == raw_before == n_models
