@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skiffle.models import validation as V
-from skiffle.models.logistic import FitError, compress, fit_models
+from skiffle.models.logistic import FitError, fit_models
 from skiffle.models.passengers import features_from, parse_lines, quarantined_lines
 from skiffle.plans import passengers as P
 from tests.oracle import assert_matches
