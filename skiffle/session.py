@@ -24,10 +24,11 @@ def _is_local(spark: SparkSession) -> bool:
 def storage_root(spark: SparkSession) -> str:
     """Return the shared folder for tables and checkpoints.
 
-    Reads ``spark.checkpoint.dir`` from the session.  When it is unset and the
+    Reads ``spark.checkpoint.dir`` from the session, else the checkpoint
+    folder already set on the SparkContext.  When neither is set and the
     session is local, a new folder is made and registered as the checkpoint
-    directory; on a cluster an unset value is an error, because a
-    machine-local folder would not be visible to the executors.
+    directory; on a cluster that is an error, because a machine-local folder
+    would not be visible to the executors.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
@@ -36,14 +37,15 @@ def storage_root(spark: SparkSession) -> str:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
+    existing = spark.sparkContext.getCheckpointDir()
+    if existing:
+        return existing.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
         )
-    root = tempfile.mkdtemp(prefix="skiffle-")
-    spark.conf.set(_CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="skiffle-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def storage_path(spark: SparkSession, *parts: str) -> str:

@@ -40,7 +40,7 @@ def column_bounds(spark: SparkSession, url: str, table: str, column: str, proper
     """Minimum and maximum of ``column``, computed by the database."""
     q = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
     row = spark.read.jdbc(url, q, properties=dict(properties)).first()
-    lo, hi = row["LO"] if "LO" in row else row[0], row["HI"] if "HI" in row else row[1]
+    lo, hi = row[0], row[1]
     return (int(lo or 0), int(hi or 0))
 
 
