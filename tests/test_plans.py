@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from skiffle.models import validation as V
 from skiffle.models.metrics import score_auc
@@ -86,3 +87,43 @@ def test_shares_stack_to_one(spark, xs):
     assert slices[-1].slice_end == pytest.approx(1.0)
     for a, b in zip(slices, slices[1:]):
         assert a.slice_end == pytest.approx(b.slice_start)
+
+
+def _hot(spark, n=3000):
+    """Rows where one key holds a third of all rows and the rest are spread thin."""
+    return spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 97).cast("string"))).alias("k"),
+        (F.col("id") % 500).cast("double").alias("v"),
+        F.col("id").alias("seq"),
+    )
+
+
+def test_hot_key_latest_version_combines_map_side(spark):
+    from skiffle.operators.versions import latest_version
+
+    df = _hot(spark)
+    out = latest_version(df, ["k"], ["v", "seq"])
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max" in plan
+    got = {r.k: (r.v, r.seq) for r in out.collect()}
+    assert got["hot"] == (499.0, 2499) and len(got) == 98
+
+
+def test_hot_key_rows_at_max_spreads_by_value(spark):
+    from skiffle.operators.relational import rows_at_max
+
+    df = _hot(spark)
+    out = rows_at_max(df, "v", ["k"])
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max" in plan
+    hot = sorted(r.seq for r in out.where(F.col("k") == "hot").collect())
+    assert hot == [s for s in range(3000) if s % 3 == 0 and s % 500 == 499]
+
+
+def test_hot_key_counts_are_partial_aggregates(spark):
+    from skiffle.operators.aggregates import group_percent
+
+    out = group_percent(_hot(spark), "k", "k")
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count" in plan
+    assert {r.k: r["count"] for r in out.collect()}["hot"] == 1000
