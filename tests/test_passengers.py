@@ -249,3 +249,9 @@ def test_loo_rerun_reuses_stored_refits(spark, sf_tiny, tmp_path):
     _, second = V.loo_models(feats, results)
     assert second.count() == n_models
     assert spark.read.parquet(str(stored[0])).count() == raw_before == n_models
+
+
+def test_exact_loo_refuses_above_the_broadcast_bound(spark, sf_tiny):
+    feats = P.passenger_features(spark, sf_tiny)
+    with pytest.raises(ValueError, match="one-step approximation"):
+        V.loo_models(feats, max_patterns=5)
