@@ -94,10 +94,6 @@ def features_from(parsed: DataFrame) -> DataFrame:
     )
 
 
-def passenger_features_of(lines: DataFrame) -> DataFrame:
-    return features_from(parse_lines(lines))
-
-
 def to_vectors(features: DataFrame, output: str = "features") -> DataFrame:
     """Label plus the three features assembled into one MLlib vector column."""
     from pyspark.ml.feature import VectorAssembler

@@ -13,15 +13,12 @@ table's row count taken as a scalar subquery, before any filter or limit.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skiffle.operators.aggregates import group_count, group_percent, labelled_count, row_count
 from skiffle.operators.relational import filter_equals, rename_all, select_positions, top_k
 from skiffle.operators.reshape import melt
-from skiffle.session import storage_path
 from skiffle.sources.csv import csv_export, csv_headerless, csv_text
 from skiffle.sources.schemas import LOAN_FEATURE_NAMES, LOAN_FEATURE_POSITIONS, LOAN_RAW_COLUMNS
 from skiffle.sources.tables import read_table, table_replace
@@ -263,12 +260,6 @@ def loan_value_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return value_frequencies(_loans(spark, tables_dir))
 
 
-def work_dir_for(spark: SparkSession, name: str, *inputs: str) -> str:
-    """A storage folder for ``name`` that is stable for the same inputs."""
-    tag = hashlib.sha1("|".join(inputs).encode()).hexdigest()[:12]
-    return storage_path(spark, "tables", f"{name}-{tag}")
-
-
 # ------------------------------------------------------------ reference SQL
 # DuckDB statements over a view named loan_records (raw positional columns).
 
