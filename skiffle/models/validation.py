@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skiffle.functions.scalar import round_half_up, seeded_bucket
@@ -88,8 +88,9 @@ def fold_sizes(features: DataFrame, k: int = 5, seed: int = DEFAULT_SEED) -> Dat
     spark = features.sparkSession
     counts = with_folds(features, k, seed).groupBy("fold").agg(F.count(F.lit(1)).alias("test_rows"))
     spine = spark.range(k).select(F.col("id").cast("int").alias("fold"))
-    total = features.agg(F.count(F.lit(1))).scalar()
     out = spine.join(counts, "fold", "left").withColumn("test_rows", F.coalesce("test_rows", F.lit(0)).cast("bigint"))
+    # The total is the sum over the k fold rows, so the input is read once.
+    total = F.sum("test_rows").over(Window.partitionBy())
     return out.withColumn("train_rows", (total - F.col("test_rows")).cast("bigint")).select("fold", "test_rows", "train_rows")
 
 
@@ -175,17 +176,28 @@ def in_sample_scores(features: DataFrame) -> DataFrame:
     return score_rows(features, fit.coefficients)
 
 
-def confusion_report(scored: DataFrame) -> DataFrame:
-    """Counts and rates of scored rows."""
-    return with_rates(confusion_counts(scored)).select(
+def confusion_report(scored: DataFrame, weight: str | None = None) -> DataFrame:
+    """Counts and rates of scored rows (or weighted patterns)."""
+    return with_rates(confusion_counts(scored, weight=weight)).select(
         "tp", "tn", "fp", "fn", "accuracy", "precision", "tpr", "fnr", "fpr", "tnr"
     )
 
 
-def roc_report(scored: DataFrame) -> DataFrame:
-    """Label-based and score-based AUC of scored rows."""
-    auc = with_rates(confusion_counts(scored)).select("auc")
-    return auc.join(score_auc(scored), how="inner").select("auc", "auc_probability")
+def roc_report(scored: DataFrame, weight: str | None = None) -> DataFrame:
+    """Label-based and score-based AUC of scored rows (or weighted patterns)."""
+    auc = with_rates(confusion_counts(scored, weight=weight)).select("auc")
+    return auc.join(score_auc(scored, weight=weight), how="inner").select("auc", "auc_probability")
+
+
+def in_sample_patterns(features: DataFrame) -> DataFrame:
+    """The persisted (label, features) patterns with their weight, scored by the full fit.
+
+    In-sample metrics only need each distinct pattern once with its row
+    count, so they never read or parse the raw rows again.
+    """
+    fit, patterns = full_fit(features)
+    p = sigmoid(margin(FEATURES, [float(b) for b in fit.coefficients]))
+    return patterns.withColumn("probability", p).withColumn("predicted", round_half_up("probability"))
 
 
 def heldout_report(heldout: DataFrame) -> DataFrame:

@@ -38,6 +38,7 @@ from skiffle.operators.reshape import (
     share_of_total,
     stacked_shares,
     standardize,
+    standardize_bounded,
     zscore_columns,
 )
 from skiffle.operators.versions import latest_version
@@ -47,6 +48,6 @@ __all__ = [
     "group_percent", "labelled_count", "row_count", "series_stats", "entity_label", "bind_columns", "derived_table", "filter_map", "holdout_by_key",
     "filter_equals", "filter_like", "filter_not_equals", "filter_year", "natural_join", "project_alias",
     "rename_all", "rows_at_max", "select_positions", "sort_desc", "top_k", "union_all", "apply_columns",
-    "melt", "series_points", "share_of_total", "stacked_shares", "standardize", "zscore_columns",
+    "melt", "series_points", "share_of_total", "stacked_shares", "standardize", "standardize_bounded", "zscore_columns",
     "latest_version",
 ]

@@ -47,6 +47,22 @@ def standardize(long: DataFrame, series: str, value: str, out: str) -> DataFrame
     return long.join(stats, on=series, how="left").withColumn(out, z).drop("__m", "__s")
 
 
+def standardize_bounded(long: DataFrame, series: str, value: str, out: str) -> DataFrame:
+    """:func:`standardize` for frames with few rows per series (aggregates, yearly panels).
+
+    The statistics are windows partitioned by series, so the input is read
+    once instead of once for the statistics and once for the join.  Use
+    :func:`standardize` when a series may hold a large share of the rows.
+    """
+    w = Window.partitionBy(series)
+    x = F.col(value).cast("double")
+    n = F.count(x).over(w)
+    m = F.avg(x).over(w)
+    sd = F.when(n >= 2, F.stddev_samp(x).over(w))
+    z = F.when(x.isNotNull() & sd.isNotNull() & (sd != 0), (x - m) / sd)
+    return long.withColumn(out, z)
+
+
 def apply_columns(
     df: DataFrame,
     cols: Sequence[str],
@@ -88,8 +104,8 @@ def share_of_total(df: DataFrame, value: str, out: str = "share", by: Sequence[s
     else:
         joined = df
         total = df.agg(F.sum(v)).scalar()
-    share = F.when(v.isNotNull() & (total != 0), v / total)
-    return joined.withColumn(out, share).drop("__total")
+    # try_divide gives null for a null value and for a zero total, with one reference to the total.
+    return joined.withColumn(out, F.try_divide(v, total)).drop("__total")
 
 
 def series_points(df: DataFrame, series: str, x: str, keep: Sequence[str] = ()) -> DataFrame:

@@ -23,7 +23,7 @@ from skiffle.functions.names import canonical_key, contains_ignore_case, matches
 from skiffle.functions.scalar import year_of
 from skiffle.operators.labels import entity_label
 from skiffle.operators.relational import filter_year
-from skiffle.operators.reshape import melt, series_points, share_of_total, stacked_shares, standardize
+from skiffle.operators.reshape import melt, series_points, share_of_total, stacked_shares, standardize_bounded
 from skiffle.operators.versions import latest_version
 from skiffle.session import ensure_checkpoint_dir, storage_path
 from skiffle.sources.keyed import KeyedTable
@@ -161,8 +161,12 @@ def top_cities_by_pollutant(readings: DataFrame, year: int = DEFAULT_YEAR, k: in
 
 
 def pollutant_yearly_zscore(readings: DataFrame) -> DataFrame:
-    """Each PM2.5 pollutant's national yearly means standardised across its years."""
-    z = standardize(national_trend(readings), "pollutant", "mean", "zscore")
+    """Each PM2.5 pollutant's national yearly means standardised across its years.
+
+    The trend has one row per pollutant and year, so the statistics are
+    windows over it and the readings are scanned once.
+    """
+    z = standardize_bounded(national_trend(readings), "pollutant", "mean", "zscore")
     return z.select("pollutant", "year", "mean", "zscore")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skiffle.operators.aggregates import series_stats
-from skiffle.operators.reshape import melt, series_points, standardize
+from skiffle.operators.reshape import melt, series_points, standardize_bounded
 from skiffle.sources.csv import csv_inferred
 from skiffle.sources.tables import read_table
 
@@ -34,8 +34,12 @@ def gdp_long_from(panel: DataFrame) -> DataFrame:
 
 
 def scaled_long(panel: DataFrame) -> DataFrame:
-    """Each country's values z-scored across its years, in long form; undefined scores give no row."""
-    z = standardize(gdp_long_from(panel), "country", "gdp", "scaled_gdp")
+    """Each country's values z-scored across its years, in long form; undefined scores give no row.
+
+    A series has one value per year, so its statistics are windows over the
+    long form and the panel is read once.
+    """
+    z = standardize_bounded(gdp_long_from(panel), "country", "gdp", "scaled_gdp")
     return z.where(F.col("scaled_gdp").isNotNull()).select("year", "country", "scaled_gdp")
 
 

@@ -61,11 +61,11 @@ def passenger_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def passenger_confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return V.confusion_report(V.in_sample_scores(_features(spark, tables_dir)))
+    return V.confusion_report(V.in_sample_patterns(_features(spark, tables_dir)), weight="w")
 
 
 def passenger_roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return V.roc_report(V.in_sample_scores(_features(spark, tables_dir)))
+    return V.roc_report(V.in_sample_patterns(_features(spark, tables_dir)), weight="w")
 
 
 def cv_3fold(spark: SparkSession, tables_dir: str) -> DataFrame:
