@@ -255,3 +255,23 @@ def test_exact_loo_refuses_above_the_broadcast_bound(spark, sf_tiny):
     feats = P.passenger_features(spark, sf_tiny)
     with pytest.raises(ValueError, match="one-step approximation"):
         V.loo_models(feats, max_patterns=5)
+
+
+def test_weighted_metrics_agree_with_mllib_evaluator(spark):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+
+    from skiffle.models.metrics import confusion_counts, weighted_class_metrics
+
+    # Made-up predictions for the test: 30 true positives, 50 true negatives, 8 false positives, 12 false negatives.
+    rows = [(1.0, 1.0)] * 30 + [(0.0, 0.0)] * 50 + [(1.0, 0.0)] * 8 + [(0.0, 1.0)] * 12
+    df = spark.createDataFrame(rows, "prediction double, label double").withColumnRenamed("prediction", "predicted")
+    ours = weighted_class_metrics(confusion_counts(df)).first()
+    ev = df.withColumnRenamed("predicted", "prediction")
+
+    def metric(name):
+        return MulticlassClassificationEvaluator(metricName=name).evaluate(ev)
+
+    assert ours.accuracy == pytest.approx(metric("accuracy"))
+    assert ours.weighted_precision == pytest.approx(metric("weightedPrecision"))
+    assert ours.weighted_tpr == pytest.approx(metric("weightedTruePositiveRate"))
+    assert ours.weighted_fpr == pytest.approx(metric("weightedFalsePositiveRate"))
