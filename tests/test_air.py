@@ -143,3 +143,13 @@ def test_quality_report_sections_equal_their_jobs(spark, odd_dir):
     assert section("year_composition").count() == comp.count()
     assert section("city_vs_nation").count() == air.air_city_vs_nation_long(spark, odd_dir).count()
     assert section("national_trend").count() == air.air_national_trend(spark, odd_dir).count()
+
+
+def test_validation_split_is_complete(spark, odd_dir, tmp_path):
+    readings = spark.read.parquet(f"{odd_dir}/air_readings.parquet")
+    clean, quarantine = air.split_valid(readings, str(tmp_path / "checked"))
+    both = clean.unionByName(quarantine.drop("reason"))
+    assert both.count() == readings.count()
+    assert both.exceptAll(readings).count() == 0 and readings.exceptAll(both).count() == 0
+    assert quarantine.where(F.col("reason").isNull()).count() == 0
+    assert {r.reason for r in quarantine.select("reason").distinct().collect()} <= set(air.VALIDATION_REASONS)
