@@ -63,15 +63,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     storage_root(spark)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Check a path through the Hadoop file system the session uses."""
     jvm = spark.sparkContext._jvm
@@ -80,26 +71,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Recursively delete a path this library created."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
-def is_local_fs(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
 __all__ = [
     "storage_root",
     "storage_path",
     "fresh_path",
     "ensure_checkpoint_dir",
-    "local_path",
     "path_exists",
-    "delete_path",
-    "is_local_fs",
 ]
