@@ -113,19 +113,23 @@ def fit_models(
     max_iter: int = 100,
     tol: float = 1e-10,
     max_coef: float = 1e4,
+    start: np.ndarray | None = None,
 ) -> dict[int, ModelFit]:
     """Fit one logistic model per value of ``model`` over weighted patterns.
 
     ``patterns`` holds ``model`` (int), ``label`` (0/1), the feature columns
     and a row-count ``weight``; it should be small and persisted, since every
-    iteration reads it once.
+    iteration reads it once.  ``start`` (for example a fit on all rows) starts
+    every model's Newton steps there instead of at zero; the maximiser is the
+    same, it is only reached in fewer passes.
     """
     d = len(features)
     ids = sorted(int(r[0]) for r in patterns.select(model).distinct().collect())
     if not ids:
         raise FitError("no rows to fit")
     aggs = _stat_columns(features, label, weight)
-    betas = {m: np.zeros(d) for m in ids}
+    origin = np.zeros(d) if start is None else np.asarray(start, dtype=float)
+    betas = {m: origin.copy() for m in ids}
     step = {m: np.zeros(d) for m in ids}
     last_ll = {m: -np.inf for m in ids}
     done: dict[int, ModelFit] = {}

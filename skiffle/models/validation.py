@@ -94,8 +94,13 @@ def fold_sizes(features: DataFrame, k: int = 5, seed: int = DEFAULT_SEED) -> Dat
     return out.withColumn("train_rows", (total - F.col("test_rows")).cast("bigint")).select("fold", "test_rows", "train_rows")
 
 
-def kfold_rounds(features: DataFrame, k: int, seed: int = DEFAULT_SEED, train: str = "rest") -> DataFrame:
-    """Per-round detail: sizes, coefficients, confusion counts and AUCs of each fold."""
+def kfold_rounds(
+    features: DataFrame, k: int, seed: int = DEFAULT_SEED, train: str = "rest", start: np.ndarray | None = None
+) -> DataFrame:
+    """Per-round detail: sizes, coefficients, confusion counts and AUCs of each fold.
+
+    ``start`` (a fit on all rows) lets the round fits begin near their answer.
+    """
     spark = features.sparkSession
     patterns = _persist(compress(with_folds(features, k, seed), ["fold", *PATTERN]))
     training = (
@@ -103,7 +108,7 @@ def kfold_rounds(features: DataFrame, k: int, seed: int = DEFAULT_SEED, train: s
         .groupBy("model", *PATTERN)
         .agg(F.sum("w").alias("w"))
     )
-    fits = fit_models(training, FEATURES)
+    fits = fit_models(training, FEATURES, start=start)
     betas = {m: f.coefficients for m, f in fits.items()}
     scored = patterns.withColumn("probability", probability_of(F.col("fold"), betas, FEATURES)).withColumn(
         "predicted", round_half_up("probability")
@@ -141,9 +146,11 @@ def pooled_report(rounds: DataFrame) -> DataFrame:
     return with_rates(sums).withColumn("auc", F.col("mean_auc")).select(*REPORT_COLUMNS)
 
 
-def kfold_report(features: DataFrame, k: int, seed: int = DEFAULT_SEED, train: str = "rest") -> DataFrame:
+def kfold_report(
+    features: DataFrame, k: int, seed: int = DEFAULT_SEED, train: str = "rest", start: np.ndarray | None = None
+) -> DataFrame:
     """One-row k-fold report (see :func:`kfold_rounds` and :func:`pooled_report`)."""
-    return pooled_report(kfold_rounds(features, k, seed, train))
+    return pooled_report(kfold_rounds(features, k, seed, train, start))
 
 
 def kfold_weighted_metrics(features: DataFrame, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -119,12 +119,16 @@ def cv_leave_one_out(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cv_report_all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """3-, 5- and 10-fold and leave-one-out reports, parsing the lines once for all four."""
+    """3-, 5- and 10-fold and leave-one-out reports, parsing the lines once for all four.
+
+    The fit on all rows starts the Newton steps of every round near its answer.
+    """
     features = V._persist(_features(spark, tables_dir))
+    start = V.full_fit(features)[0].coefficients
     rows = [
-        V.report_row("3fold", V.kfold_report(features, 3)),
-        V.report_row("5fold", V.kfold_report(features, 5)),
-        V.report_row("10fold", V.kfold_report(features, 10)),
+        V.report_row("3fold", V.kfold_report(features, 3, start=start)),
+        V.report_row("5fold", V.kfold_report(features, 5, start=start)),
+        V.report_row("10fold", V.kfold_report(features, 10, start=start)),
         V.report_row("loo", V.heldout_report(V.loo_heldout(features, V.loo_results_path(spark, tables_dir)))),
     ]
     out = rows[0]
