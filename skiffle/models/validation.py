@@ -277,15 +277,18 @@ def loo_models(
     tol: float = 1e-12,
     max_iter: int = 50,
     max_patterns: int = MAX_BROADCAST_PATTERNS,
+    prefit: tuple[ModelFit, DataFrame] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Exact held-out coefficients for every distinct removal multiset.
 
     Returns ``(signatures, models)``: each passenger id with its multiset key,
     and one coefficient row per key.  With ``results_path`` finished models
     are kept there and reused, so a restarted job refits only what is missing.
+    ``prefit`` is the result of :func:`full_fit` on the same rows, when the
+    caller already has it.
     """
     spark = features.sparkSession
-    fit, patterns = full_fit(features)
+    fit, patterns = prefit if prefit is not None else full_fit(features)
     n_patterns = patterns.count()
     if n_patterns > max_patterns:
         raise ValueError(
@@ -320,9 +323,11 @@ def loo_models(
     return sigs.select("passenger_id", "sig"), models
 
 
-def loo_heldout(features: DataFrame, results_path: str | None = None) -> DataFrame:
+def loo_heldout(
+    features: DataFrame, results_path: str | None = None, prefit: tuple[ModelFit, DataFrame] | None = None
+) -> DataFrame:
     """Each line scored by the exact fit on all rows of other passenger ids."""
-    sigs, models = loo_models(features, results_path)
+    sigs, models = loo_models(features, results_path, prefit=prefit)
     coef = [F.col(f"b{j}") for j in range(len(FEATURES))]
     joined = features.join(sigs, "passenger_id").join(models, "sig")
     p = sigmoid(margin(FEATURES, coef))

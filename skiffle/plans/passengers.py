@@ -124,12 +124,15 @@ def cv_report_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     The fit on all rows starts the Newton steps of every round near its answer.
     """
     features = V._persist(_features(spark, tables_dir))
-    start = V.full_fit(features)[0].coefficients
+    prefit = V.full_fit(features)
+    start = prefit[0].coefficients
     rows = [
         V.report_row("3fold", V.kfold_report(features, 3, start=start)),
         V.report_row("5fold", V.kfold_report(features, 5, start=start)),
         V.report_row("10fold", V.kfold_report(features, 10, start=start)),
-        V.report_row("loo", V.heldout_report(V.loo_heldout(features, V.loo_results_path(spark, tables_dir)))),
+        V.report_row(
+            "loo", V.heldout_report(V.loo_heldout(features, V.loo_results_path(spark, tables_dir), prefit))
+        ),
     ]
     out = rows[0]
     for r in rows[1:]:
