@@ -2,13 +2,14 @@
 
 A word is a run of characters other than the ASCII white space characters
 (space, tab, line feed, vertical tab, form feed, carriage return); A-Z count as
-a-z.  Numbers depend on the word alone, so they can be compared across tasks.
+a-z unless asked otherwise.  Numbers depend on the word alone, so they can be compared across tasks.
 Two different words get the same number with a chance of about 2**-64.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -36,33 +37,53 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _piece_hashes(raw: bytes) -> np.ndarray:
-    data = np.frombuffer(raw, np.uint8)
-    size = 1 << max(15, int(len(data)).bit_length())
+def _edges(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words in a byte array."""
     space = np.ones(len(data) + 2, bool)
     space[1:-1] = _IS_SPACE[data]
     edges = np.flatnonzero(space[1:] != space[:-1])
-    starts, ends = edges[::2], edges[1::2]
+    return edges[::2], edges[1::2]
+
+
+def _piece_hashes(raw: bytes) -> np.ndarray:
+    data = np.frombuffer(raw, np.uint8)
+    size = 1 << max(15, int(len(data)).bit_length())
+    starts, ends = _edges(data)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_VALUE[data] * _powers(_BASE, size)[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, size)[starts])
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """One number per word, in text order; empty for null and for texts without words.
-
-    Long texts are worked through in pieces that end at white space, so memory
-    beyond the text itself is a few bytes per word.
-    """
-    raw = (text or "").encode("utf-8", "surrogatepass").lower()
-    pieces, at = [], 0
+def _pieces(raw: bytes) -> Iterator[bytes]:
+    """Cut a text at white space, so that work on a piece needs little memory."""
+    at = 0
     while at < len(raw):
         end = at + _PIECE
         gap = _SPACES.search(raw, end) if end < len(raw) else None
         end = gap.start() if gap else len(raw)
-        pieces.append(_piece_hashes(raw[at:end]))
+        yield raw[at:end]
         at = end
-    return np.concatenate(pieces) if pieces else np.empty(0, np.uint64)
+
+
+def word_hashes(text: str | None, fold_case: bool = True) -> np.ndarray:
+    """One number per word, in text order; empty for null and for texts without words.
+
+    With ``fold_case`` unset, A-Z and a-z differ.
+    """
+    raw = (text or "").encode("utf-8", "surrogatepass")
+    found = [_piece_hashes(piece) for piece in _pieces(raw.lower() if fold_case else raw)]
+    return np.concatenate(found) if found else np.empty(0, np.uint64)
+
+
+def word_lengths(text: str | None) -> np.ndarray:
+    """Characters of each word, in text order."""
+    found = []
+    for piece in _pieces((text or "").encode("utf-8", "surrogatepass")):
+        data = np.frombuffer(piece, np.uint8)
+        before = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+        starts, ends = _edges(data)
+        found.append(before[ends] - before[starts])
+    return np.concatenate(found) if found else np.empty(0, np.int64)
 
 
 def windows(hashes: np.ndarray, width: int) -> np.ndarray:
