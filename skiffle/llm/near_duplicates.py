@@ -88,8 +88,14 @@ def _describe(width: int, percent: int):
                 keys.append(None if number is None or number in met else leading_classes(shingles, percent).view(np.int64))
                 met.add(number)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(numbers, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                ["id", "n_shingles", "set_number", "keys"],
+                [
+                    batch.column("id"),
+                    batch.column("text_number"),
+                    pa.array(sizes, pa.int64()),
+                    pa.array(numbers, pa.int64()),
+                    pa.array(keys, pa.list_(pa.int64())),
+                ],
+                ["id", "text_number", "n_shingles", "set_number", "keys"],
             )
 
     return run
@@ -176,7 +182,7 @@ def _blocks(candidates: DataFrame, sets: DataFrame) -> DataFrame:
 def near_duplicate_components(
     docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row of ``docs``.
+    """``doc_id, n_shingles, component_id, text_number`` for every row of ``docs``.
 
     Two documents are linked when their sets of ``width``-word shingles have a
     Jaccard similarity of at least ``percent`` / 100.  ``component_id`` is the
@@ -184,12 +190,13 @@ def near_duplicate_components(
     fewer words than ``width`` is one shingle of all its words.  Null, empty
     and blank texts have no shingles and are linked with nothing.  Repeated
     rows and ids are kept, a null id never names a component of others, and
-    other columns are ignored.
+    other columns are ignored.  ``text_number`` is the text's xxhash64, which
+    tells rows with the same id apart.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    described = stored(
-        texts.mapInArrow(_describe(width, percent), "id long, n_shingles long, set_number long, keys array<long>"), "shingle-sets"
-    )
+    numbered = texts.withColumn("text_number", F.xxhash64("text"))
+    schema = "id long, text_number long, n_shingles long, set_number long, keys array<long>"
+    described = stored(numbered.mapInArrow(_describe(width, percent), schema), "shingle-sets")
     sets = (
         described.where("set_number is not null")
         .groupBy("set_number")
@@ -217,8 +224,24 @@ def near_duplicate_components(
     return (
         described.drop("keys")
         .join(named, "set_number", "left")
-        .select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("lowest_id", "id").alias("component_id"))
+        .select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("lowest_id", "id").alias("component_id"), "text_number")
+    )
+
+
+def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each near-duplicate component: the one with the smallest id.
+
+    All columns are kept.  Documents without words are kept, and of rows that
+    repeat an id and its text one stays.
+    """
+    found = near_duplicate_components(docs, width, percent, id_col, text_col)
+    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "text_number").distinct()
+    rows = docs.select(
+        F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"), F.xxhash64(F.col(text_col).cast("string")).alias("number")
     )
+    same = rows["id"].eqNullSafe(kept["doc_id"]) & (rows["number"] == kept["text_number"])
+    first = Window.partitionBy("id", "number").orderBy(F.lit(0))
+    return rows.join(kept, same, "left_semi").withColumn("copy", F.row_number().over(first)).where("copy = 1").select("row.*")
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

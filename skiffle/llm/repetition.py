@@ -119,6 +119,12 @@ def repetition_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     )
 
 
+def well_formed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that the rules keep, with all their columns."""
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.struct("*").alias("row"))
+    return repetition_verdicts(rows, carry=("row",)).where("kept").select("row.*")
+
+
 def document_repetition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Figures and verdicts for the stored documents."""
     return repetition_verdicts(documents(spark, tables_dir))

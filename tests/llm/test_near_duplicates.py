@@ -32,7 +32,7 @@ def brute_force(rows, width, percent):
 
 def result(spark, rows, width, percent):
     frame = spark.createDataFrame([(a, b, "x", 1) for a, b, *_ in rows], SCHEMA)
-    return sorted(map(tuple, nd.near_duplicate_components(frame, width, percent).collect()))
+    return sorted(tuple(x)[:3] for x in nd.near_duplicate_components(frame, width, percent).collect())
 
 
 @pytest.mark.parametrize(("width", "percent"), [(4, 85), (5, 80)])
