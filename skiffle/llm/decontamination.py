@@ -17,15 +17,14 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 def words(text: F.Column) -> F.Column:
     """Lower-case words of a text; only A-Z are changed. Null has none."""
-    return F.filter(F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), NOT_WORD), lambda x: x != "")
+    return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), NOT_WORD), "")
 
 
-def _windows(found: F.Column, width: int) -> F.Column:
-    """``start, width, hash`` of every run of ``width`` words."""
-    starts = F.when(F.size(found) >= width, F.sequence(F.lit(1), F.size(found) - (width - 1))).otherwise(F.array().cast("array<int>"))
-    return F.transform(
-        starts, lambda at: F.struct(at.alias("start"), F.lit(width).alias("width"), F.xxhash64(F.slice(found, at, width)).alias("hash"))
-    )
+def _window_hashes(width: int) -> F.Column:
+    """A hash for every run of ``width`` words of the column ``words``."""
+    last = F.size("words") - (width - 1)
+    starts = F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda at: F.xxhash64(F.slice("words", at, width)))
 
 
 def item_windows(items: DataFrame, window: int = WINDOW, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
@@ -40,18 +39,27 @@ def item_windows(items: DataFrame, window: int = WINDOW, id_col: str = "item_id"
 def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """``key, start, width, hash`` of each place in ``docs`` (``key``, ``text``) where a window of ``items`` stands.
 
-    The windows' hashes are sent to all tasks if there are few enough.  Places
-    with an equal hash are then compared word by word.
+    The windows' hashes are sent to all tasks if there are few enough, and only
+    hashes and positions leave the scan of the texts.  The texts with a hit are
+    then read again and compared word by word.
     """
     known = stored(item_windows(items, window).select("width", "hash", "window_words").distinct(), "benchmark-windows")
     widths = sorted(row["width"] for row in known.select("width").distinct().collect())  # at most ``window`` numbers
-    if not widths:
-        return docs.select("key", *(F.lit(0).alias(x) for x in ("start", "width")), F.lit(0).cast("long").alias("hash")).where("false")
-    split = docs.select("key", words(F.col("text")).alias("words"))
-    places = split.select("key", "words", F.explode(F.flatten(F.array(*(_windows(F.col("words"), k) for k in widths)))).alias("place"))
-    places = places.select("key", "words", "place.*")
-    hits = places.join(broadcast_if_small(known), ["width", "hash"])
-    return hits.where(F.slice("words", F.col("start"), F.col("width")) == F.col("window_words")).select("key", "start", "width", "hash")
+    found = None
+    for width in widths or [window]:
+        hashes = docs.select("key", words(F.col("text")).alias("words")).select("key", _window_hashes(width).alias("hashes"))
+        # the outer form, as for the other Spark adds a filter that works out all hashes once more
+        places = hashes.select("key", F.posexplode_outer("hashes").alias("start", "hash"))
+        same = places.join(broadcast_if_small(known.where(F.col("width") == width).select("hash").distinct()), "hash")
+        same = same.select("key", (F.col("start") + 1).alias("start"), F.lit(width).alias("width"), "hash")
+        found = same if found is None else found.unionByName(same)
+    by_text = stored(found, "window-places").groupBy("key").agg(F.collect_set(F.struct("start", "width", "hash")).alias("places"))
+    by_text = broadcast_if_small(stored(by_text, "texts-with-windows"))
+    again = docs.join(by_text, "key").select("key", words(F.col("text")).alias("words"), "places")
+    # the use outside the function keeps Spark from splitting the text again for every place
+    read = F.when(F.size("words") > 0, F.transform("places", lambda x: x.withField("window_words", F.slice("words", x["start"], x["width"]))))
+    compared = again.select("key", F.explode_outer(read).alias("place")).select("key", "place.*")
+    return compared.join(broadcast_if_small(known), ["width", "hash", "window_words"], "left_semi").select("key", "start", "width", "hash")
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -72,7 +80,8 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, id_co
     owners = item_windows(items, window).select("item_id", "width", "hash")
     listed = hits.select("key", "width", "hash").distinct().join(owners, ["width", "hash"]).groupBy("key")
     found = by_key.join(listed.agg(F.sort_array(F.collect_set("item_id")).alias("items")), "key", "left")
-    count = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), NOT_WORD.replace(r"\x3A-\x60", r"\x3A-\x40\x5B-\x60")), lambda x: x != ""))
+    separators = NOT_WORD.replace(r"\x3A-\x60", r"\x3A-\x40\x5B-\x60")  # capitals need not be changed to count words
+    count = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), separators), ""))
     return (
         keyed.select("key", "doc_id", count.cast("long").alias("n_words"))
         .join(found, "key", "left")
