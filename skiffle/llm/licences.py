@@ -87,12 +87,13 @@ def find_licences(
         "key", F.xxhash64("doc_id", "text")
     )
     paragraphs = F.filter(F.split("text", r"\n[\x20\t\r]*\n"), lambda x: F.contains(x, F.lit("\n")))
-    parts = texts.select("key", "doc_id", F.explode(F.array_distinct(F.concat(F.split("text", "\n"), paragraphs))).alias("part"))
+    # outer forms of explode, as for the others Spark adds filters that work out their arrays once more
+    parts = texts.select("key", "doc_id", F.explode_outer(F.array_distinct(F.concat(F.split("text", "\n"), paragraphs))).alias("part"))
     # a bigram has three characters or more, so shorter parts are no candidates and need not be split into words
     parts = parts.where(F.length("part") >= 3 * ratio * (least or 0))
     paired = parts.select("key", "doc_id", F.xxhash64("part").alias("part"), _bigrams(F.col("part")).alias("pairs"))
     within = paired.withColumn("size", F.size("pairs")).where(F.col("size").between(ratio * (least or 0), (most or 0) / ratio))
-    shared = within.select("key", "doc_id", "part", "size", F.explode("pairs").alias("pair")).join(broadcast_if_small(templates), "pair")
+    shared = within.select("key", "doc_id", "part", "size", F.explode_outer("pairs").alias("pair")).join(broadcast_if_small(templates), "pair")
     near = shared.where(F.col("size").between(ratio * F.col("known_size"), F.col("known_size") / ratio))
     matched = (
         near.groupBy("key", "doc_id", "part", "licence", "number")
