@@ -15,6 +15,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,8 @@ BLOCKS_PER_SEGMENT = 4
 LANES = 2048
 CHECKPOINT_STEPS = 64
 END_OF_DOCUMENT = 0
-#: Pieces of text whose ids a task remembers.
-REMEMBERED = 300_000
+#: Pieces of text whose ids a worker process remembers, also from one task to the next.
+REMEMBERED = 800_000
 
 _PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 _OTHER_SPACE = re.compile(r"[^\S \n]")
@@ -53,20 +54,31 @@ class PieceEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
+        self._other_space: set[str] = set()
 
     def _library(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
     def encode(self, text: str) -> np.ndarray:
-        if _OTHER_SPACE.search(text):
-            return np.frombuffer(self._library([text])[0], "<u4")
         pieces = _PIECE.findall(text)
         if len(self._known) > REMEMBERED:
             self._known.clear()
-        if new := list(set(pieces).difference(self._known)):
+            self._other_space.clear()
+        found = list(map(self._known.get, pieces))
+        if None in found:
+            new = list({piece for piece, ids in zip(pieces, found, strict=True) if ids is None})
             self._known.update(zip(new, self._library(new), strict=True))
-        return np.frombuffer(b"".join(map(self._known.__getitem__, pieces)), "<u4")
+            self._other_space.update(filter(_OTHER_SPACE.search, new))
+            found = map(self._known.__getitem__, pieces)
+        if self._other_space and not self._other_space.isdisjoint(pieces):
+            return np.frombuffer(self._library([text])[0], "<u4")
+        return np.frombuffer(b"".join(found), "<u4")
+
+
+@lru_cache(maxsize=1)
+def _piece_encoder(definition: str) -> PieceEncoder:
+    return PieceEncoder(definition)
 
 
 def _segment(part: int, first: int, ids: list[np.ndarray], doc_ids: list[int | None], block: int) -> pa.RecordBatch:
@@ -85,7 +97,7 @@ def _encode(definition: str, end_id: int, segment_tokens: int):
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core already
-        encoder, part = PieceEncoder(definition), TaskContext.get().partitionId()
+        encoder, part = _piece_encoder(definition), TaskContext.get().partitionId()
         end = np.array([end_id], np.uint32)
         first = held = 0
         ids: list[np.ndarray] = []
