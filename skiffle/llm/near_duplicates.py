@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skiffle.llm.components import connected_components
-from skiffle.llm.frames import documents, sorted_groups, stored
+from skiffle.llm.frames import broadcast_if_small, documents, sorted_groups, stored
 from skiffle.llm.words import mix, shingle_set
 
 #: Shingles of one comparison block; larger sets of candidates are split into pairs of blocks.
@@ -235,13 +235,15 @@ def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str
     repeat an id and its text one stays.
     """
     found = near_duplicate_components(docs, width, percent, id_col, text_col)
-    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "text_number").distinct()
-    rows = docs.select(
-        F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"), F.xxhash64(F.col(text_col).cast("string")).alias("number")
-    )
-    same = rows["id"].eqNullSafe(kept["doc_id"]) & (rows["number"] == kept["text_number"])
-    first = Window.partitionBy("id", "number").orderBy(F.lit(0))
-    return rows.join(kept, same, "left_semi").withColumn("copy", F.row_number().over(first)).where("copy = 1").select("row.*")
+    key = F.xxhash64("doc_id", "text_number").alias("key")
+    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(key).agg(F.count("*").alias("copies"))
+    kept = stored(kept, "kept-documents")
+    row_key = F.xxhash64(F.col(id_col).cast("long"), F.xxhash64(F.col(text_col).cast("string")))
+    rows = docs.select(F.struct("*").alias("row"), row_key.alias("key"))
+    # only rows that repeat have to be brought together
+    single = rows.join(broadcast_if_small(kept.where("copies = 1").select("key")), "key", "left_semi")
+    repeated = rows.join(broadcast_if_small(kept.where("copies > 1").select("key")), "key", "left_semi").dropDuplicates(["key"])
+    return single.unionByName(repeated).select("row.*")
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
