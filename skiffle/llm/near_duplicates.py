@@ -9,8 +9,12 @@ documents quote does not bring them together, as the rest of a class differs.
 
 Pairs are not listed.  Under each shared leading class every set is tied to one
 leader; the sets tied to a leader are compared with it, and only those that it
-does not already link are compared with the others.  Two similar sets always
-share a leading class, hence a leader, so no component is lost.
+does not already link are compared with the others.
+
+The orders are intersected before sets are compared.  Similar sets share a known
+number of leading classes, so a set may leave its weakest leaders as long as
+they hold fewer than half of that number: two similar sets still have a class,
+hence a leader, in common, and meetings by chance fall away.
 """
 
 from __future__ import annotations
@@ -41,8 +45,8 @@ def size_bands(percent: int) -> list[int]:
     return bounds
 
 
-def leading_classes(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of the leading class of a sorted shingle set under each order.
+def leading_classes(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Keys of the leading class of a sorted shingle set under each order, and how many a similar set shares at least.
 
     A band's number of orders follows from the largest difference d that a
     similar pair with its smaller set in the band can have, plus a margin.  An
@@ -50,6 +54,7 @@ def leading_classes(shingles: np.ndarray, percent: int) -> np.ndarray:
     than the margin covers.
     """
     keys = []
+    shared = []
     bounds = size_bands(percent)
     own = bisect_right(bounds, len(shingles)) - 1
     for band in range(max(own - 1, 0), own + 1):
@@ -57,7 +62,7 @@ def leading_classes(shingles: np.ndarray, percent: int) -> np.ndarray:
         differ = (100 - percent) * (smaller + 100 * smaller // percent) // (100 + percent)
         if not differ:
             continue  # only equal sets are similar at this size
-        margin = 4 + differ // 40
+        margin = 4 + differ // 8
         orders = differ + margin
         classes = (shingles >> np.uint64(32)) * np.uint64(orders) >> np.uint64(32)
         bounds_of = np.searchsorted(classes, np.arange(orders + 1, dtype=np.uint64))
@@ -65,8 +70,10 @@ def leading_classes(shingles: np.ndarray, percent: int) -> np.ndarray:
         numbers = np.arange(orders, dtype=np.uint64) + np.uint64(band << 40)
         found = mix(mix(sums[bounds_of[1:]] - sums[bounds_of[:-1]]) + numbers)
         filled = bounds_of[1:] > bounds_of[:-1]
-        keys.append(found[filled] if orders - filled.sum() < margin else found)
-    return np.concatenate(keys) if keys else shingles[:0]
+        empty = orders - int(filled.sum())
+        keys.append(found[filled] if empty < margin else found)
+        shared.append(max(margin - empty, 1))
+    return (np.concatenate(keys), min(shared)) if keys else (shingles[:0], 1)
 
 
 def _set_number(shingles: np.ndarray) -> int:
@@ -79,13 +86,15 @@ def _describe(width: int, percent: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: set[int] = set()
         for batch in batches:
-            sizes, numbers, keys = [], [], []
+            sizes, numbers, keys, shared = [], [], [], []
             for text in batch.column("text"):
                 shingles = shingle_set(text.as_py(), width)
                 number = _set_number(shingles) if len(shingles) else None
                 sizes.append(len(shingles))
                 numbers.append(number)
-                keys.append(None if number is None or number in met else leading_classes(shingles, percent).view(np.int64))
+                found, least = (None, None) if number is None or number in met else leading_classes(shingles, percent)
+                keys.append(None if found is None else found.view(np.int64))
+                shared.append(least)
                 met.add(number)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -94,8 +103,9 @@ def _describe(width: int, percent: int):
                     pa.array(sizes, pa.int64()),
                     pa.array(numbers, pa.int64()),
                     pa.array(keys, pa.list_(pa.int64())),
+                    pa.array(shared, pa.int32()),
                 ],
-                ["id", "text_number", "n_shingles", "set_number", "keys"],
+                ["id", "text_number", "n_shingles", "set_number", "keys", "shared"],
             )
 
     return run
@@ -156,13 +166,23 @@ def _compare(percent: int):
 
 
 def _candidates(described: DataFrame) -> DataFrame:
-    """``leader, set_number``: each set with the leaders it meets under a shared leading class, and each leader with itself."""
+    """``leader, set_number``: each set with the leaders that it has to be compared under.
+
+    A set leaves its weakest leaders while these hold fewer than half of the
+    classes that it shares with any similar set.  A leader never leaves itself.
+    """
     under_key = Window.partitionBy("key").orderBy("set_number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    weakest_first = Window.partitionBy("set_number").orderBy("classes", "leader").rowsBetween(Window.unboundedPreceding, 0)
     tied = (
-        described.select("set_number", F.explode("keys").alias("key"))
-        .select("set_number", F.min("set_number").over(under_key).alias("leader"))
+        described.select("set_number", "shared", F.explode("keys").alias("key"))
+        .select("set_number", "shared", F.min("set_number").over(under_key).alias("leader"))
         .where("set_number > leader")
-        .distinct()
+        .repartition("set_number")
+        .groupBy("set_number", "leader")
+        .agg(F.count("*").alias("classes"), F.first("shared").alias("shared"))
+        .withColumn("left", F.sum("classes").over(weakest_first))
+        .where("2 * left >= shared")
+        .select("leader", "set_number")
     )
     return stored(tied, "candidate-sets")
 
@@ -195,7 +215,7 @@ def near_duplicate_components(
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     numbered = texts.withColumn("text_number", F.xxhash64("text"))
-    schema = "id long, text_number long, n_shingles long, set_number long, keys array<long>"
+    schema = "id long, text_number long, n_shingles long, set_number long, keys array<long>, shared int"
     described = stored(numbered.mapInArrow(_describe(width, percent), schema), "shingle-sets")
     sets = (
         described.where("set_number is not null")
@@ -222,7 +242,7 @@ def near_duplicate_components(
     linked = reached.join(lowest, "component").select("set_number", "linked_id")
     named = sets.join(linked, "set_number", "left").select("set_number", F.coalesce("linked_id", "first_id").alias("lowest_id"))
     return (
-        described.drop("keys")
+        described.drop("keys", "shared")
         .join(named, "set_number", "left")
         .select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("lowest_id", "id").alias("component_id"), "text_number")
     )
