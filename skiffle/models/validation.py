@@ -11,10 +11,10 @@ number of distinct feature combinations, not by the number of rows.
   or other rows.  The k round models are fitted together by
   :func:`skiffle.models.logistic.fit_models`.
 * Leave-one-out, exact: passengers whose lines form the same multiset of
-  patterns share one held-out model.  Each distinct multiset is refitted by
-  Newton steps started at the full fit, in tasks that each take a slice of the
-  multisets and read the pattern table from a size-checked broadcast.  Finished
-  refits are stored, so a rerun only fits what is missing.
+  patterns share one held-out model.  All are refitted together by Newton steps
+  started at the full fit: groups of models are joined with blocks of patterns
+  and the sums are added up per model.  Refits are stored slice by slice, so a
+  restarted job only fits the slices that are missing.
 * Leave-one-out, one step: a single Newton step from the full fit per
   passenger (influence approximation), computed with native column
   expressions and linear in the number of rows.
@@ -34,15 +34,21 @@ from skiffle.functions.scalar import round_half_up, seeded_bucket
 from skiffle.models.logistic import FitError, ModelFit, compress, fit_models, margin, probability_of, sigmoid
 from skiffle.models.metrics import confusion_counts, score_auc, weighted_class_metrics, with_rates
 from skiffle.models.passengers import FEATURES
-from skiffle.session import ensure_checkpoint_dir, path_exists, storage_path
+from skiffle.session import ensure_checkpoint_dir, fresh_path, path_exists, storage_path
 
 DEFAULT_SEED = 17
 REPORT_COLUMNS = [
     "tp", "tn", "fp", "fn", "precision", "accuracy", "auc", "tpr", "fnr", "fpr", "tnr", "auc_probability",
 ]
 PATTERN = ["label", *FEATURES]
-# Upper bound on distinct (label, features) patterns shipped to every task by exact leave-one-out.
-MAX_BROADCAST_PATTERNS = 500_000
+# Exact leave-one-out: groups of models meet blocks of patterns, which bounds the memory of a task.
+PATTERNS_PER_BLOCK = 10_000
+MODELS_PER_GROUP = 250
+# Copies of each pattern block, so that the groups that meet it are spread over as many tasks.
+MAX_LANES = 64
+# Removal sets whose refits are written together.
+SETS_PER_SLICE = 200_000
+_TRIANGLE = [(0, 0), (0, 1), (0, 2), (1, 1), (1, 2), (2, 2)]
 
 
 def fold_of(key: Column | str, k: int, seed: int = DEFAULT_SEED) -> Column:
@@ -225,101 +231,128 @@ def _signatures(features: DataFrame) -> DataFrame:
     return sig.withColumn("sig", F.sha2(F.to_json("removed"), 256))
 
 
-def _refit_batches(patterns: pd.DataFrame, beta0: np.ndarray, tol: float, max_iter: int):
-    x = patterns[FEATURES].to_numpy(float)
-    y = patterns["label"].to_numpy(float)
-    w = patterns["w"].to_numpy(float)
-    d = x.shape[1]
-    chunk = max(1, int(2_000_000 // max(1, len(x))))
-
-    def solve(batch: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for start in range(0, len(batch), chunk):
-            part = batch.iloc[start : start + chunk]
-            s = len(part)
-            idx, rx, ry, rc = [], [], [], []
-            for i, removed in enumerate(part["removed"]):
-                for r in removed:
-                    idx.append(i)
-                    rx.append([r[f] for f in FEATURES])
-                    ry.append(r["label"])
-                    rc.append(r["c"])
-            idx_a, rx_a = np.array(idx, int), np.array(rx, float).reshape(-1, d)
-            ry_a, rc_a = np.array(ry, float), np.array(rc, float)
-            b = np.tile(beta0, (s, 1))
-            its = np.zeros(s, int)
-            for it in range(1, max_iter + 1):
-                p = 1.0 / (1.0 + np.exp(-(x @ b.T)))
-                g = (x * w[:, None]).T @ (y[:, None] - p)
-                h = np.einsum("pi,pj,ps->sij", x, x, w[:, None] * p * (1.0 - p))
-                pr = 1.0 / (1.0 + np.exp(-np.einsum("rj,rj->r", rx_a, b[idx_a])))
-                np.subtract.at(g.T, idx_a, rx_a * (rc_a * (ry_a - pr))[:, None])
-                np.subtract.at(h, idx_a, np.einsum("ri,rj->rij", rx_a, rx_a) * (rc_a * pr * (1.0 - pr))[:, None, None])
-                try:
-                    delta = np.linalg.solve(h, g.T[:, :, None])[:, :, 0]
-                except np.linalg.LinAlgError as exc:
-                    raise FitError("a held-out fit has collinear features; no unique maximiser") from exc
-                b = b + delta
-                its[:] = it
-                if np.max(np.abs(delta)) <= tol * (1.0 + np.max(np.abs(b))):
-                    break
-            else:
-                raise FitError("a held-out fit did not converge; the classes may be separable")
-            out.append(pd.DataFrame({"sig": part["sig"].to_numpy(), **{f"b{j}": b[:, j] for j in range(d)}, "iterations": its}))
-        return pd.concat(out) if out else pd.DataFrame(columns=["sig", *[f"b{j}" for j in range(d)], "iterations"])
-
-    return solve
+def _distinct_sets(signatures: DataFrame) -> DataFrame:
+    return signatures.groupBy("sig").agg(F.first("removed").alias("removed"))
+
+
+def _sum_terms(x: list[Column], residual: Column, curvature: Column) -> list[Column]:
+    """One row's part of the gradient (``g``) and of the upper Hessian triangle (``h``)."""
+    return [(residual * a).alias(f"g{i}") for i, a in enumerate(x)] + [
+        (curvature * x[i] * x[j]).alias(f"h{i}{j}") for i, j in _TRIANGLE
+    ]
+
+
+def _block_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Gradient and Hessian sums of one group of models over one block of patterns, per row."""
+    for batch in batches:
+        for row in batch.itertuples(index=False):
+            x = np.column_stack([row.patterns_pclass, row.patterns_sex_code, row.patterns_age])
+            y, w = np.asarray(row.patterns_label), np.asarray(row.patterns_w, float)
+            b = np.column_stack([row.models_b0, row.models_b1, row.models_b2])
+            p = 1.0 / (1.0 + np.exp(-(x @ b.T)))
+            g = (x * w[:, None]).T @ (y[:, None] - p)
+            products = np.column_stack([x[:, i] * x[:, j] for i, j in _TRIANGLE])
+            h = (products * w[:, None]).T @ (p * (1.0 - p))
+            yield pd.DataFrame(
+                {"sig": row.models_sig}
+                | {f"g{i}": g[i] for i in range(len(g))}
+                | {f"h{i}{j}": h[k] for k, (i, j) in enumerate(_TRIANGLE)}
+            )
+
+
+def _pattern_blocks(patterns: DataFrame, lanes: int) -> tuple[DataFrame, int]:
+    """The patterns in blocks of bounded size, one copy per lane, and the number of blocks."""
+    n = max(1, -(-patterns.count() // PATTERNS_PER_BLOCK))
+    block = F.pmod(F.xxhash64(*PATTERN), F.lit(n)).cast("int").alias("block")
+    packed = patterns.select(block, F.struct(*PATTERN, "w").alias("p")).groupBy("block").agg(F.collect_list("p").alias("p"))
+    columns = [F.col(f"p.{c}").alias(f"patterns_{c}") for c in [*PATTERN, "w"]]
+    return _persist(packed.select("block", *columns)).withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))), n
+
+
+def _refit(sets: DataFrame, n_sets: int, patterns: DataFrame, beta0: np.ndarray, tol: float, max_iter: int) -> DataFrame:
+    """Held-out coefficients ``sig, b0, b1, b2`` of every removal set, by Newton steps from ``beta0``.
+
+    Groups of models meet blocks of patterns, and the sums are added up per
+    model.  What a set removes enters the same sums with a minus sign.
+    """
+    groups = -(-n_sets // MODELS_PER_GROUP)
+    lanes = min(groups, MAX_LANES)
+    blocks, n_blocks = _pattern_blocks(patterns, lanes)
+    coef = [f"b{j}" for j in range(len(FEATURES))]
+    sums = [f"g{i}" for i in range(len(FEATURES))] + [f"h{i}{j}" for i, j in _TRIANGLE]
+    state = sets.select("sig", "removed", *[F.lit(float(b)).alias(c) for b, c in zip(beta0, coef, strict=True)])
+    for _ in range(max_iter):
+        group = F.pmod(F.xxhash64("sig"), F.lit(groups)).cast("int").alias("group")
+        packed = state.select(group, F.struct("sig", *coef).alias("m")).groupBy("group").agg(F.collect_list("m").alias("m"))
+        models = packed.select(
+            F.pmod("group", F.lit(lanes)).alias("lane"),
+            F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"),
+            *[F.col(f"m.{c}").alias(f"models_{c}") for c in ["sig", *coef]],
+        )
+        schema = "sig string, " + ", ".join(f"{c} double" for c in sums)
+        over_all = models.join(blocks, ["block", "lane"]).drop("block", "lane").mapInPandas(_block_sums, schema)
+        gone = state.select("sig", *coef, F.explode("removed").alias("r"))
+        x = [F.col(f"r.{f}") for f in FEATURES]
+        p = sigmoid(sum((F.col(c) * a for c, a in zip(coef, x, strict=True)), F.lit(0.0)))
+        count = -F.col("r.c").cast("double")
+        removed = gone.select("sig", *_sum_terms(x, count * (F.col("r.label") - p), count * p * (F.lit(1.0) - p)))
+        total = over_all.unionByName(removed).groupBy("sig").agg(*[F.sum(c).alias(c) for c in sums])
+        h = [[F.col(f"h{min(i, j)}{max(i, j)}") for j in range(3)] for i in range(3)]
+        step = F.array(*_solve3(h, [F.col(f"g{i}") for i in range(3)])).alias("step")
+        moved = state.join(total.select("sig", step), "sig").select(
+            "sig", "removed", *[(F.col(c) + F.get("step", F.lit(j))).alias(c) for j, c in enumerate(coef)],
+            F.array_max(F.transform("step", F.abs)).alias("moved"),
+            F.exists("step", lambda s: s.isNull() | F.isnan(s)).alias("singular"),
+        )
+        state = _persist(moved)
+        size = F.greatest(*[F.abs(c) for c in coef])
+        singular, moving = state.agg(F.count_if("singular"), F.count_if(F.col("moved") > tol * (F.lit(1.0) + size))).first()
+        if singular:
+            raise FitError("a held-out fit has collinear features; no unique maximiser")
+        if not moving:
+            return state.select("sig", *coef)
+    raise FitError("a held-out fit did not converge; the classes may be separable")
 
 
 def loo_models(
     features: DataFrame,
     results_path: str | None = None,
-    tol: float = 1e-12,
+    tol: float = 1e-9,
     max_iter: int = 50,
-    max_patterns: int = MAX_BROADCAST_PATTERNS,
+    sets_per_slice: int = SETS_PER_SLICE,
     prefit: tuple[ModelFit, DataFrame] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Exact held-out coefficients for every distinct removal multiset.
 
     Returns ``(signatures, models)``: each passenger id with its multiset key,
-    and one coefficient row per key.  With ``results_path`` finished models
-    are kept there and reused, so a restarted job refits only what is missing.
-    ``prefit`` is the result of :func:`full_fit` on the same rows, when the
-    caller already has it.
+    and one coefficient row per key.  The multisets are refitted in slices of
+    about ``sets_per_slice``, each written under ``results_path`` when it is
+    done, so a restarted job refits only the slices that are missing.  Newton
+    steps end when none moves a coefficient by more than ``tol``; as they
+    converge quadratically, what is left is far smaller.  ``prefit`` is the
+    result of :func:`full_fit` on the same rows, when the caller has it.
     """
     spark = features.sparkSession
     fit, patterns = prefit if prefit is not None else full_fit(features)
-    n_patterns = patterns.count()
-    if n_patterns > max_patterns:
-        raise ValueError(
-            f"{n_patterns} distinct feature patterns exceed the broadcast bound {max_patterns}; "
-            "use the one-step approximation for data this varied"
-        )
-    local = patterns.toPandas()
-    bc = spark.sparkContext.broadcast(local)
-    beta0 = fit.coefficients.copy()
     sigs = _persist(_signatures(features))
-    distinct = sigs.groupBy("sig").agg(F.first("removed").alias("removed"))
-    if results_path:
-        fingerprint = hashlib.sha1(repr((fit.rows, np.round(beta0, 12).tolist())).encode()).hexdigest()[:12]
-        results_path = f"{results_path}/fit-{fingerprint}"
-    if results_path and path_exists(spark, f"{results_path}/_SUCCESS"):
-        done = spark.read.parquet(results_path)
-        distinct = distinct.join(done.select("sig"), "sig", "left_anti")
-    schema = "sig string, " + ", ".join(f"b{j} double" for j in range(len(FEATURES))) + ", iterations int"
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        solve = _refit_batches(bc.value, beta0, tol, max_iter)
-        for batch in batches:
-            if len(batch):
-                yield solve(batch)
-
-    fresh = distinct.mapInPandas(run, schema)
-    if results_path:
-        fresh.write.mode("append").parquet(results_path)
-        models = spark.read.parquet(results_path).dropDuplicates(["sig"])
-    else:
-        models = _persist(fresh)
+    sets = _persist(_distinct_sets(sigs))
+    n_sets = sets.count()
+    # Results belong to these very patterns and removal sets.
+    marks = [
+        df.agg(F.count("*"), F.sum(F.xxhash64(*cols).cast("decimal(38,0)"))).first()
+        for df, cols in ((patterns, [*PATTERN, "w"]), (sets, ["sig"]))
+    ]
+    slices = max(1, -(-n_sets // sets_per_slice))
+    mark = hashlib.sha1(repr((slices, [tuple(map(str, m)) for m in marks])).encode()).hexdigest()[:12]
+    root = f"{results_path}/fit-{mark}" if results_path else fresh_path(spark, "models", "loo")
+    for k in range(slices):
+        path = f"{root}/slice={k}"
+        if path_exists(spark, f"{path}/_SUCCESS"):
+            continue
+        part = sets.where(F.pmod(F.xxhash64(F.lit(1), "sig"), F.lit(slices)) == k)
+        _refit(part, -(-n_sets // slices), patterns, fit.coefficients, tol, max_iter).write.mode("append").parquet(path)
+    schema = "sig string, " + ", ".join(f"b{j} double" for j in range(len(FEATURES))) + ", slice int"
+    models = spark.read.schema(schema).parquet(root).drop("slice").dropDuplicates(["sig"])
     return sigs.select("passenger_id", "sig"), models
 
 

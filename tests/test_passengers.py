@@ -238,23 +238,36 @@ def test_percentages_of_known_group_sizes(spark):
     assert sum(v[1] for v in got.values()) == pytest.approx(100.0)
 
 
-def test_loo_rerun_reuses_stored_refits(spark, sf_tiny, tmp_path):
+def test_loo_restart_refits_only_missing_slices(spark, sf_tiny, tmp_path, monkeypatch):
     feats = P.passenger_features(spark, sf_tiny)
-    results = str(tmp_path / "loo")
-    _, first = V.loo_models(feats, results)
-    n_models = first.count()
-    stored = [p for p in tmp_path.glob("loo/fit-*")]
-    assert len(stored) == 1
-    raw_before = spark.read.parquet(str(stored[0])).count()
-    _, second = V.loo_models(feats, results)
-    assert second.count() == n_models
-    assert spark.read.parquet(str(stored[0])).count() == raw_before == n_models
+    refit, calls = V._refit, []
 
+    def stopping(*args):
+        calls.append(1)
+        if len(calls) == 3:
+            raise KeyboardInterrupt
+        return refit(*args)
 
-def test_exact_loo_refuses_above_the_broadcast_bound(spark, sf_tiny):
+    results = str(tmp_path / "loo")
+    sets = V._signatures(feats).select("sig").distinct().count()
+    size = -(-sets // 3)
+    monkeypatch.setattr(V, "_refit", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        V.loo_models(feats, results, sets_per_slice=size)
+    _, models = V.loo_models(feats, results, sets_per_slice=size)
+    assert len(calls) == 4  # two finished, one stopped, and only that one again
+    sliced = {r.sig: r.b0 for r in models.collect()}
+    assert len(sliced) == sets
+    whole = {r.sig: r.b0 for r in V.loo_models(feats)[1].collect()}
+    assert sliced == pytest.approx(whole, abs=1e-11)
+
+
+def test_loo_over_several_pattern_blocks(spark, sf_tiny, monkeypatch):
     feats = P.passenger_features(spark, sf_tiny)
-    with pytest.raises(ValueError, match="one-step approximation"):
-        V.loo_models(feats, max_patterns=5)
+    whole = {r.sig: r.b1 for r in V.loo_models(feats)[1].collect()}
+    monkeypatch.setattr(V, "PATTERNS_PER_BLOCK", 20)
+    monkeypatch.setattr(V, "MODELS_PER_GROUP", 15)
+    assert {r.sig: r.b1 for r in V.loo_models(feats)[1].collect()} == pytest.approx(whole, abs=1e-11)
 
 
 def test_weighted_metrics_agree_with_mllib_evaluator(spark):
