@@ -1,13 +1,11 @@
 """Parsing raw passenger CSV lines into typed rows and classifier features.
 
 Lines are split on commas outside double quotes; a quoted field loses its
-outer quotes and ``""`` inside it becomes ``"``.  Each field is one match of
-"a comma, then a quoted field or a run of non-commas" over the line with a
-comma put in front; a quote that is never closed does not swallow the commas
-before it.  Splitting and unquoting are native expressions
-(``regexp_extract_all`` and a higher-order ``transform``) with possessive
-quantifiers, so parsing is linear in the line length and runs inside
-whole-stage code generation on every executor.  Header lines (first field ``PassengerId``) are dropped wherever they
+outer quotes and ``""`` inside it becomes ``"``.  Text before
+or after the quotes belongs to the field, which then stays as written, and a
+quote that is never closed reaches to the end of the line.  Each line is split
+once, by a native expression whose possessive quantifiers keep it linear in the
+line length.  Header lines (first field ``PassengerId``) are dropped wherever they
 occur; other lines that do not parse are quarantined with a reason.
 """
 
@@ -19,8 +17,8 @@ from pyspark.sql import functions as F
 from skiffle.functions.scalar import binary_encode, fill_missing
 
 HEADER_FIRST_FIELD = "PassengerId"
-# One field: a leading comma, then a double-quoted text (with "" for a quote) or any run of non-commas.
-_FIELD = r',("(?:[^"]|"")*+"|[^,]*+)'
+# One field: a leading comma, then any run of plain text and quoted text.
+_FIELD = r',((?:[^",]++|"[^"]*+"|"[^"]*+\z)*+)'
 _INTEGER = r"^[+-]?[0-9]+$"
 MIN_FIELDS = 6
 FEATURES = ["pclass", "sex_code", "age"]
@@ -39,13 +37,15 @@ def split_fields(line: Column | str) -> Column:
 
 
 def _is_number(c: Column) -> Column:
-    return c.try_cast("double").isNotNull()
+    """True for text that is a finite number."""
+    return F.coalesce(F.abs(c.try_cast("double")) < F.lit(float("inf")), F.lit(False))
 
 
 def tag_lines(lines: DataFrame) -> DataFrame:
     """Split every line and tag it: ``status`` is ``header``, ``ok`` or a quarantine reason."""
     fields = split_fields("line")
-    parsed = lines.select("line_id", "line", fields.alias("f"))
+    # Through explode, the filters on the fields cannot pull copies of the split below it.
+    parsed = lines.select("line_id", "line", F.explode(F.array(fields)).alias("f"))
     f = F.col("f")
     n = F.size(f)
     f0, f1, f2, f5 = (F.get(f, i) for i in (0, 1, 2, 5))

@@ -148,15 +148,15 @@ def cv_report_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 _SPLIT = r"""
 WITH s AS (
   SELECT line_id, line,
-         list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
+         list_transform(regexp_extract_all(',' || line, ',((?:[^",]+|"[^"]*"|"[^"]*$)*)', 1),
            lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
                      THEN replace(x[2:length(x) - 1], '""', '"') ELSE x END) AS f
   FROM passenger_lines),
 ok AS (
   SELECT * FROM s
   WHERE f[1] <> 'PassengerId' AND len(f) >= 6 AND regexp_matches(f[1], '^[+-]?[0-9]+$')
-    AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL AND f[2] IN ('0', '1') AND TRY_CAST(f[3] AS DOUBLE) IS NOT NULL
-    AND (f[6] = '' OR TRY_CAST(f[6] AS DOUBLE) IS NOT NULL))
+    AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL AND f[2] IN ('0', '1') AND isfinite(TRY_CAST(f[3] AS DOUBLE))
+    AND (f[6] = '' OR isfinite(TRY_CAST(f[6] AS DOUBLE))))
 """
 
 LINES_PARSE_SQL = _SPLIT + """
@@ -192,8 +192,8 @@ SELECT line_id, line, CASE
     WHEN len(f) < 6 THEN 'too_few_fields'
     WHEN NOT regexp_matches(f[1], '^[+-]?[0-9]+$') OR TRY_CAST(f[1] AS BIGINT) IS NULL THEN 'bad_passenger_id'
     WHEN f[2] NOT IN ('0', '1') THEN 'bad_label'
-    WHEN TRY_CAST(f[3] AS DOUBLE) IS NULL THEN 'bad_class'
-    WHEN f[6] <> '' AND TRY_CAST(f[6] AS DOUBLE) IS NULL THEN 'bad_age'
+    WHEN NOT coalesce(isfinite(TRY_CAST(f[3] AS DOUBLE)), false) THEN 'bad_class'
+    WHEN f[6] <> '' AND NOT coalesce(isfinite(TRY_CAST(f[6] AS DOUBLE)), false) THEN 'bad_age'
   END AS reason
 FROM s
 WHERE f[1] <> 'PassengerId' AND reason IS NOT NULL

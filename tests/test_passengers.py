@@ -238,6 +238,22 @@ def test_percentages_of_known_group_sizes(spark):
     assert sum(v[1] for v in got.values()) == pytest.approx(100.0)
 
 
+def test_text_around_quotes_and_odd_numbers(spark):
+    # Made-up passenger lines for the test.
+    rows = [
+        '1,0,3,"Doe, J" Jr,male,22',
+        '2,0,3,Mr. "Bob, Jr" Doe,male,22',
+        '3,0,3,"Roe, A",male,NaN',
+        '4,0,3,"Roe, B",male,Infinity',
+        '5,0,NaN,"Roe, C",male,3',
+        '6,0,3,Cut "off, x,male,3',
+    ]
+    lines = _lines(spark, rows)
+    assert {r.line_id: r.name for r in parse_lines(lines).collect()} == {1: '"Doe, J" Jr', 2: 'Mr. "Bob, Jr" Doe'}
+    plan = parse_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+
+
 def test_loo_restart_refits_only_missing_slices(spark, sf_tiny, tmp_path, monkeypatch):
     feats = P.passenger_features(spark, sf_tiny)
     refit, calls = V._refit, []
