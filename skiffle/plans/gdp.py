@@ -57,8 +57,12 @@ def series_points_of(panel: DataFrame) -> DataFrame:
 
 
 def load_panel(spark: SparkSession, csv_path: str) -> DataFrame:
-    """Read the headed panel CSV with inferred types; the empty trailing column is dropped."""
-    return csv_inferred(spark, csv_path)
+    """Read the headed panel CSV: years with their inferred type, every country as a double.
+
+    The empty trailing column is dropped.
+    """
+    panel = csv_inferred(spark, csv_path)
+    return panel.select(*[F.col(f"`{c}`") if c == YEAR else F.col(f"`{c}`").cast("double").alias(c) for c in panel.columns])
 
 
 # ------------------------------------------------- runnable jobs (spark, tables_dir)

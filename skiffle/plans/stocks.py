@@ -12,14 +12,12 @@ ticker's rows over many partitions.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skiffle.functions.scalar import percent_label, relative_move, signed_move_percent, year_of
 from skiffle.operators.relational import rows_at_max
-from skiffle.session import storage_path
+from skiffle.session import fresh_path
 from skiffle.sources.csv import csv_typed
 from skiffle.sources.schemas import PRICE_FILE_SCHEMA
 from skiffle.sources.tables import read_table, table_replace
@@ -66,27 +64,19 @@ def yearly_largest_move(prices: DataFrame) -> DataFrame:
 def top_moves(prices: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` largest moves across all tickers; identical repeated rows count once.
 
-    Ties are broken by ticker, date, open and close ascending.  Rather than
-    deduplicating the whole table (a full shuffle), the job takes the top
-    ``m`` rows with repeats - a bounded top-k where each task keeps ``m``
-    rows - and deduplicates only those.  If they hold fewer than ``k``
-    distinct rows, ``m`` doubles and the step repeats; once they hold ``k``,
-    every row outside them ranks below, so the answer is exact.
+    Ties are broken by ticker, date, open and close ascending.  The ``k``
+    largest different moves belong to at least ``k`` different rows, so only
+    rows that reach the smallest of them are compared; repeats are combined
+    before they are shuffled.
     """
     cols = ["ticker", "date", "open", "high", "low", "close", "volume", "opint"]
     moves = with_moves(prices.select(*cols)).where(F.col("move").isNotNull())
     order = [F.col("move").desc(), F.col("ticker").asc(), F.col("date").asc(), F.col("open").asc(), F.col("close").asc()]
     # The remaining columns only make the order total, so repeated evaluations pick the same rows.
     order += [F.col(c).asc() for c in ("high", "low", "volume", "opint")]
-    m = max(2 * k, 16)
-    while True:
-        head = moves.orderBy(*order).limit(m)
-        distinct = head.dropDuplicates(cols)
-        found = distinct.count()
-        if found >= k or head.count() < m:
-            break
-        m *= 2
-    top = distinct.orderBy(*order).limit(k)
+    largest = moves.select("move").distinct().orderBy(F.col("move").desc()).limit(k)
+    reached = moves.where(F.col("move") >= largest.agg(F.min("move")).scalar())
+    top = reached.distinct().orderBy(*order).limit(k)
     w = Window.orderBy(*order)
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "ticker", "date", "move", "change_pct")
 
@@ -115,10 +105,11 @@ def store_prices(prices: DataFrame, table_path: str) -> DataFrame:
     """Write prices into a table partitioned by ticker, replacing only the tickers present.
 
     Loading a ticker again drops and refills that ticker's partition; other
-    tickers stay as they are.
+    tickers stay as they are.  Rows are brought together by ticker first, so a
+    folder holds few files; a ticker with very many rows is split again.
     """
     rows = prices.select(*PRICE_COLUMNS)
-    table_replace(rows, table_path, partition_by=["ticker"], partitions_only=True)
+    table_replace(rows.hint("rebalance", F.col("ticker")), table_path, partition_by=["ticker"], partitions_only=True)
     return prices.sparkSession.read.schema(rows.schema).parquet(table_path).select(*PRICE_COLUMNS)
 
 
@@ -142,18 +133,13 @@ def _prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_ticker(read_table(spark, tables_dir, "price_bars"))
 
 
-def _table_for(spark: SparkSession, tables_dir: str) -> str:
-    tag = hashlib.sha1(tables_dir.encode()).hexdigest()[:12]
-    return storage_path(spark, "tables", f"prices-{tag}")
-
-
 def stock_daily_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_moves(_prices(spark, tables_dir))
 
 
 def stock_largest_move(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store each ticker's rows in the replaced price table, then find its peak days there."""
-    stored = store_prices(_prices(spark, tables_dir), _table_for(spark, tables_dir))
+    """Store the prices in a new table by ticker, then find each ticker's peak days there."""
+    stored = store_prices(_prices(spark, tables_dir), fresh_path(spark, "tables", "prices"))
     return largest_move(stored)
 
 

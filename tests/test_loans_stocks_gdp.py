@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from skiffle.plans import gdp, loans, stocks
 from tests.oracle import assert_matches
@@ -39,3 +40,21 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, job, sql):
     tables = request.getfixturevalue(which)
     assert_matches(job(spark, tables), tables, sql)
+
+
+def test_top_moves_with_one_row_repeated_often(spark):
+    # Made-up prices for the test: one row is there 20,000 times.
+    often = spark.range(20000).select(F.lit(0).alias("id"))
+    prices = often.unionByName(spark.range(1, 4).select(F.col("id").cast("int"))).selectExpr(
+        "concat('t', id) ticker", "date'2020-01-01' date", "10d open", "1d high", "1d low", "double(id) close", "1L volume", "0L opint"
+    )
+    assert [(r.rank, r.ticker) for r in stocks.top_moves(prices, 3).orderBy("rank").collect()] == [(1, "t0"), (2, "t1"), (3, "t2")]
+
+
+def test_largest_move_forgets_removed_tickers(spark, odd_dir, tmp_path):
+    stored = spark.read.parquet(f"{odd_dir}/price_bars.parquet")
+    gone = stored.select("file_name").first()[0]
+    for rows in (stored, stored.where(F.col("file_name") != gone)):
+        rows.write.mode("overwrite").parquet(str(tmp_path / "price_bars.parquet"))
+        got = {r.ticker for r in stocks.stock_largest_move(spark, str(tmp_path)).collect()}
+    assert got and gone.split(".")[0] not in got
