@@ -1,8 +1,8 @@
-"""Display labels for names grouped ignoring case and trailing spaces.
+"""Display names for entities whose names are grouped ignoring case and trailing spaces.
 
-A group of spellings is shown as its smallest spelling in binary order, after
-trailing spaces are removed.  The label is chosen per entity (for example per
-city), not per output row, so one city keeps one name across all its years.
+An entity is shown as the smallest of its spellings in binary order, trailing
+spaces removed.  The spellings are taken from a whole table, not from the rows
+that a query filters, so an entity has the same name in every result.
 """
 
 from __future__ import annotations
@@ -10,6 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skiffle.functions.names import canonical_key, trimmed
+
+
+def with_names(df: DataFrame, key: str, source: DataFrame, spelling: str, out: str) -> DataFrame:
+    """Add ``out``: the smallest ``spelling`` in ``source`` of the entity that ``key`` stands for.
+
+    Meant for aggregated frames.  ``source`` is read for one column and reduced
+    to its distinct spellings before any name is chosen; a null key has no name.
+    """
+    spellings = source.select(F.col(spelling).alias("__s")).where("__s is not null").distinct()
+    names = spellings.groupBy(canonical_key("__s").alias(key)).agg(F.min(trimmed("__s")).alias(out))
+    return df.join(names, key, "left")
+
 
 def entity_label(df: DataFrame, key: str, spelling: str, out: str) -> DataFrame:
     """Add ``out``: the smallest ``spelling`` over all rows sharing ``key``.

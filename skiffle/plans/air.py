@@ -15,17 +15,18 @@ filters.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skiffle.functions.names import canonical_key, contains_ignore_case, matches_ignore_case, trimmed
+from skiffle.functions.names import canonical_key, contains_ignore_case, matches_ignore_case
 from skiffle.functions.scalar import year_of
-from skiffle.operators.labels import entity_label
+from skiffle.operators.labels import with_names
 from skiffle.operators.relational import filter_year
-from skiffle.operators.reshape import melt, series_points, share_of_total, stacked_shares, standardize_bounded
+from skiffle.operators.reshape import melt, series_points, stacked_shares, standardize_bounded
 from skiffle.operators.versions import latest_version
-from skiffle.session import ensure_checkpoint_dir, storage_path
+from skiffle.session import fresh_path, storage_path
 from skiffle.sources.keyed import KeyedTable
 from skiffle.sources.schemas import AIR_READINGS_COLUMNS, AIR_READINGS_SCHEMA, READING_KEY
 from skiffle.sources.tables import read_table, table_replace
@@ -46,11 +47,18 @@ def pm25_rows(readings: DataFrame) -> DataFrame:
     return readings.where(contains_ignore_case("parameter_name", PM25) & F.col("date_local").isNotNull())
 
 
-def _pollutant_means(rows: DataFrame, keys: list[Column]) -> DataFrame:
-    g = rows.groupBy(*keys, canonical_key("parameter_name").alias("_pk")).agg(
-        F.min(trimmed("parameter_name")).alias("_ps"), _mean().alias("mean")
-    )
-    return entity_label(g, "_pk", "_ps", "pollutant")
+def _name_pollutants(g: DataFrame, readings: DataFrame) -> DataFrame:
+    return with_names(g, "_pk", readings, "parameter_name", "pollutant")
+
+
+def _name_cities(g: DataFrame, readings: DataFrame) -> DataFrame:
+    return with_names(g, "_ck", readings, "city_name", "city")
+
+
+def _pollutant_means(rows: DataFrame, keys: list[Column], readings: DataFrame) -> DataFrame:
+    """Means of ``rows`` per pollutant, which is named as in all ``readings``."""
+    g = rows.groupBy(*keys, canonical_key("parameter_name").alias("_pk")).agg(_mean().alias("mean"))
+    return _name_pollutants(g, readings)
 
 
 # ---------------------------------------------------------------- trends
@@ -59,12 +67,12 @@ def _pollutant_means(rows: DataFrame, keys: list[Column]) -> DataFrame:
 def city_trend(readings: DataFrame, city: str = DEFAULT_CITY) -> DataFrame:
     """Yearly mean reading of each PM2.5 pollutant in one city."""
     rows = pm25_rows(readings).where(matches_ignore_case("city_name", city))
-    return _pollutant_means(rows, [year_of("date_local").alias("year")]).select("year", "pollutant", "mean")
+    return _pollutant_means(rows, [year_of("date_local").alias("year")], readings).select("year", "pollutant", "mean")
 
 
 def national_trend(readings: DataFrame) -> DataFrame:
     """Yearly mean reading of each PM2.5 pollutant over all rows, any city or none."""
-    return _pollutant_means(pm25_rows(readings), [year_of("date_local").alias("year")]).select(
+    return _pollutant_means(pm25_rows(readings), [year_of("date_local").alias("year")], readings).select(
         "year", "pollutant", "mean"
     )
 
@@ -91,11 +99,16 @@ def city_vs_nation_long(readings: DataFrame, city: str = DEFAULT_CITY) -> DataFr
     return melt(wide, ["year"], "series", "mean", values=["city_mean", "national_mean"])
 
 
+def _with_shares(means: DataFrame) -> DataFrame:
+    """Each pollutant's share of the sum of means; the window holds one row per pollutant."""
+    return means.withColumn("share", F.try_divide("mean", F.sum("mean").over(Window.partitionBy())))
+
+
 def year_composition(readings: DataFrame, city: str = DEFAULT_CITY, year: int = DEFAULT_YEAR) -> DataFrame:
     """One year's mean of each PM2.5 pollutant in a city and its share of the sum of means."""
     rows = pm25_rows(filter_year(readings, "date_local", year)).where(matches_ignore_case("city_name", city))
-    means = _pollutant_means(rows, []).select("pollutant", "mean")
-    return share_of_total(means, "mean", "share").select("pollutant", "mean", "share")
+    means = _pollutant_means(rows, [], readings)
+    return _with_shares(means).select("pollutant", "mean", "share")
 
 
 def composition_slices(readings: DataFrame, city: str = DEFAULT_CITY, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -110,40 +123,37 @@ def city_trend_series(readings: DataFrame, city: str = DEFAULT_CITY) -> DataFram
     return pts.select(F.col("pollutant").alias("series"), "position", "year", "mean")
 
 
-def all_cities_trend(readings: DataFrame) -> DataFrame:
-    """Yearly mean of each PM2.5 pollutant for every city at once, with reading counts."""
+def all_cities_trend(readings: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """Yearly mean of each PM2.5 pollutant for every city at once, with reading counts.
+
+    ``names`` is the table that names are taken from, when ``readings`` is only a part of it.
+    """
     rows = pm25_rows(readings).where(F.col("city_name").isNotNull())
     g = rows.groupBy(
         canonical_key("city_name").alias("_ck"),
         year_of("date_local").alias("year"),
         canonical_key("parameter_name").alias("_pk"),
     ).agg(
-        F.min(trimmed("city_name")).alias("_cs"),
-        F.min(trimmed("parameter_name")).alias("_ps"),
         F.count(F.lit(1)).alias("readings"),
         _mean().alias("mean"),
     )
-    g = entity_label(entity_label(g, "_ck", "_cs", "city"), "_pk", "_ps", "pollutant")
+    g = _name_pollutants(_name_cities(g, names or readings), names or readings)
     return g.select("city", "year", "pollutant", "readings", "mean")
 
 
 def cities_vs_nation(readings: DataFrame) -> DataFrame:
     """Every city's yearly PM2.5 mean beside the national mean, and their ratio.
 
-    City means are one grouped aggregate; the national means (one row per
-    year) join back on the year.  Adaptive execution broadcasts them when
-    their measured size allows and keeps a sort-merge join otherwise.
+    The readings are summed once per city and year, rows without a city
+    included; the national mean adds up those sums.
     """
-    rows = pm25_rows(readings)
     x = F.col("arithmetic_mean").cast("double")
-    national = rows.groupBy(year_of("date_local").alias("year")).agg(F.avg(x).alias("national_mean"))
-    cities = (
-        rows.where(F.col("city_name").isNotNull())
-        .groupBy(canonical_key("city_name").alias("_ck"), year_of("date_local").alias("year"))
-        .agg(F.min(trimmed("city_name")).alias("_cs"), F.avg(x).alias("city_mean"))
+    sums = pm25_rows(readings).groupBy(canonical_key("city_name").alias("_ck"), year_of("date_local").alias("year")).agg(
+        F.sum(x).alias("_sum"), F.count(x).alias("_n")
     )
-    cities = entity_label(cities, "_ck", "_cs", "city")
-    out = cities.join(national, "year", "left")
+    national = sums.groupBy("year").agg(F.try_divide(F.sum("_sum"), F.sum("_n")).alias("national_mean"))
+    cities = sums.where(F.col("_ck").isNotNull()).withColumn("city_mean", F.try_divide("_sum", "_n"))
+    out = _name_cities(cities, readings).join(national, "year", "left")
     ratio = F.when(
         F.col("city_mean").isNotNull() & F.col("national_mean").isNotNull() & (F.col("national_mean") != 0),
         F.col("city_mean") / F.col("national_mean"),
@@ -154,7 +164,7 @@ def cities_vs_nation(readings: DataFrame) -> DataFrame:
 def top_cities_by_pollutant(readings: DataFrame, year: int = DEFAULT_YEAR, k: int = 10) -> DataFrame:
     """For one year, the ``k`` cities with the highest mean of each PM2.5 pollutant."""
     year_rows = filter_year(readings, "date_local", year)
-    means = all_cities_trend(year_rows).where(F.col("mean").isNotNull())
+    means = all_cities_trend(year_rows, readings).where(F.col("mean").isNotNull())
     w = Window.partitionBy("pollutant").orderBy(F.col("mean").desc(), F.col("city").asc())
     ranked = means.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return ranked.select("pollutant", "rank", "city", "mean")
@@ -180,11 +190,10 @@ def pollutant_median_approx(readings: DataFrame, accuracy: int = 10000) -> DataF
     x = F.col("arithmetic_mean").cast("double")
     rows = readings.where(F.col("date_local").isNotNull() & x.isNotNull())
     g = rows.groupBy(canonical_key("parameter_name").alias("_pk"), year_of("date_local").alias("year")).agg(
-        F.min(trimmed("parameter_name")).alias("_ps"),
         F.count(x).alias("readings"),
         F.percentile_approx(x, 0.5, accuracy).alias("median_approx"),
     )
-    g = entity_label(g, "_pk", "_ps", "pollutant")
+    g = _name_pollutants(g, readings)
     return g.select("pollutant", "year", "readings", "median_approx")
 
 
@@ -196,10 +205,9 @@ def distinct_sites_approx(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
     """
     site = F.struct("state_code", "county_code", "site_num")
     g = readings.groupBy(canonical_key("parameter_name").alias("_pk")).agg(
-        F.min(trimmed("parameter_name")).alias("_ps"),
         F.approx_count_distinct(site, rsd).alias("sites_approx"),
     )
-    g = entity_label(g, "_pk", "_ps", "pollutant")
+    g = _name_pollutants(g, readings)
     return g.select("pollutant", F.col("sites_approx").cast("bigint"))
 
 
@@ -207,9 +215,9 @@ def monthly_means(readings: DataFrame) -> DataFrame:
     """Monthly reading count and mean of every pollutant (the batch form of the stream job)."""
     rows = readings.where(F.col("date_local").isNotNull() & F.col("parameter_name").isNotNull())
     g = rows.groupBy(canonical_key("parameter_name").alias("_pk"), F.trunc("date_local", "month").alias("month")).agg(
-        F.min(trimmed("parameter_name")).alias("_ps"), F.count(F.lit(1)).alias("readings"), _mean().alias("mean")
+        F.count(F.lit(1)).alias("readings"), _mean().alias("mean")
     )
-    g = entity_label(g, "_pk", "_ps", "pollutant")
+    g = _name_pollutants(g, readings)
     return g.select("pollutant", "month", "readings", "mean")
 
 
@@ -223,16 +231,13 @@ def site_coverage(readings: DataFrame) -> DataFrame:
     """
     rows = readings.where(F.col("date_local").isNotNull() & F.col("parameter_name").isNotNull())
     site = ["state_code", "county_code", "site_num"]
-    days = rows.groupBy(*site, canonical_key("parameter_name").alias("_pk"), "date_local").agg(
-        F.min(trimmed("parameter_name")).alias("_ps")
-    )
+    days = rows.select(*site, canonical_key("parameter_name").alias("_pk"), "date_local").distinct()
     g = days.groupBy(*site, "_pk").agg(
-        F.min("_ps").alias("_ps"),
         F.min("date_local").alias("first_day"),
         F.max("date_local").alias("last_day"),
         F.count(F.lit(1)).alias("days"),
     )
-    g = entity_label(g, "_pk", "_ps", "pollutant")
+    g = _name_pollutants(g, readings)
     span = F.datediff("last_day", "first_day") + F.lit(1)
     return g.select(*site, "pollutant", "first_day", "last_day", "days", (F.col("days") / span).alias("coverage"))
 
@@ -286,9 +291,9 @@ def latest_readings(readings: DataFrame) -> DataFrame:
     return latest_version(readings, READING_KEY, VERSION_ORDER)
 
 
-def readings_table(spark: SparkSession, path: str, buckets: int = 64) -> KeyedTable:
+def readings_table(spark: SparkSession, path: str) -> KeyedTable:
     """The keyed table of latest readings stored at ``path``."""
-    return KeyedTable(spark, path, READING_KEY, VERSION_ORDER, buckets, AIR_READINGS_COLUMNS)
+    return KeyedTable(spark, path, READING_KEY, VERSION_ORDER, AIR_READINGS_SCHEMA)
 
 
 def _input_tag(*parts: str) -> str:
@@ -380,84 +385,89 @@ def air_readings_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantine
 
 
-def air_readings_latest(spark: SparkSession, tables_dir: str, buckets: int = 64) -> DataFrame:
-    """Upsert all readings into the keyed latest-version table and return it.
+def air_readings_latest(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Upsert all readings into a keyed latest-version table and return it.
 
-    The table lives under the storage root, one per input folder, so a rerun
-    on the same input merges into the same table and changes nothing.
+    With ``table_path`` the readings are merged into the lasting table there;
+    otherwise a new table holds this input alone.
     """
-    path = storage_path(spark, "tables", f"air_readings_latest-{_input_tag(tables_dir)}")
-    table = readings_table(spark, path, buckets)
-    table.merge(_readings(spark, tables_dir))
+    table = readings_table(spark, table_path or fresh_path(spark, "tables", "air_readings_latest"))
+    table.merge(_readings(spark, tables_dir), 0)
     return table.read()
 
 
 def air_city_trend_latest(spark: SparkSession, tables_dir: str, city: str = DEFAULT_CITY) -> DataFrame:
-    return city_trend(latest_readings(_readings(spark, tables_dir)), city)
+    used = _readings(spark, tables_dir).select(*READING_KEY, *VERSION_ORDER, "parameter_name", "city_name")
+    return city_trend(latest_readings(used), city)
+
+
+def quality_report(readings: DataFrame, city: str = DEFAULT_CITY, year: int = DEFAULT_YEAR) -> DataFrame:
+    """City trend, national trend, city against nation and one year's composition in one long frame.
+
+    The readings are summed once per year, pollutant and "is this city"; all
+    four sections come from those few sums.
+    """
+    x = F.col("arithmetic_mean").cast("double")
+    in_city = F.coalesce(matches_ignore_case("city_name", city), F.lit(False))
+    sums = pm25_rows(readings).groupBy(
+        year_of("date_local").alias("year"), canonical_key("parameter_name").alias("_pk"), in_city.alias("in_city")
+    ).agg(F.sum(x).alias("s"), F.count(x).alias("n"))
+    sums = _name_pollutants(sums, readings)
+    mean = F.try_divide(F.sum("s"), F.sum("n"))
+    city_rows = sums.where("in_city").withColumn("mean", F.try_divide("s", "n"))
+    pooled = sums.groupBy("year").agg(
+        F.try_divide(F.sum(F.when(F.col("in_city"), F.col("s"))), F.sum(F.when(F.col("in_city"), F.col("n")))).alias("city_mean"),
+        mean.alias("national_mean"),
+        F.bool_or("in_city").alias("has_city"),
+    )
+    sections = {
+        "city_trend": city_rows.withColumnRenamed("pollutant", "series"),
+        "national_trend": sums.groupBy("year", F.col("pollutant").alias("series")).agg(mean.alias("mean")),
+        "city_vs_nation": melt(pooled.where("has_city"), ["year"], "series", "mean", values=["city_mean", "national_mean"]),
+        "year_composition": _with_shares(city_rows.where(F.col("year") == year)).withColumnRenamed("pollutant", "series"),
+    }
+    parts = []
+    for name, part in sections.items():
+        share = F.col("share") if "share" in part.columns else F.lit(None).cast("double").alias("share")
+        parts.append(part.select(F.lit(name).alias("section"), "year", "series", F.col("mean").alias("value"), share))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def air_quality_report(
     spark: SparkSession, tables_dir: str, city: str = DEFAULT_CITY, year: int = DEFAULT_YEAR
 ) -> DataFrame:
-    """The whole air-quality job in one result.
-
-    Reads the typed readings once, keeps only the PM2.5 rows and the four
-    columns the analyses use, persists that subset (a checkpoint in the shared
-    storage folder), and derives the city trend, the national trend, the
-    city-against-nation series and the one-year composition from it.  Returns
-    them stacked in one long frame: ``(section, year, series, value, share)``.
-    """
-    readings = _readings(spark, tables_dir).select(*[f.name for f in AIR_READINGS_SCHEMA.fields])
-    used = pm25_rows(readings).select("parameter_name", "city_name", "date_local", "arithmetic_mean")
-    ensure_checkpoint_dir(spark)
-    rows = used.checkpoint(eager=True)
-    none = F.lit(None).cast("double").alias("share")
-    parts = [
-        city_trend(rows, city).select(
-            F.lit("city_trend").alias("section"), "year", F.col("pollutant").alias("series"),
-            F.col("mean").alias("value"), none,
-        ),
-        national_trend(rows).select(
-            F.lit("national_trend").alias("section"), "year", F.col("pollutant").alias("series"),
-            F.col("mean").alias("value"), none,
-        ),
-        city_vs_nation_long(rows, city).select(
-            F.lit("city_vs_nation").alias("section"), "year", "series", F.col("mean").alias("value"), none,
-        ),
-        year_composition(rows, city, year).select(
-            F.lit("year_composition").alias("section"), F.lit(year).cast("int").alias("year"),
-            F.col("pollutant").alias("series"), F.col("mean").alias("value"), "share",
-        ),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """The whole air-quality job in one result: ``(section, year, series, value, share)``."""
+    return quality_report(_readings(spark, tables_dir), city, year)
 
 
 # ------------------------------------------------------------ reference SQL
 # DuckDB statements over a view named air_readings, stating what each job
 # returns for the default parameters (city 'Norvale', year 2016, k 10).
 
+# Names come from all rows of the table.
+_POLLUTANTS = """(SELECT lower(rtrim(parameter_name)) AS pk, min(rtrim(parameter_name)) AS pollutant
+  FROM air_readings GROUP BY 1)"""
+_CITIES = "(SELECT lower(rtrim(city_name)) AS ck, min(rtrim(city_name)) AS city FROM air_readings GROUP BY 1)"
+
 _PM25_WHERE = "contains(lower(parameter_name), 'pm2.5') AND date_local IS NOT NULL"
 
 CITY_TREND_SQL = f"""
 WITH g AS (
   SELECT CAST(year(date_local) AS INTEGER) AS year, lower(rtrim(parameter_name)) AS pk,
-         min(rtrim(parameter_name)) AS ps, avg(CAST(arithmetic_mean AS DOUBLE)) AS mean
+         avg(CAST(arithmetic_mean AS DOUBLE)) AS mean
   FROM air_readings
   WHERE {_PM25_WHERE} AND lower(rtrim(city_name)) = 'norvale'
   GROUP BY 1, 2)
-SELECT year, min(ps) OVER (PARTITION BY pk) AS pollutant, mean FROM g
+SELECT year, pollutant, mean FROM g JOIN {_POLLUTANTS} USING (pk)
 """
 
 NATIONAL_TREND_SQL = f"""
 WITH g AS (
   SELECT CAST(year(date_local) AS INTEGER) AS year, lower(rtrim(parameter_name)) AS pk,
-         min(rtrim(parameter_name)) AS ps, avg(CAST(arithmetic_mean AS DOUBLE)) AS mean
+         avg(CAST(arithmetic_mean AS DOUBLE)) AS mean
   FROM air_readings WHERE {_PM25_WHERE}
   GROUP BY 1, 2)
-SELECT year, min(ps) OVER (PARTITION BY pk) AS pollutant, mean FROM g
+SELECT year, pollutant, mean FROM g JOIN {_POLLUTANTS} USING (pk)
 """
 
 CITY_VS_NATION_SQL = f"""
@@ -478,8 +488,8 @@ SELECT year, 'national_mean' AS series, national_mean AS mean FROM w WHERE natio
 
 YEAR_COMPOSITION_SQL = f"""
 WITH g AS (
-  SELECT min(rtrim(parameter_name)) AS pollutant, avg(CAST(arithmetic_mean AS DOUBLE)) AS mean
-  FROM air_readings
+  SELECT any_value(pollutant) AS pollutant, avg(CAST(arithmetic_mean AS DOUBLE)) AS mean
+  FROM air_readings JOIN {_POLLUTANTS} ON pk = lower(rtrim(parameter_name))
   WHERE {_PM25_WHERE} AND lower(rtrim(city_name)) = 'norvale'
     AND date_local >= DATE '2016-01-01' AND date_local < DATE '2017-01-01'
   GROUP BY lower(rtrim(parameter_name)))
@@ -506,12 +516,11 @@ FROM t
 ALL_CITIES_TREND_SQL = f"""
 WITH g AS (
   SELECT lower(rtrim(city_name)) AS ck, CAST(year(date_local) AS INTEGER) AS year, lower(rtrim(parameter_name)) AS pk,
-         min(rtrim(city_name)) AS cs, min(rtrim(parameter_name)) AS ps,
          count(*) AS readings, avg(CAST(arithmetic_mean AS DOUBLE)) AS mean
   FROM air_readings WHERE {_PM25_WHERE} AND city_name IS NOT NULL
   GROUP BY 1, 2, 3)
-SELECT min(cs) OVER (PARTITION BY ck) AS city, year, min(ps) OVER (PARTITION BY pk) AS pollutant, readings, mean
-FROM g
+SELECT city, year, pollutant, readings, mean
+FROM g JOIN {_CITIES} USING (ck) JOIN {_POLLUTANTS} USING (pk)
 """
 
 CITIES_VS_NATION_SQL = f"""
@@ -520,24 +529,23 @@ WITH n AS (
   FROM air_readings WHERE {_PM25_WHERE} GROUP BY 1),
 c AS (
   SELECT lower(rtrim(city_name)) AS ck, CAST(year(date_local) AS INTEGER) AS year,
-         min(rtrim(city_name)) AS cs, avg(CAST(arithmetic_mean AS DOUBLE)) AS city_mean
+         avg(CAST(arithmetic_mean AS DOUBLE)) AS city_mean
   FROM air_readings WHERE {_PM25_WHERE} AND city_name IS NOT NULL GROUP BY 1, 2)
-SELECT min(cs) OVER (PARTITION BY ck) AS city, c.year, city_mean, national_mean,
+SELECT city, c.year, city_mean, national_mean,
        CASE WHEN city_mean IS NOT NULL AND national_mean IS NOT NULL AND national_mean <> 0
             THEN city_mean / national_mean END AS ratio
-FROM c LEFT JOIN n USING (year)
+FROM c JOIN {_CITIES} USING (ck) LEFT JOIN n USING (year)
 """
 
 TOP_CITIES_BY_POLLUTANT_SQL = f"""
 WITH g AS (
   SELECT lower(rtrim(city_name)) AS ck, lower(rtrim(parameter_name)) AS pk,
-         min(rtrim(city_name)) AS cs, min(rtrim(parameter_name)) AS ps,
          avg(CAST(arithmetic_mean AS DOUBLE)) AS mean
   FROM air_readings
   WHERE {_PM25_WHERE} AND city_name IS NOT NULL
     AND date_local >= DATE '2016-01-01' AND date_local < DATE '2017-01-01'
   GROUP BY 1, 2),
-l AS (SELECT min(cs) OVER (PARTITION BY ck) AS city, min(ps) OVER (PARTITION BY pk) AS pollutant, mean FROM g),
+l AS (SELECT city, pollutant, mean FROM g JOIN {_CITIES} USING (ck) JOIN {_POLLUTANTS} USING (pk)),
 r AS (SELECT pollutant, CAST(row_number() OVER (PARTITION BY pollutant ORDER BY mean DESC, city) AS INTEGER) AS rank,
              city, mean FROM l WHERE mean IS NOT NULL)
 SELECT * FROM r WHERE rank <= 10
@@ -563,6 +571,7 @@ SELECT * FROM (
   FROM air_readings) WHERE reason IS NOT NULL
 """
 
+# Versions that are equal in date and value are interchangeable; the other columns only settle which one is taken.
 _VERSION_RANK = ", ".join(
     f"{c} DESC NULLS LAST" for c in VERSION_ORDER + [c for c in AIR_READINGS_COLUMNS if c not in READING_KEY + VERSION_ORDER]
 )
@@ -575,28 +584,32 @@ SELECT * EXCLUDE (rn) FROM (
   FROM air_readings) WHERE rn = 1
 """
 
-CITY_TREND_LATEST_SQL = CITY_TREND_SQL.replace("FROM air_readings", f"FROM ({READINGS_LATEST_SQL})")
+CITY_TREND_LATEST_SQL = CITY_TREND_SQL.replace(
+    "FROM air_readings",
+    "FROM ("
+    + READINGS_LATEST_SQL.replace(_VERSION_RANK, ", ".join(f"{c} DESC NULLS LAST" for c in [*VERSION_ORDER, "parameter_name", "city_name"]))
+    + ")",
+)
 
-MONTHLY_MEANS_SQL = """
+MONTHLY_MEANS_SQL = f"""
 WITH g AS (
   SELECT lower(rtrim(parameter_name)) AS pk, CAST(date_trunc('month', date_local) AS DATE) AS month,
-         min(rtrim(parameter_name)) AS ps, count(*) AS readings, avg(CAST(arithmetic_mean AS DOUBLE)) AS mean
+         count(*) AS readings, avg(CAST(arithmetic_mean AS DOUBLE)) AS mean
   FROM air_readings WHERE date_local IS NOT NULL AND parameter_name IS NOT NULL
   GROUP BY 1, 2)
-SELECT min(ps) OVER (PARTITION BY pk) AS pollutant, month, readings, mean FROM g
+SELECT pollutant, month, readings, mean FROM g JOIN {_POLLUTANTS} USING (pk)
 """
 
-SITE_COVERAGE_SQL = """
+SITE_COVERAGE_SQL = f"""
 WITH d AS (
-  SELECT state_code, county_code, site_num, lower(rtrim(parameter_name)) AS pk, date_local,
-         min(rtrim(parameter_name)) AS ps
+  SELECT state_code, county_code, site_num, lower(rtrim(parameter_name)) AS pk, date_local
   FROM air_readings WHERE date_local IS NOT NULL AND parameter_name IS NOT NULL
   GROUP BY 1, 2, 3, 4, 5),
 g AS (
-  SELECT state_code, county_code, site_num, pk, min(ps) AS ps, min(date_local) AS first_day,
+  SELECT state_code, county_code, site_num, pk, min(date_local) AS first_day,
          max(date_local) AS last_day, count(*) AS days
   FROM d GROUP BY 1, 2, 3, 4)
-SELECT state_code, county_code, site_num, min(ps) OVER (PARTITION BY pk) AS pollutant, first_day, last_day, days,
+SELECT state_code, county_code, site_num, pollutant, first_day, last_day, days,
        days / (datediff('day', first_day, last_day) + 1) AS coverage
-FROM g
+FROM g JOIN {_POLLUTANTS} USING (pk)
 """

@@ -71,10 +71,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Existing paths that match a glob pattern."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [str(status.getPath().toString()) for status in fs.globStatus(hpath) or []]
+
+
 __all__ = [
     "storage_root",
     "storage_path",
     "fresh_path",
     "ensure_checkpoint_dir",
     "path_exists",
+    "matching_paths",
 ]

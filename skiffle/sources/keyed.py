@@ -1,17 +1,13 @@
 """A keyed Parquet table that keeps the latest version of each record.
 
-The table is stored partitioned by a hash bucket of the key.  Merging a batch
-of updates touches only the buckets the batch contains:
-
-1. the buckets the batch touches are found from its keys;
-2. the stored rows of those buckets are read (partition pruning) and reduced
-   together with the batch to the latest version per key, in one partial
-   aggregation;
-3. the merged buckets are checkpointed, which detaches them from the files
-   about to be replaced, and written back with dynamic partition overwrite.
-
-Merging is idempotent: applying the same batch twice gives the same table,
-which is what makes a replayed streaming micro-batch harmless.
+Every merged batch is reduced to its latest versions and written to a folder of
+its own, named by the batch number.  Merging a batch again replaces that folder
+with the same rows, so a replayed streaming micro-batch changes nothing, and no
+batch rewrites what earlier ones stored.  Reading reduces all folders to the
+latest version of each key.
+
+:meth:`KeyedTable.compact` writes the reduced table up to a batch to a new
+folder.  It counts only once it is complete, and the batches stay in place.
 """
 
 from __future__ import annotations
@@ -20,61 +16,48 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skiffle.operators.versions import latest_version
-from skiffle.session import ensure_checkpoint_dir, path_exists
-
-BUCKET = "__bucket"
+from skiffle.session import matching_paths, path_exists
 
 
 class KeyedTable:
     """Latest-version table at ``path``, keyed by ``keys`` and ordered by ``order``."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        order: Sequence[str],
-        buckets: int,
-        columns: Sequence[str],
+        self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str], schema: T.StructType
     ) -> None:
         self.spark = spark
-        # The bucket count is part of the storage location: a key always maps to one bucket.
-        self.path = f"{path.rstrip('/')}/buckets={int(buckets)}"
+        self.path = path.rstrip("/")
         self.keys = list(keys)
         self.order = list(order)
-        self.buckets = int(buckets)
-        self.columns = list(columns)
-
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
-
-    def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+        self.schema = schema
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_version(rows.select(*self.schema.fieldNames()), self.keys, self.order)
+
+    def _stored(self) -> DataFrame:
+        """All stored versions that are not superseded by the newest complete compaction."""
+        done = [int(p.split("upto=")[1].split("/")[0]) for p in matching_paths(self.spark, f"{self.path}/compacted/upto=*/_SUCCESS")]
+        upto = max(done, default=-1)
+        columns = self.schema.fieldNames()
+        if not path_exists(self.spark, f"{self.path}/batches"):
+            return self.spark.createDataFrame([], self.schema)
+        with_batch = T.StructType([*self.schema.fields, T.StructField("batch", T.IntegerType())])
+        rows = self.spark.read.schema(with_batch).parquet(f"{self.path}/batches").where(F.col("batch") > upto).select(*columns)
+        if upto < 0:
+            return rows
+        return rows.unionByName(self.spark.read.schema(self.schema).parquet(f"{self.path}/compacted/upto={upto}"))
+
+    def merge(self, updates: DataFrame, batch: int) -> None:
+        """Upsert ``updates`` as batch number ``batch``."""
+        self._latest(updates).write.mode("overwrite").parquet(f"{self.path}/batches/batch={batch}")
 
     def read(self) -> DataFrame:
-        """The stored latest versions, with the table's columns."""
-        return self.spark.read.option("basePath", self.path).parquet(self.path).select(*self.columns)
+        """The latest version of each key, with the table's columns."""
+        return self._latest(self._stored())
 
-    def merge(self, updates: DataFrame) -> None:
-        """Upsert ``updates``: each key keeps its latest version across table and batch."""
-        batch = updates.select(*self.columns)
-        if not self.exists():
-            merged = latest_version(batch, self.keys, self.order).withColumn(BUCKET, self._bucket())
-        else:
-            stored = self.spark.read.option("basePath", self.path).parquet(self.path)
-            touched = batch.select(self._bucket().alias(BUCKET)).distinct()
-            current = stored.join(touched, BUCKET, "left_semi").select(*self.columns)
-            merged = latest_version(current.unionByName(batch), self.keys, self.order).withColumn(
-                BUCKET, self._bucket()
-            )
-            ensure_checkpoint_dir(self.spark)
-            merged = merged.checkpoint(eager=True)
-        (
-            merged.repartition(BUCKET)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
+    def compact(self, upto: int) -> None:
+        """Store the latest versions as one folder that stands for all batches up to ``upto``, the last one merged."""
+        self.read().write.mode("errorifexists").parquet(f"{self.path}/compacted/upto={upto}")

@@ -98,8 +98,8 @@ def race_counts_result(spark: SparkSession, result_path: str) -> DataFrame:
 def latest_readings_stream(readings: DataFrame, table: KeyedTable, checkpoint: str) -> StreamingQuery:
     """Merge every micro-batch of readings into the keyed latest-version table."""
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        table.merge(batch)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch, batch_id)
 
     return _run(readings.writeStream.outputMode("append").foreachBatch(merge), checkpoint)
 

@@ -153,3 +153,43 @@ def test_validation_split_is_complete(spark, odd_dir, tmp_path):
     assert both.exceptAll(readings).count() == 0 and readings.exceptAll(both).count() == 0
     assert quarantine.where(F.col("reason").isNull()).count() == 0
     assert {r.reason for r in quarantine.select("reason").distinct().collect()} <= set(air.VALIDATION_REASONS)
+
+
+def test_names_come_from_the_whole_table(spark, sf_small):
+    # Made-up readings for the test: another city spells the pollutant in capitals, another year the city.
+    rows = [
+        ("Lead PM2.5 LC", "Norvale", "2016-01-01", 1.0, "d"),
+        ("LEAD PM2.5 LC", "Elsewhere", "2015-01-01", 2.0, "d"),
+        ("Lead PM2.5 LC", "NORVALE ", "2014-01-01", 3.0, "d"),
+    ]
+    schema = "parameter_name string, city_name string, day string, arithmetic_mean double, sample_duration string"
+    made = spark.createDataFrame(rows, schema).withColumn("date_local", F.col("day").cast("date"))
+    assert {r.pollutant for r in air.city_trend(made).collect()} == {"LEAD PM2.5 LC"}
+    assert {(r.city, r.pollutant) for r in air.top_cities_by_pollutant(made).collect()} == {("NORVALE", "LEAD PM2.5 LC")}
+    named = {r.city for r in air.air_all_cities_trend(spark, sf_small).collect()}
+    assert {r.city for r in air.air_top_cities_by_pollutant(spark, sf_small).collect()} <= named
+
+
+def test_latest_readings_forget_removed_input(spark, odd_dir, tmp_path):
+    stored = spark.read.parquet(f"{odd_dir}/air_readings.parquet")
+    for tables, rows in (("t", stored), ("t", stored.where("state_code > 20"))):
+        rows.write.mode("overwrite").parquet(str(tmp_path / tables / "air_readings.parquet"))
+        got = air.air_readings_latest(spark, str(tmp_path / tables))
+        assert got.count() == rows.select(*air.READING_KEY).distinct().count()
+
+
+def test_keyed_table_batches(spark, odd_dir, tmp_path):
+    stored = spark.read.parquet(f"{odd_dir}/air_readings.parquet")
+    table = air.readings_table(spark, str(tmp_path / "table"))
+    assert table.read().count() == 0
+    halves = stored.where("day(date_local) < 15"), stored.where("day(date_local) >= 15 or date_local is null")
+    table.merge(stored.limit(0), 0)
+    table.merge(halves[0], 1)
+    table.merge(halves[0], 1)  # a replayed batch
+    (tmp_path / "table" / "compacted" / "upto=1").mkdir(parents=True)  # a compaction that was stopped
+    table.merge(halves[1], 2)
+    fixed = [*air.READING_KEY, *air.VERSION_ORDER]
+    want = sorted(map(str, air.latest_readings(stored).select(*fixed).collect()))
+    assert sorted(map(str, table.read().select(*fixed).collect())) == want
+    table.compact(2)
+    assert sorted(map(str, table.read().select(*fixed).collect())) == want

@@ -57,7 +57,7 @@ def test_upsert_stream_keeps_latest_across_restart(spark):
     # A late correction of an old day, and an older version that must not win.
     second = [_reading(d1, "Lead PM2.5 LC", 7.0, c3), _reading(d2, "Lead PM2.5 LC", 9.0, c1)]
     src, ckpt = os.path.join(_tmp(), "src"), os.path.join(_tmp(), "ckpt")
-    table = air.readings_table(spark, os.path.join(_tmp(), "table"), buckets=4)
+    table = air.readings_table(spark, os.path.join(_tmp(), "table"))
     _feed(_readings(spark, first), src, 0)
     jobs.latest_readings_stream(jobs.read_stream(spark, src, AIR_READINGS_SCHEMA), table, ckpt)
     _feed(_readings(spark, second), src, 1)
