@@ -16,6 +16,7 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -46,33 +47,45 @@ class PieceEncoder:
     """Encodes texts by a byte-level tokenizer, each distinct piece between spaces only once.
 
     Byte-level tokenizers split a text before white space that follows another
-    character, so the ids of a text are those of its pieces in turn.  Texts with
-    white space other than spaces and line feeds are encoded whole.
+    character, so the ids of a text are those of its pieces in turn.  The new
+    pieces of a text are encoded together and told apart by the bytes that each
+    id stands for.  Texts with new pieces that hold white space other than
+    spaces and line feeds are encoded whole.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
+        vocabulary = self._tokenizer.get_vocab()
+        self._bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._bytes[list(vocabulary.values())] = list(map(len, vocabulary))  # one character stands for one byte
         self._known: dict[str, bytes] = {}
-        self._other_space: set[str] = set()
 
-    def _library(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    def _library(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, pieces: list[str], joined: str) -> None:
+        ids = self._library(joined)
+        sizes = map(len, pieces) if joined.isascii() else (len(x.encode()) for x in pieces)
+        ends = np.searchsorted(np.cumsum(self._bytes[ids]), np.cumsum(list(sizes))) + 1
+        flat, start = ids.tobytes(), 0
+        for piece, end in zip(pieces, (ends * ids.itemsize).tolist(), strict=True):
+            self._known[piece] = flat[start:end]
+            start = end
 
     def encode(self, text: str) -> np.ndarray:
         pieces = _PIECE.findall(text)
         if len(self._known) > REMEMBERED:
             self._known.clear()
-            self._other_space.clear()
         found = list(map(self._known.get, pieces))
         if None in found:
-            new = list({piece for piece, ids in zip(pieces, found, strict=True) if ids is None})
-            self._known.update(zip(new, self._library(new), strict=True))
-            self._other_space.update(filter(_OTHER_SPACE.search, new))
+            # in text order, as only a text's first piece may begin without white space
+            new = list(dict.fromkeys(compress(pieces, [ids is None for ids in found])))
+            joined = "".join(new)
+            if _OTHER_SPACE.search(joined):
+                return self._library(text)
+            self._learn(new, joined)
             found = map(self._known.__getitem__, pieces)
-        if self._other_space and not self._other_space.isdisjoint(pieces):
-            return np.frombuffer(self._library([text])[0], "<u4")
         return np.frombuffer(b"".join(found), "<u4")
 
 
