@@ -110,7 +110,8 @@ def span_list(spans: F.Column) -> F.Column:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stored document the number of secrets of each known shape, a digest of these, and all spans."""
     found = scan_secrets(documents(spark, tables_dir))
-    counts = [F.size(F.filter("secrets", lambda x, k=kind: x["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    kinds = F.transform("secrets", lambda x: x["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     base = F.filter("secrets", lambda x: x["kind"] != "novel")
     return found.select(
         "doc_id", *counts[:3], F.sha2(span_list(base), 256).alias("base_sha256"), span_list(F.col("secrets")).alias("spans"), counts[3]
