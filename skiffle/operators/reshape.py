@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skiffle.operators.aggregates import series_stats
+from skiffle.operators.aggregates import column_stats, series_stats
 
 
 def melt(
@@ -70,15 +70,14 @@ def apply_columns(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Apply ``fn(column, stats)`` to each column, where ``stats`` holds its global
-    ``mean``, ``sd``, ``total`` and ``n`` as scalar subqueries."""
+    ``mean``, ``sd``, ``total`` and ``n``.  All statistics come from one aggregate."""
+    if not cols:
+        return df.select(*keep)
+    whole = column_stats(df, cols).select(F.struct("*")).scalar()
     out = [F.col(k) for k in keep]
     for c in cols:
-        v = F.col(c).cast("double")
-        agg = df.agg(
-            F.avg(v).alias("mean"), F.stddev_samp(v).alias("sd"), F.sum(v).alias("total"), F.count(v).alias("n")
-        )
-        stats = {s: agg.select(s).scalar() for s in ("mean", "sd", "total", "n")}
-        out.append(fn(v, stats).alias(c))
+        stats = {s: whole.getField(f"{c}_{s}") for s in ("mean", "sd", "total", "n")}
+        out.append(fn(F.col(c).cast("double"), stats).alias(c))
     return df.select(*out)
 
 

@@ -12,10 +12,10 @@ from skiffle.sources.csv import (
 )
 from skiffle.sources.jdbc import jdbc_extract, range_predicates
 from skiffle.sources.keyed import KeyedTable
-from skiffle.sources.tables import read_table, table_import, table_replace, table_scan
+from skiffle.sources.tables import named_table_replace, read_table, table_import, table_replace, table_scan
 
 __all__ = [
     "csv_export", "csv_headerless", "csv_inferred", "csv_quoted", "csv_text", "csv_typed", "drop_unnamed_empty",
-    "text_scan", "jdbc_extract", "range_predicates", "KeyedTable", "read_table", "table_import",
+    "text_scan", "jdbc_extract", "range_predicates", "KeyedTable", "named_table_replace", "read_table", "table_import",
     "table_replace", "table_scan",
 ]

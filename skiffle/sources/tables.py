@@ -24,7 +24,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def table_scan(spark: SparkSession, database: str, name: str) -> DataFrame:
     """Read a table registered in the catalog under ``database.name``."""
-    return spark.table(f"{database}.{name}")
+    return spark.table(f"`{database}`.`{name}`")
+
+
+def named_table_replace(df: DataFrame, database: str, name: str) -> None:
+    """Drop and refill the catalog table ``database.name``, which :func:`table_scan` reads."""
+    df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    df.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`")
 
 
 def table_replace(df: DataFrame, path: str, partition_by: Sequence[str] = (), partitions_only: bool = False) -> None:
