@@ -2,13 +2,17 @@
 
 Only suffixes that start at minimisers are kept: in every stretch of
 ``min_words`` words, the place whose next few words have the smallest hash.
-Copies of a passage choose the same places, so their suffixes stand next to
-each other once all are sorted.  Neighbours are compared, and the match is
-extended to the right and to the left of the place.
+Copies of a passage choose the same places, so their suffixes stand together
+once all are sorted.  Each run of ``min_words`` words around a place is looked
+up among those around places with the same first words, and is part of a
+passage if another text has it.  How far a suffix agrees with its neighbours in
+sorted order bounds the runs that can have a copy at all.
 
 The suffixes are sorted by Spark over ranges, so one passage that a third of
-all texts share is spread over many tasks.  Suffixes whose first words occur
-nowhere else are left out before the sort.
+all texts share is spread over many tasks.  Places that are spread like this
+are sorted once more by the words before them, and the runs still possible are
+counted over all tasks.  Suffixes whose first words occur nowhere else are left
+out before the sort.
 """
 
 from __future__ import annotations
@@ -24,8 +28,8 @@ from skiffle.llm.frames import documents, stored
 from skiffle.llm.words import mix, windows, word_hashes
 
 MIN_WORDS = 50
-#: Suffixes are compared with so many of those before them.
-NEIGHBOURS = 2
+#: Suffixes with the same first words that a task settles by itself; more are settled by all tasks together.
+HELD_ROWS = 50_000
 
 _SUFFIX = "key long, doc_id long, anchor long, at int, right binary, left binary"
 
@@ -40,9 +44,14 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return values
 
 
+def _first_words(min_words: int) -> int:
+    """Number of words whose hash decides between places."""
+    return max(2, min_words // 6)
+
+
 def minimisers(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Places that are the smallest of some stretch of ``min_words`` words, and the hashes of the words there."""
-    first = max(2, min_words // 6)
+    first = _first_words(min_words)
     found = windows(hashes, first)
     width = min_words - first + 1
     if len(found) < width:
@@ -104,51 +113,158 @@ def _matched(codes: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.where(differ.any(axis=1), differ.argmax(axis=1), codes.shape[1])
 
 
-def _compare_neighbours(min_words: int, edges: bool):
-    """Matches between sorted suffixes; with ``edges`` also the first and last suffixes of the task, for its neighbours."""
+def _agreement(codes: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    """Number of words that a row can share with any other of its anchor, for rows sorted by anchor and ``codes``.
+
+    The first and last row may have closer neighbours elsewhere, so theirs is all words up to the text's end.
+    """
+    most = np.zeros(len(codes), np.int32)
+    same = np.flatnonzero(anchors[1:] == anchors[:-1])
+    common = _matched(codes[same], codes[same + 1])
+    most[same] = common
+    most[same + 1] = np.maximum(most[same + 1], common)
+    most[[0, -1]] = np.count_nonzero(codes[[0, -1]], axis=1)
+    return most
+
+
+class _Suffixes:
+    """Columns of sorted suffixes as arrays."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        self.key, self.anchor, self.at = (rows.column(x).to_numpy() for x in ("key", "anchor", "at"))
+        self.doc_id = rows.column("doc_id").combine_chunks()
+        self.right, self.left = (np.frombuffer(b"".join(rows.column(x).to_pylist()), np.uint16).reshape(rows.num_rows, -1) for x in ("right", "left"))
+
+    def runs(self, min_words: int, after: np.ndarray, before: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Equal runs of ``min_words`` words, for each number of words that stand before the place.
+
+        Gives that number, the rows with a run that is possible by ``after`` and ``before``, the hashes of these
+        runs in ascending order, and the lowest and highest key that has the same run.
+        """
+        last = min_words - _first_words(min_words)
+        low, high = min_words - after, np.minimum(np.minimum(before, self.at), last)
+        rows = np.flatnonzero(low <= high)
+        low, high, right, left = low[rows], high[rows], self.right[rows].T.astype(np.uint64), self.left[rows].T.astype(np.uint64)
+        factors = mix(np.arange(1, 2 * min_words + 1, dtype=np.uint64)) | np.uint64(1)
+        sums = mix(self.anchor[rows].view(np.uint64)) + (right * factors[:min_words, None]).sum(axis=0, dtype=np.uint64)
+        for offset in range(last + 1):
+            if offset:
+                sums += left[offset - 1] * factors[min_words + offset - 1] - right[min_words - offset] * factors[min_words - offset]
+            possible = np.flatnonzero((low <= offset) & (offset <= high))
+            if not len(possible):
+                continue
+            hashes = mix(sums[possible] + np.uint64(offset))
+            order = np.argsort(hashes)
+            hashes, found = hashes[order], rows[possible[order]]
+            opens = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+            sizes = np.diff(np.append(opens, len(hashes)))
+            lowest, highest = (np.repeat(pick.reduceat(self.key[found], opens), sizes) for pick in (np.minimum, np.maximum))
+            yield offset, found, hashes.view(np.int64), lowest, highest
+
+
+class _Reach:
+    """The words around each place that runs found in other texts cover; all these runs hold the place, so they are one stretch."""
+
+    def __init__(self, suffixes: _Suffixes, min_words: int) -> None:
+        self._suffixes, self._min_words = suffixes, min_words
+        self._least, self._most = np.full(len(suffixes.at), -1, np.int32), np.full(len(suffixes.at), -1, np.int32)
+
+    def add(self, rows: np.ndarray, offset: int) -> None:
+        """Note runs that begin ``offset`` words before the place; ``offset`` never decreases."""
+        self._least[rows] = np.where(self._least[rows] < 0, offset, self._least[rows])
+        self._most[rows] = offset
+
+    def columns(self) -> dict[str, pa.Array]:
+        rows = np.flatnonzero(self._most >= 0)
+        at = self._suffixes.at[rows]
+        return {
+            "key": pa.array(self._suffixes.key[rows]),
+            "doc_id": self._suffixes.doc_id.take(pa.array(rows)),
+            "start": pa.array(at - self._most[rows], pa.int32()),
+            "end": pa.array(at - self._least[rows] + self._min_words, pa.int32()),
+        }
+
+
+def _batches(columns: dict[str, pa.Array], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows of ``schema`` with nulls in the columns that are not given."""
+    count = len(next(iter(columns.values())))
+    if count:
+        arrays = [columns[x.name] if x.name in columns else pa.nulls(count, x.type) for x in schema]
+        yield from pa.Table.from_arrays(arrays, schema=schema).combine_chunks().to_batches()
+
+
+_SPAN = [("key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32())]
+_SETTLED = pa.schema([*_SPAN, ("anchor", pa.int64()), ("at", pa.int32()), ("right", pa.binary()), ("left", pa.binary()), ("after", pa.int32())])
+_COUNTED = pa.schema([*_SPAN, ("run", pa.int64()), ("lowest", pa.int64()), ("highest", pa.int64())])
+
+
+def _settle(min_words: int):
+    """Spans of the suffixes whose anchor is in this task only; the others are passed on with the words they can share to the right."""
+
+    def settled(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        if rows.num_rows > 1:
+            suffixes = _Suffixes(rows)
+            reach = _Reach(suffixes, min_words)
+            for offset, found, _, lowest, highest in suffixes.runs(min_words, _agreement(suffixes.right, suffixes.anchor), suffixes.at):
+                reach.add(found[lowest != highest], offset)
+            yield from _batches(reach.columns(), _SETTLED)
+
+    def passed_on(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        if rows.num_rows:
+            suffixes = _Suffixes(rows)
+            columns = {x: rows.column(x) for x in ("key", "doc_id", "anchor", "at", "right", "left")}
+            yield from _batches(columns | {"after": pa.array(_agreement(suffixes.right, suffixes.anchor))}, _SETTLED)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.Table | None = None
-        opened = False
+        shared: int | None = None  # the anchor whose suffixes are passed on
         for batch in batches:
             if not batch.num_rows:
                 continue
             rows = pa.Table.from_batches([batch])
-            if edges and not opened:
-                yield from _edge(rows.slice(0, NEIGHBOURS))
-            opened = True
-            rows = pa.concat_tables([held, rows]).combine_chunks() if held else rows
-            columns = {name: rows.column(name).to_numpy() for name in ("key", "doc_id", "anchor", "at")}
-            right, left = (np.frombuffer(b"".join(rows.column(x).to_pylist()), np.uint16).reshape(rows.num_rows, -1) for x in ("right", "left"))
-            for gap in range(1, min(NEIGHBOURS, rows.num_rows - 1) + 1):
-                pairs = np.flatnonzero(
-                    (columns["anchor"][gap:] == columns["anchor"][:-gap]) & (columns["key"][gap:] != columns["key"][:-gap])
-                )
-                after, before = _matched(right[pairs], right[pairs + gap]), _matched(left[pairs], left[pairs + gap])
-                long = after + before >= min_words
-                for side in (pairs[long], pairs[long] + gap):
-                    at = columns["at"][side]
-                    yield _spans(columns["key"][side], rows.column("doc_id").take(pa.array(side)), at - before[long], at + after[long])
-            held = rows.slice(max(0, rows.num_rows - NEIGHBOURS))
-        if edges and held:
-            yield from _edge(held)
+            if held is None:
+                shared = batch.column("anchor")[0].as_py()
+            else:
+                rows = pa.concat_tables([held, rows])
+            anchors = rows.column("anchor").to_numpy()
+            first, last = np.searchsorted(anchors, shared, "right"), np.searchsorted(anchors, anchors[-1], "left")
+            yield from passed_on(rows.slice(0, first))
+            yield from settled(rows.slice(first, max(0, last - first)))
+            held = rows.slice(max(first, last))
+            if held.num_rows > HELD_ROWS:
+                shared = int(anchors[-1])
+                yield from passed_on(held)
+                held = held.slice(0, 0)
+        if held is not None:
+            yield from passed_on(held)
 
     return run
 
 
-_OUT = ["key", "doc_id", "start", "end", "anchor", "at", "right", "left"]
-
-
-def _spans(key: np.ndarray, doc_id: pa.ChunkedArray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
-    arrays = [pa.array(key), doc_id.combine_chunks(), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))]
-    nulls = [pa.nulls(len(key), kind) for kind in (pa.int64(), pa.int32(), pa.binary(), pa.binary())]
-    return pa.RecordBatch.from_arrays([x.chunk(0) if isinstance(x, pa.ChunkedArray) else x for x in arrays] + nulls, _OUT)
+def _count_runs(min_words: int):
+    """Spans that suffixes of a task show together, and each of their runs once for the other tasks."""
 
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            suffixes = _Suffixes(pa.Table.from_batches([batch]))
+            reach = _Reach(suffixes, min_words)
+            after = batch.column("after").to_numpy()
+            for offset, found, runs, lowest, highest in suffixes.runs(min_words, after, _agreement(suffixes.left, suffixes.anchor)):
+                several = lowest != highest
+                reach.add(found[several], offset)
+                once = several & np.concatenate([[True], runs[1:] != runs[:-1]])
+                yield from _batches({"run": pa.array(runs[once]), "lowest": pa.array(lowest[once]), "highest": pa.array(highest[once])}, _COUNTED)
+                alone = found[~several]
+                start = suffixes.at[alone] - offset
+                columns = {"key": pa.array(suffixes.key[alone]), "doc_id": suffixes.doc_id.take(pa.array(alone))}
+                columns |= {"start": pa.array(start, pa.int32()), "end": pa.array(start + min_words, pa.int32())}
+                columns |= {"run": pa.array(runs[~several]), "lowest": columns["key"], "highest": columns["key"]}
+                yield from _batches(columns, _COUNTED)
+            yield from _batches(reach.columns(), _COUNTED)
 
-def _edge(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-    none = pa.nulls(rows.num_rows, pa.int32())
-    columns = [rows.column("key"), rows.column("doc_id"), none, none, *(rows.column(x) for x in ("anchor", "at", "right", "left"))]
-    yield from pa.Table.from_arrays(columns, _OUT).combine_chunks().to_batches()
+    return run
 
 
 def _merged(spans: DataFrame) -> DataFrame:
@@ -194,15 +310,17 @@ def repeated_passages(
     suffixes = stored(
         texts.drop("group").join(places, "key").dropDuplicates(["key"]).mapInArrow(_suffixes(min_words), _SUFFIX), "suffixes"
     )
+    span = ["key", "doc_id", "start", "end"]
     order = ["anchor", "right", "left", "key", "at"]
-    schema = "key long, doc_id long, start int, end int, anchor long, at int, right binary, left binary"
-    compared = stored(
-        suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare_neighbours(min_words, True), schema), "matches"
-    )
-    # a few rows from each task, so this table is small however large the data are
-    ends = compared.where("at is not null").select("key", "doc_id", "anchor", "at", "right", "left").distinct()
-    across = ends.coalesce(1).sortWithinPartitions(*order).mapInArrow(_compare_neighbours(min_words, False), schema)
-    spans = compared.where("at is null").unionByName(across).select("key", "doc_id", "start", "end").distinct()
+    schema = "key long, doc_id long, start int, end int, anchor long, at int, right binary, left binary, after int"
+    settled = stored(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_settle(min_words), schema), "matches")
+    order = ["anchor", "left", "right", "key", "at"]
+    schema = "key long, doc_id long, start int, end int, run long, lowest long, highest long"
+    spread = settled.where("at is not null").drop("start", "end").repartitionByRange(*order).sortWithinPartitions(*order)
+    counted = stored(spread.mapInArrow(_count_runs(min_words), schema), "runs")
+    several = counted.where("run is not null").groupBy("run").agg(F.min("lowest").alias("a"), F.max("highest").alias("b")).where("a != b")
+    across = counted.where("run is not null and key is not null").join(several, "run").select(span)
+    spans = settled.where("at is null").select(span).unionByName(counted.where("run is null").select(span)).unionByName(across).distinct()
     return _merged(spans).drop("key")
 
 

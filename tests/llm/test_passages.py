@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
+from skiffle.llm import passages
 from skiffle.llm.passages import minimisers, repeated_passages
 from skiffle.llm.words import windows, word_hashes
 
@@ -41,6 +43,25 @@ def test_matches_window_search(spark):
     assert found == wanted
 
 
+@pytest.mark.parametrize("held_rows", [50_000, 0])
+def test_copies_far_apart_in_sorted_order(spark, monkeypatch, held_rows):
+    """Pairs share passages whose last words many others have too, and one text repeats a passage that another has once."""
+    monkeypatch.setattr(passages, "HELD_ROWS", held_rows)
+    fresh = iter(range(10**9))
+    unique = lambda n: [f"u{next(fresh)}" for _ in range(n)]
+    texts = []
+    for _ in range(6):
+        phrase = unique(30)
+        passage = unique(30) + phrase
+        texts += [unique(20) + passage + unique(20) for _ in range(2)] + [unique(40) + phrase + unique(40) for _ in range(40)]
+    passage = unique(60)
+    texts += [[word for _ in range(10) for word in passage + unique(5)], unique(9) + passage + unique(9)]
+    rows = [(k, " ".join(words)) for k, words in enumerate(texts)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    found = {r["doc_id"]: {k for p in r["passages"] for k in range(p["start"], p["end"])} for r in repeated_passages(frame).collect()}
+    assert found == {doc_id: places for doc_id, places in by_windows(rows, 50).items() if places}
+
+
 def test_every_stretch_has_a_minimiser():
     hashes = word_hashes(" ".join(f"w{k % 97}" for k in range(2_000)))
     places, found = minimisers(hashes, 50)
