@@ -50,12 +50,14 @@ class PieceEncoder:
     character, so the ids of a text are those of its pieces in turn.  The new
     pieces of a text are encoded together and told apart by the bytes that each
     id stands for.  Texts with new pieces that hold white space other than
-    spaces and line feeds are encoded whole.
+    spaces and line feeds are encoded whole, and so are texts that hold one of
+    the tokens added to the vocabulary, which the tokenizer finds before it
+    splits the text.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self._tokenizer.get_vocab()
         self._bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._bytes[list(vocabulary.values())] = list(map(len, vocabulary))  # one character stands for one byte
@@ -74,6 +76,8 @@ class PieceEncoder:
             start = end
 
     def encode(self, text: str) -> np.ndarray:
+        if any(token in text for token in self._added):
+            return self._library(text)
         pieces = _PIECE.findall(text)
         if len(self._known) > REMEMBERED:
             self._known.clear()

@@ -35,7 +35,6 @@ def test_coder_round_trip(size, ids_from):
 
 def test_pieces_give_the_ids_of_whole_texts():
     library = Tokenizer.from_file(FILE)
-    library.encode_special_tokens = True
     with open(FILE, encoding="utf-8") as file:
         encoder = token_output.PieceEncoder(file.read())
     draw = random.Random(1)
@@ -50,6 +49,7 @@ def test_documents(spark, tmp_path):
     draw = random.Random(2)
     rows = [(k, " ".join(f"word{draw.randrange(50)}" for _ in range(draw.randrange(80))), 5) for k in draw.sample(range(900), 300)]
     rows += [(1000, None, 5), (1001, "", 5), (1002, "x" * 50_000, 5), (None, "no id", 5), (1003, "twice", 5), (1003, "twice", 5)]
+    rows += [(1004, "a <|endoftext|> b", 5), (1005, "after it", 5)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, start int").repartition(7)
     path = str(tmp_path / "ids")
     token_output.write_token_ids(docs, path, FILE, segment_tokens=500)
