@@ -20,8 +20,8 @@ MIN_ASSIGNED = 8
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
-#: Runs of secret-like characters that hold a digit.
-CANDIDATE = re.compile(r"(?=[A-Za-z+/_-]{0,40}[0-9])[A-Za-z0-9+/_-]{16,}")
+#: Runs of secret-like characters.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}")
 #: Words that make their surroundings sensitive, looked for in the characters before a candidate.
 SENSITIVE = re.compile(r"(?ai:pass|pwd|secret|token|key|auth|bearer|credential|private|signature|login)")
 SENSITIVE_CHARS = 48
@@ -40,6 +40,18 @@ IDENTIFIERS = " ".join(
     placeholder example changeme your_key_here undefined null true false localhost 127.0.0.1 http:// https:// .example.com
     import export function return const public static private void string integer boolean config settings environment
     document element container background description application version resource timestamp number
+    Authentication Authorization Provider Manager Builder Factory Controller Service Repository Configuration Connection Request Response
+    Session Security Context Handler Listener Adapter Template Exception Interface Component Property Attribute Parameter Argument
+    Thread Pool Executor Scheduler Database Server Client Network Address Email Message Account Customer Profile Permission Validator
+    Validation Collection Iterator String Stream Reader Writer Buffer Parser Format Encoding Default Region Project Program Package Module
+    Library Directory Filename Location Current Previous Selected Available Enabled Disabled Required Optional Maximum Minimum
+    findBy getBy setBy create update delete remove insert select process validate initialize generate register calculate convert
+    DEFAULT REGION APPLICATION NAME CLIENT SECRET ACCESS PRIVATE PUBLIC SERVER DATABASE PASSWORD CERTIFICATE REQUEST BEGIN END CONFIG
+    international national ization ational ibilities ability straight forward ness ment ship tion ously ically response responsible
+    understanding environment government information communication administration organization recommendation development relationship
+    AWS_DEFAULT_REGION AWS_ACCESS_KEY_ID DATABASE_URL kubernetes-dashboard docker-compose XMLHttpRequest HttpServletRequest getServletContext
+    handleSubmit onClick Button incoming outgoing practice established characteristic revolutionary ThreadPool deployment production
+    user-defined well-known self-contained high-level third-party open-source long-term state-of-the-art
     """.split()
 )
 

@@ -39,6 +39,16 @@ def test_novel_strings_in_sensitive_context():
     assert find_secrets(f"id {value} {prose} login {value} again", compressor) == []
 
 
+def test_novel_strings_without_digits():
+    """Random letters (made up for the test) behind a sensitive word are reported, names put together from common words are not."""
+    compressor = _compressor()
+    prose = "The service reads its settings when it starts. " * 5
+    for value in ("qZbXvLrKwTnYpHdGsJmC", "WvKqRzTbXnGjLfPdHsYm"):
+        assert [x[0] for x in find_secrets(f"{prose} Authorization: Bearer {value} and so on", compressor)] == ["novel"], value
+    for name in ("responsibilities", "getAuthenticationProvider", "connectionStringBuilder", "AWS_DEFAULT_REGION", "user-defined-function"):
+        assert find_secrets(f"{prose} the private key {name} and so on", compressor) == [], name
+
+
 def test_rows(spark):
     text = 'é password = "hunter2hunter2" x'
     rows = [(1, None, "a"), (2, "", "b"), (3, text, "c"), (3, text, "c"), (None, "y " * 100_000 + text, "d")]
