@@ -5,6 +5,8 @@ from skiffle.functions.scalar import (
     binary_encode,
     cast_columns,
     fill_missing,
+    is_integer_text,
+    is_number_text,
     percent_label,
     relative_move,
     round_half_up,
@@ -22,6 +24,8 @@ __all__ = [
     "binary_encode",
     "cast_columns",
     "fill_missing",
+    "is_integer_text",
+    "is_number_text",
     "percent_label",
     "relative_move",
     "round_half_up",

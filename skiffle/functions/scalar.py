@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+INTEGER_TEXT = r"\A-?[0-9]+\z"
+NUMBER_TEXT = r"\A-?[0-9]+(\.[0-9]+)?\z"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -74,6 +77,19 @@ def cast_columns(df, types: dict[str, str], strict: bool = False):
     return df.select(*out)
 
 
+def is_integer_text(c: Column | str) -> Column:
+    """True for text that is an optional minus sign and digits 0-9 and fits a bigint; null for null."""
+    return _col(c).rlike(INTEGER_TEXT) & _col(c).try_cast("bigint").isNotNull()
+
+
+def is_number_text(c: Column | str) -> Column:
+    """True for text that is an integer, optionally with a point and more digits; null for null.
+
+    A cast alone would also take ``22f``, ``3d``, ``1e3``, ``NaN`` and surrounding spaces for numbers.
+    """
+    return _col(c).rlike(NUMBER_TEXT)
+
+
 def binary_encode(c: Column | str, zero_value: str) -> Column:
     """0.0 on an exact match with ``zero_value``, 1.0 for anything else (null and empty included)."""
     v = _col(c)

@@ -46,13 +46,16 @@ def rename_all(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.toDF(*names)
 
 
-def derived_table(spark, sql: str, **frames: DataFrame) -> DataFrame:
+def derived_table(spark, sql: str, args: Mapping[str, object] | None = None, **frames: DataFrame) -> DataFrame:
     """Run SQL whose FROM clauses name DataFrames passed as keyword arguments.
 
+    Values for the ``:name`` markers of the text come in ``args``; they are
+    bound as values and never become part of the text.
+
     ``derived_table(spark, "SELECT year, avg(x) FROM {r} GROUP BY year", r=readings)``;
     subqueries in FROM are planned and flattened by Catalyst like any other.
     """
-    return spark.sql(sql, **frames)
+    return spark.sql(sql, dict(args or {}), **frames)
 
 
 def filter_map(df: DataFrame, predicate: Column, exprs: Mapping[str, Column]) -> DataFrame:

@@ -12,20 +12,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_version(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def latest_version(df: DataFrame, keys: Sequence[str], order: Sequence[str], rank: Column | None = None) -> DataFrame:
     """One row per key: the version with the greatest ``order`` columns.
 
     Nulls in key columns compare equal (they form one group).  Within ``order``
-    a null ranks lowest.  Exact repeats collapse to one row.  Output columns
-    keep the input order.
+    a null ranks lowest and NaN highest; ``rank``, if given, is compared first.
+    Exact repeats collapse to one row.  Output columns keep the input order.
     """
     keys, order = list(keys), list(order)
     rest = [c for c in df.columns if c not in keys and c not in order]
-    ranked = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
+    first = [] if rank is None else [rank.alias("__rank")]
+    ranked = F.struct(*first, *[F.col(c) for c in order], *[F.col(c) for c in rest])
     best = df.groupBy(*keys).agg(F.max(ranked).alias("__v"))
     return best.select(*[F.col(k) for k in keys], *[F.col(f"__v.{c}").alias(c) for c in order + rest]).select(
         *df.columns

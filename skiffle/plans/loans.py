@@ -21,7 +21,7 @@ from skiffle.operators.relational import filter_equals, rename_all, select_posit
 from skiffle.operators.reshape import melt
 from skiffle.sources.csv import csv_export, csv_headerless, csv_text
 from skiffle.sources.schemas import LOAN_FEATURE_NAMES, LOAN_FEATURE_POSITIONS, LOAN_RAW_COLUMNS
-from skiffle.sources.tables import read_table, table_replace
+from skiffle.sources.tables import named_table_replace, read_table, table_scan
 
 # Default cohort and filter values of the published loan analyses.
 HISPANIC = "Hispanic or Latino"
@@ -147,13 +147,17 @@ def value_frequencies(loans: DataFrame) -> DataFrame:
 # ------------------------------------------------------- extract and import
 
 
-def extract_features(spark: SparkSession, raw_csv: str, export_dir: str, table_path: str) -> DataFrame:
+LOANS_TABLE = "loans"
+
+
+def extract_features(spark: SparkSession, raw_csv: str, export_dir: str, database: str) -> DataFrame:
     """Read the headerless raw file by position, export the 23 named columns as a
-    headed CSV without row names, and import that export as a stored table."""
+    headed CSV without row names, and import that export as the named table
+    ``database.loans``, which a rerun replaces."""
     raw = csv_headerless(spark, raw_csv, LOAN_RAW_COLUMNS)
     csv_export(named_columns(raw), export_dir)
-    table_replace(csv_text(spark, export_dir, header=True), table_path)
-    return spark.read.parquet(table_path)
+    named_table_replace(csv_text(spark, export_dir, header=True), database, LOANS_TABLE)
+    return table_scan(spark, database, LOANS_TABLE)
 
 
 REPORT_STEPS = (
@@ -187,10 +191,10 @@ def loan_report_from(loans: DataFrame) -> DataFrame:
     return out
 
 
-def loan_report(spark: SparkSession, raw_csv: str, work_dir: str) -> DataFrame:
-    """The whole loan job: extract and import the 23 columns, then the nine counts in order."""
-    table = extract_features(spark, raw_csv, f"{work_dir}/export", f"{work_dir}/loans")
-    return loan_report_from(table)
+def loan_report(spark: SparkSession, raw_csv: str, export_dir: str, database: str) -> DataFrame:
+    """The whole loan job: extract and import the 23 columns, then the nine counts of the named table in order."""
+    extract_features(spark, raw_csv, export_dir, database)
+    return loan_report_from(table_scan(spark, database, LOANS_TABLE))
 
 
 # ------------------------------------------------- runnable jobs (spark, tables_dir)

@@ -11,7 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skiffle.models import validation as V
-from skiffle.models.passengers import features_from, parse_lines, quarantined_lines
+from skiffle.models.passengers import (
+    FEATURES,
+    features_from,
+    load_rejects,
+    load_typed,
+    parse_lines,
+    quarantined_lines,
+    split_lines,
+    unlabelled_lines,
+)
+from skiffle.models.saved import LogisticModel
+from skiffle.session import fresh_path
 from skiffle.sources.tables import read_table
 
 
@@ -29,13 +40,20 @@ def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def passenger_lines_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_lines(_lines(spark, tables_dir))
+    """Store parsed passengers and quarantined lines from one pass; returns the passengers."""
+    passengers, _ = split_lines(_lines(spark, tables_dir), fresh_path(spark, "tables", "passengers"))
+    return passengers
 
 
 def passenger_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantined_lines(_lines(spark, tables_dir))
 
 
+def passenger_load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all lines into a typed table, then list the fields whose values it lost."""
+    return load_rejects(load_typed(_lines(spark, tables_dir), fresh_path(spark, "tables", "passenger_fields")))
+
+
 def passenger_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _features(spark, tables_dir)
 
@@ -56,6 +74,26 @@ def passenger_logistic_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def train_model(lines: DataFrame, model_path: str) -> None:
+    """Fit the classifier on the passengers with a known outcome and store it at ``model_path``."""
+    fit, _ = V.full_fit(features_from(parse_lines(lines)))
+    LogisticModel(tuple(FEATURES), tuple(fit.coefficients), fit.rows).save(lines.sparkSession, model_path)
+
+
+def forecast_outcomes(lines: DataFrame, model_path: str) -> DataFrame:
+    """Score the passengers without a known outcome by the model stored at ``model_path``."""
+    model = LogisticModel.load(lines.sparkSession, model_path)
+    scored = model.score(features_from(unlabelled_lines(lines)))
+    return scored.select("line_id", "passenger_id", "probability", "predicted")
+
+
+def passenger_outcome_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and store the classifier, then forecast the open outcomes with the stored model."""
+    lines, model_path = _lines(spark, tables_dir), fresh_path(spark, "models", "passenger_outcome")
+    train_model(lines, model_path)
+    return forecast_outcomes(lines, model_path)
+
+
 def passenger_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.in_sample_scores(_features(spark, tables_dir))
 
@@ -154,9 +192,9 @@ WITH s AS (
   FROM passenger_lines),
 ok AS (
   SELECT * FROM s
-  WHERE f[1] <> 'PassengerId' AND len(f) >= 6 AND regexp_matches(f[1], '^[+-]?[0-9]+$')
-    AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL AND f[2] IN ('0', '1') AND isfinite(TRY_CAST(f[3] AS DOUBLE))
-    AND (f[6] = '' OR isfinite(TRY_CAST(f[6] AS DOUBLE))))
+  WHERE f[1] <> 'PassengerId' AND len(f) >= 6 AND regexp_matches(f[1], '\A-?[0-9]+\z')
+    AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL AND f[2] IN ('0', '1') AND regexp_matches(f[3], '\A-?[0-9]+(\.[0-9]+)?\z')
+    AND regexp_matches(f[6], '\A(-?[0-9]+(\.[0-9]+)?)?\z'))
 """
 
 LINES_PARSE_SQL = _SPLIT + """
@@ -187,13 +225,13 @@ SELECT spine.fold, count(f.fold) AS test_rows, (SELECT count(*) FROM p) - count(
 FROM spine LEFT JOIN f USING (fold) GROUP BY spine.fold
 """
 
-LINES_QUARANTINE_SQL = _SPLIT.replace("ok AS (", "unused AS (") + """
+LINES_QUARANTINE_SQL = _SPLIT.replace("ok AS (", "unused AS (") + r"""
 SELECT line_id, line, CASE
     WHEN len(f) < 6 THEN 'too_few_fields'
-    WHEN NOT regexp_matches(f[1], '^[+-]?[0-9]+$') OR TRY_CAST(f[1] AS BIGINT) IS NULL THEN 'bad_passenger_id'
+    WHEN NOT regexp_matches(f[1], '\A-?[0-9]+\z') OR TRY_CAST(f[1] AS BIGINT) IS NULL THEN 'bad_passenger_id'
     WHEN f[2] NOT IN ('0', '1') THEN 'bad_label'
-    WHEN NOT coalesce(isfinite(TRY_CAST(f[3] AS DOUBLE)), false) THEN 'bad_class'
-    WHEN f[6] <> '' AND NOT coalesce(isfinite(TRY_CAST(f[6] AS DOUBLE)), false) THEN 'bad_age'
+    WHEN NOT regexp_matches(f[3], '\A-?[0-9]+(\.[0-9]+)?\z') THEN 'bad_class'
+    WHEN NOT regexp_matches(f[6], '\A(-?[0-9]+(\.[0-9]+)?)?\z') THEN 'bad_age'
   END AS reason
 FROM s
 WHERE f[1] <> 'PassengerId' AND reason IS NOT NULL
@@ -442,3 +480,29 @@ long AS (
 SELECT feature, min(coef) AS min_coef, max(coef) AS max_coef, avg(coef) AS mean_coef, stddev_samp(coef) AS sd_coef
 FROM long GROUP BY feature
 """
+
+# Passengers whose outcome is '?' or empty, scored by the fit on all others.
+OUTCOME_FORECAST_SQL = _fits_sql(1, "all") + r""",
+split AS (
+  SELECT line_id, list_transform(regexp_extract_all(',' || line, ',((?:[^",]+|"[^"]*"|"[^"]*$)*)', 1),
+           lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                     THEN replace(x[2:length(x) - 1], '""', '"') ELSE x END) AS f
+  FROM passenger_lines),
+unknown AS (
+  SELECT line_id, CAST(f[1] AS BIGINT) AS passenger_id, CAST(f[3] AS DOUBLE) AS pclass,
+         CASE WHEN f[5] = 'male' THEN 0.0 ELSE 1.0 END AS sex_code, coalesce(TRY_CAST(f[6] AS DOUBLE), 0.0) AS age
+  FROM split
+  WHERE len(f) >= 6 AND f[2] IN ('?', '') AND regexp_matches(f[1], '\A-?[0-9]+\z')
+    AND regexp_matches(f[3], '\A-?[0-9]+(\.[0-9]+)?\z') AND regexp_matches(f[6], '\A(-?[0-9]+(\.[0-9]+)?)?\z'))
+SELECT line_id, passenger_id, p AS probability, CASE WHEN p >= 0.5 THEN 1.0 ELSE 0.0 END AS predicted
+FROM (SELECT unknown.*, 1 / (1 + exp(-(b0 * pclass + b1 * sex_code + b2 * age))) AS p FROM unknown, coef)
+"""
+
+LOAD_REJECTS_SQL = _SPLIT + r""",
+declared(field, place, pattern) AS (VALUES
+  ('PassengerId', 1, '\A(-?[0-9]+)?\z'), ('Companions', 7, '\A(-?[0-9]+)?\z'), ('Dependents', 8, '\A(-?[0-9]+)?\z'),
+  ('Outcome', 2, '\A(-?[0-9]+(\.[0-9]+)?)?\z'), ('Class', 3, '\A(-?[0-9]+(\.[0-9]+)?)?\z'),
+  ('Age', 6, '\A(-?[0-9]+(\.[0-9]+)?)?\z'), ('Fare', 10, '\A(-?[0-9]+(\.[0-9]+)?)?\z'))
+SELECT line_id, field, f[place] AS value FROM s, declared
+WHERE f[1] <> 'PassengerId' AND (f[place] IS NULL OR NOT regexp_matches(f[place], pattern))
+"""

@@ -1,63 +1,57 @@
 """A keyed Parquet table that keeps the latest version of each record.
 
 Every merged batch is reduced to its latest versions and written to a folder of
-its own, named by the batch number.  Merging a batch again replaces that folder
-with the same rows, so a replayed streaming micro-batch changes nothing, and no
-batch rewrites what earlier ones stored.  Reading reduces all folders to the
-latest version of each key.
-
-:meth:`KeyedTable.compact` writes the reduced table up to a batch to a new
-folder.  It counts only once it is complete, and the batches stay in place.
+its own, so no batch rewrites what earlier ones stored.  Reading reduces all
+folders to the latest version of each key, so rows that are merged twice count
+once.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from skiffle.operators.versions import latest_version
-from skiffle.session import matching_paths, path_exists
+from skiffle.session import path_exists
 
 
 class KeyedTable:
-    """Latest-version table at ``path``, keyed by ``keys`` and ordered by ``order``."""
+    """Latest-version table at ``path``, keyed by ``keys`` and ordered by ``rank``, then ``order``."""
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str], schema: T.StructType
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        order: Sequence[str],
+        schema: T.StructType,
+        rank: Column | None = None,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.order = list(order)
         self.schema = schema
+        self.rank = rank
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        return latest_version(rows.select(*self.schema.fieldNames()), self.keys, self.order)
+        return latest_version(rows.select(*self.schema.fieldNames()), self.keys, self.order, self.rank)
 
-    def _stored(self) -> DataFrame:
-        """All stored versions that are not superseded by the newest complete compaction."""
-        done = [int(p.split("upto=")[1].split("/")[0]) for p in matching_paths(self.spark, f"{self.path}/compacted/upto=*/_SUCCESS")]
-        upto = max(done, default=-1)
-        columns = self.schema.fieldNames()
-        if not path_exists(self.spark, f"{self.path}/batches"):
-            return self.spark.createDataFrame([], self.schema)
-        with_batch = T.StructType([*self.schema.fields, T.StructField("batch", T.IntegerType())])
-        rows = self.spark.read.schema(with_batch).parquet(f"{self.path}/batches").where(F.col("batch") > upto).select(*columns)
-        if upto < 0:
-            return rows
-        return rows.unionByName(self.spark.read.schema(self.schema).parquet(f"{self.path}/compacted/upto={upto}"))
+    def merge(self, updates: DataFrame, batch: int | None = None) -> None:
+        """Upsert ``updates``.
 
-    def merge(self, updates: DataFrame, batch: int) -> None:
-        """Upsert ``updates`` as batch number ``batch``."""
-        self._latest(updates).write.mode("overwrite").parquet(f"{self.path}/batches/batch={batch}")
+        A stream passes the number of its micro-batch: a replay of it replaces
+        what it stored before.  Without a number the updates are added beside
+        everything merged so far, whatever input they come from.
+        """
+        name = uuid.uuid4().hex if batch is None else str(batch)
+        self._latest(updates).write.mode("overwrite").parquet(f"{self.path}/batches/batch={name}")
 
     def read(self) -> DataFrame:
         """The latest version of each key, with the table's columns."""
-        return self._latest(self._stored())
-
-    def compact(self, upto: int) -> None:
-        """Store the latest versions as one folder that stands for all batches up to ``upto``, the last one merged."""
-        self.read().write.mode("errorifexists").parquet(f"{self.path}/compacted/upto={upto}")
+        if not path_exists(self.spark, f"{self.path}/batches"):
+            return self.spark.createDataFrame([], self.schema)
+        return self._latest(self.spark.read.schema(self.schema).parquet(f"{self.path}/batches"))

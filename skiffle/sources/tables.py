@@ -28,9 +28,15 @@ def table_scan(spark: SparkSession, database: str, name: str) -> DataFrame:
 
 
 def named_table_replace(df: DataFrame, database: str, name: str) -> None:
-    """Drop and refill the catalog table ``database.name``, which :func:`table_scan` reads."""
-    df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    df.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`")
+    """Drop and refill the catalog table ``database.name``, which :func:`table_scan` reads.
+
+    The table lies in the database's own folder under its name, so a session
+    whose catalog does not know the table yet replaces the earlier files too.
+    """
+    spark = df.sparkSession
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    home = spark.catalog.getDatabase(database).locationUri.rstrip("/")
+    df.write.mode("overwrite").format("parquet").option("path", f"{home}/{name}").saveAsTable(f"`{database}`.`{name}`")
 
 
 def table_replace(df: DataFrame, path: str, partition_by: Sequence[str] = (), partitions_only: bool = False) -> None:

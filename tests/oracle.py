@@ -22,6 +22,8 @@ def duck(tables_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v, places: int):
     if v is None:
         return None
+    if isinstance(v, dict) or hasattr(v, "asDict"):
+        return str(v if isinstance(v, dict) else v.asDict())
     if isinstance(v, float):
         if math.isnan(v):
             return None

@@ -186,10 +186,21 @@ def test_keyed_table_batches(spark, odd_dir, tmp_path):
     table.merge(stored.limit(0), 0)
     table.merge(halves[0], 1)
     table.merge(halves[0], 1)  # a replayed batch
-    (tmp_path / "table" / "compacted" / "upto=1").mkdir(parents=True)  # a compaction that was stopped
     table.merge(halves[1], 2)
     fixed = [*air.READING_KEY, *air.VERSION_ORDER]
     want = sorted(map(str, air.latest_readings(stored).select(*fixed).collect()))
     assert sorted(map(str, table.read().select(*fixed).collect())) == want
-    table.compact(2)
-    assert sorted(map(str, table.read().select(*fixed).collect())) == want
+
+
+def test_two_inputs_are_merged_into_one_table(spark, odd_dir, tmp_path):
+    stored = spark.read.parquet(f"{odd_dir}/air_readings.parquet")
+    odd_days = F.coalesce(F.day("date_local") % 2 == 1, F.lit(False))
+    inputs = {"first": stored.where(odd_days), "second": stored.where(~odd_days)}
+    for name, rows in inputs.items():
+        rows.write.parquet(str(tmp_path / name / "air_readings.parquet"))
+    fixed = [*air.READING_KEY, *air.VERSION_ORDER]
+    want = sorted(map(str, air.latest_readings(stored).select(*fixed).collect()))
+    table = str(tmp_path / "table")
+    for name in ("first", "second", "first"):  # the first input again changes nothing
+        got = air.air_readings_latest(spark, str(tmp_path / name), table)
+    assert sorted(map(str, got.select(*fixed).collect())) == want

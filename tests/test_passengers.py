@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from skiffle.models import validation as V
 from skiffle.models.logistic import FitError, fit_models
-from skiffle.models.passengers import features_from, parse_lines, quarantined_lines
+from skiffle.models.passengers import features_from, load_rejects, load_typed, parse_lines, quarantined_lines, split_lines
+from skiffle.models.saved import LogisticModel
 from skiffle.plans import passengers as P
 from tests.oracle import assert_matches
 
@@ -21,6 +22,8 @@ from tests.oracle import assert_matches
         (P.passenger_fold_assignment, P.FOLD_ASSIGNMENT_SQL),
         (P.cv_fold_sizes, P.FOLD_SIZES_SQL),
         (P.passenger_lines_quarantine, P.LINES_QUARANTINE_SQL),
+        (P.passenger_load_rejects, P.LOAD_REJECTS_SQL),
+        (P.passenger_outcome_forecast, P.OUTCOME_FORECAST_SQL),
         (P.passenger_logistic_fit, P.LOGISTIC_FIT_SQL),
         (P.passenger_scores, P.SCORES_SQL),
         (P.passenger_confusion_counts, P.CONFUSION_COUNTS_SQL),
@@ -37,7 +40,7 @@ from tests.oracle import assert_matches
         (P.cv_coefficient_spread, P.CV_COEFFICIENT_SPREAD_SQL),
     ],
     ids=[
-        "parse", "features", "folds", "fold_sizes", "quarantine", "fit", "scores", "confusion", "roc",
+        "parse", "features", "folds", "fold_sizes", "quarantine", "rejects", "forecast", "fit", "scores", "confusion", "roc",
         "cv3", "cv5", "cv10", "fold_results", "single_fold", "weighted", "loo_heldout", "loo", "report_all", "coef_spread",
     ],
 )
@@ -247,6 +250,9 @@ def test_text_around_quotes_and_odd_numbers(spark):
         '4,0,3,"Roe, B",male,Infinity',
         '5,0,NaN,"Roe, C",male,3',
         '6,0,3,Cut "off, x,male,3',
+        '7,0,3,"Roe, D",male,22f',
+        '8,0,3d,"Roe, E",male,3',
+        '9,0,3,"Roe, F",male, 3',
     ]
     lines = _lines(spark, rows)
     assert {r.line_id: r.name for r in parse_lines(lines).collect()} == {1: '"Doe, J" Jr', 2: 'Mr. "Bob, Jr" Doe'}
@@ -254,6 +260,55 @@ def test_text_around_quotes_and_odd_numbers(spark):
     assert plan.count("regexp_extract_all") == 1
 
 
+def test_lines_are_split_in_one_pass(spark, tmp_path):
+    # Made-up passenger lines for the test.
+    rows = ["PassengerId,Outcome,Class,Name,Sex,Age", "1,0,3,A,male,22", "2,?,3,B,male,22", "3,1,1,C,female,", "short", "4,1,3d,D,male,2"]
+    lines = _lines(spark, rows)
+    passengers, quarantine = split_lines(lines, str(tmp_path / "split"))
+    assert passengers.schema == parse_lines(lines).schema
+    assert sorted(passengers.collect()) == sorted(parse_lines(lines).collect())
+    assert sorted(quarantine.collect()) == sorted(quarantined_lines(lines).collect())
+    assert [r.line_id for r in quarantine.orderBy("line_id").collect()] == [3, 5, 6]
+
+
+def test_typed_load_lists_lost_values(spark, tmp_path):
+    # Made-up passenger lines for the test.
+    rows = [
+        "PassengerId,Outcome,Class,Name,Sex,Age,Companions,Dependents,Ticket,Fare,Berth,Port",
+        '1,0,3,"Doe, J",male,22.5,1,0,T 1,7.25,,S',
+        '2,?,3,"Roe, A",male,22f,1.5, 3,T 2,"",,S',
+        '-3,1,,"Roe, B",male,.5,,99999999999999999999,T 2,1e3,,S',
+        "x",
+    ]
+    loaded = load_typed(_lines(spark, rows), str(tmp_path / "typed"))
+    assert loaded.count() == 4 and loaded.where("line_id = 2").first().Age == 22.5
+    got = {(r.line_id, r.field): r.value for r in load_rejects(loaded).collect()}
+    missing = {(5, f): None for f in ("Outcome", "Class", "Age", "Companions", "Dependents", "Fare")}
+    assert got == missing | {
+        (3, "Outcome"): "?", (3, "Age"): "22f", (3, "Companions"): "1.5", (3, "Dependents"): " 3",
+        (4, "Age"): ".5", (4, "Dependents"): "99999999999999999999", (4, "Fare"): "1e3", (5, "PassengerId"): "x",
+    }
+
+
+def test_stored_model_forecasts_open_outcomes(spark, sf_tiny, tmp_path):
+    # Made-up passenger lines for the test: open outcomes, one of them twice, and lines with other faults too.
+    rows = ['5,?,3,"Doe, J",male,30', "6,,1,Roe,female,", '5,?,3,"Doe, J",male,30', "7,?,x,Poe,male,3", "8,1,3,Known,male,3", "x,?,3,Poe,male,3"]
+    lines, model = _lines(spark, rows), str(tmp_path / "model")
+    P.train_model(spark.read.parquet(f"{sf_tiny}/passenger_lines.parquet"), model)
+    b = P.passenger_logistic_fit(spark, sf_tiny).first()
+    chance = lambda c, s, a: 1 / (1 + np.exp(-(c * b.coef_pclass + s * b.coef_sex + a * b.coef_age)))
+    got = {r.line_id: (r.passenger_id, r.probability, r.predicted) for r in P.forecast_outcomes(lines, model).collect()}
+    want = {1: (5, chance(3, 0, 30)), 2: (6, chance(1, 1, 0)), 3: (5, chance(3, 0, 30))}
+    assert set(got) == set(want)
+    for line, (passenger, p) in want.items():
+        assert got[line] == (passenger, pytest.approx(p, abs=1e-12), float(p >= 0.5))
+    # Another stored model gives other forecasts, so nothing but the stored one is used.
+    LogisticModel(("pclass", "sex_code", "age"), (0.0, 0.0, 1.0), 1).save(spark, model)
+    assert {r.line_id: r.probability > 0.9 for r in P.forecast_outcomes(lines, model).collect()} == {1: True, 2: False, 3: True}
+    with pytest.raises(FitError):
+        P.train_model(lines, str(tmp_path / "none"))
+
+
 def test_loo_restart_refits_only_missing_slices(spark, sf_tiny, tmp_path, monkeypatch):
     feats = P.passenger_features(spark, sf_tiny)
     refit, calls = V._refit, []
