@@ -11,8 +11,10 @@ number of distinct feature combinations, not by the number of rows.
   or other rows.  The k round models are fitted together by
   :func:`skiffle.models.logistic.fit_models`.
 * Leave-one-out, exact: passengers whose lines form the same multiset of
-  patterns share one held-out model.  All are refitted together by Newton steps
-  started at the full fit: groups of models are joined with blocks of patterns
+  patterns share one held-out model.  Models close to the full fit come from
+  power sums of the features (:mod:`skiffle.models.holdout_series`), at a cost
+  linear in their number.  The few that lie further away are refitted by Newton
+  steps over all patterns: groups of models are joined with blocks of patterns
   and the sums are added up per model.  Refits are stored slice by slice, so a
   restarted job only fits the slices that are missing.
 * Leave-one-out, one step: a single Newton step from the full fit per
@@ -31,6 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skiffle.functions.scalar import round_half_up, seeded_bucket
+from skiffle.models.holdout_series import PowerSums, power_sums, series_fits
 from skiffle.models.logistic import FitError, ModelFit, compress, fit_models, margin, probability_of, sigmoid
 from skiffle.models.metrics import confusion_counts, score_auc, weighted_class_metrics, with_rates
 from skiffle.models.passengers import FEATURES
@@ -48,6 +51,8 @@ MODELS_PER_GROUP = 250
 MAX_LANES = 64
 # Removal sets whose refits are written together.
 SETS_PER_SLICE = 200_000
+# Largest error in a row's margin that a held-out fit from power sums may have.
+MARGIN_ERROR = 1e-10
 _TRIANGLE = [(0, 0), (0, 1), (0, 2), (1, 1), (1, 2), (2, 2)]
 
 
@@ -269,7 +274,28 @@ def _pattern_blocks(patterns: DataFrame, lanes: int) -> tuple[DataFrame, int]:
     return _persist(packed.select("block", *columns)).withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))), n
 
 
-def _refit(sets: DataFrame, n_sets: int, patterns: DataFrame, beta0: np.ndarray, tol: float, max_iter: int) -> DataFrame:
+def _refit(
+    sets: DataFrame, patterns: DataFrame, sums: PowerSums, tol: float, max_iter: int, margin_error: float = MARGIN_ERROR
+) -> DataFrame:
+    """Held-out coefficients ``sig, b0, b1, b2`` of every removal set.
+
+    They come from the power sums of the full fit where these are known to give
+    all margins to within ``margin_error``.  The other sets, which move the fit
+    far, are refitted over all patterns.
+    """
+    near = _persist(series_fits(sets, FEATURES, sums))
+    close = F.col("error") <= margin_error
+    fitted = near.where(close).drop("error")
+    far = near.where(~close).select("sig")
+    n_far = far.count()
+    if not n_far:
+        return fitted
+    return fitted.unionByName(_refit_over_patterns(sets.join(far, "sig"), n_far, patterns, sums.beta, tol, max_iter))
+
+
+def _refit_over_patterns(
+    sets: DataFrame, n_sets: int, patterns: DataFrame, beta0: np.ndarray, tol: float, max_iter: int
+) -> DataFrame:
     """Held-out coefficients ``sig, b0, b1, b2`` of every removal set, by Newton steps from ``beta0``.
 
     Groups of models meet blocks of patterns, and the sums are added up per
@@ -321,6 +347,7 @@ def loo_models(
     max_iter: int = 50,
     sets_per_slice: int = SETS_PER_SLICE,
     prefit: tuple[ModelFit, DataFrame] | None = None,
+    margin_error: float = MARGIN_ERROR,
 ) -> tuple[DataFrame, DataFrame]:
     """Exact held-out coefficients for every distinct removal multiset.
 
@@ -330,7 +357,8 @@ def loo_models(
     done, so a restarted job refits only the slices that are missing.  Newton
     steps end when none moves a coefficient by more than ``tol``; as they
     converge quadratically, what is left is far smaller.  ``prefit`` is the
-    result of :func:`full_fit` on the same rows, when the caller has it.
+    result of :func:`full_fit` on the same rows, when the caller has it, and
+    ``margin_error`` what a fit from power sums may be off in any row's margin.
     """
     spark = features.sparkSession
     fit, patterns = prefit if prefit is not None else full_fit(features)
@@ -343,6 +371,7 @@ def loo_models(
         for df, cols in ((patterns, [*PATTERN, "w"]), (sets, ["sig"]))
     ]
     slices = max(1, -(-n_sets // sets_per_slice))
+    sums = power_sums(patterns, FEATURES, fit.coefficients)
     mark = hashlib.sha1(repr((slices, [tuple(map(str, m)) for m in marks])).encode()).hexdigest()[:12]
     root = f"{results_path}/fit-{mark}" if results_path else fresh_path(spark, "models", "loo")
     for k in range(slices):
@@ -350,7 +379,7 @@ def loo_models(
         if path_exists(spark, f"{path}/_SUCCESS"):
             continue
         part = sets.where(F.pmod(F.xxhash64(F.lit(1), "sig"), F.lit(slices)) == k)
-        _refit(part, -(-n_sets // slices), patterns, fit.coefficients, tol, max_iter).write.mode("append").parquet(path)
+        _refit(part, patterns, sums, tol, max_iter, margin_error).write.mode("append").parquet(path)
     schema = "sig string, " + ", ".join(f"b{j} double" for j in range(len(FEATURES))) + ", slice int"
     models = spark.read.schema(schema).parquet(root).drop("slice").dropDuplicates(["sig"])
     return sigs.select("passenger_id", "sig"), models

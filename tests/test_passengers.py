@@ -338,7 +338,32 @@ def test_loo_over_several_pattern_blocks(spark, sf_tiny, monkeypatch):
     whole = {r.sig: r.b1 for r in V.loo_models(feats)[1].collect()}
     monkeypatch.setattr(V, "PATTERNS_PER_BLOCK", 20)
     monkeypatch.setattr(V, "MODELS_PER_GROUP", 15)
-    assert {r.sig: r.b1 for r in V.loo_models(feats)[1].collect()} == pytest.approx(whole, abs=1e-11)
+    # No error is allowed, so every model is fitted over the blocks.
+    assert {r.sig: r.b1 for r in V.loo_models(feats, margin_error=-1.0)[1].collect()} == pytest.approx(whole, abs=1e-11)
+
+
+def test_power_sums_give_the_fits_of_numpy(spark):
+    from skiffle.models.holdout_series import power_sums, series_fits
+
+    # Made-up passengers for the test; one of them holds a third of the rows, so its removal moves the fit far.
+    rng = np.random.default_rng(6)
+    n = 400
+    x = np.column_stack([rng.integers(1, 4, n), rng.integers(0, 2, n), rng.integers(0, 80, n)]).astype(float)
+    y = (rng.random(n) < 1 / (1 + np.exp(-(x @ [-0.8, 2.0, 0.01])))).astype(float)
+    ids = np.where(np.arange(n) < n // 3, 0, np.arange(n) // 2)
+    rows = [(int(k), int(ids[k]), y[k], *x[k]) for k in range(n)]
+    feats = spark.createDataFrame([tuple(map(lambda v: v.item() if hasattr(v, "item") else v, r)) for r in rows], "line_id long, passenger_id long, label double, pclass double, sex_code double, age double")
+    fit, patterns = V.full_fit(feats)
+    sigs = V._signatures(feats)
+    found = series_fits(V._distinct_sets(sigs), V.FEATURES, power_sums(patterns, V.FEATURES, fit.coefficients))
+    errors = {r.passenger_id: r.error for r in sigs.join(found, "sig").collect()}
+    assert errors.pop(0) > V.MARGIN_ERROR and np.mean([e <= V.MARGIN_ERROR for e in errors.values()]) > 0.8
+    got = {r.line_id: r.probability for r in V.loo_heldout(feats).collect()}
+    for passenger in set(ids):
+        own = ids == passenger
+        b = _np_fit(x[~own], y[~own])
+        for k in np.flatnonzero(own):
+            assert got[k] == pytest.approx(1 / (1 + np.exp(-x[k] @ b)), abs=1e-10)
 
 
 def test_weighted_metrics_agree_with_mllib_evaluator(spark):
