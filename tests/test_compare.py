@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skiffle.operators.medians import group_medians
-from skiffle.plans import air_compare, loan_fairness, stock_risk
+from skiffle.plans import air_compare, air_neighbours, loan_fairness, stock_peers, stock_risk
 from tests.oracle import assert_matches
 
 CASES = [
@@ -158,3 +158,71 @@ def test_disparity_keeps_null_groups(spark):
 def test_disparity_aggregates_the_records_once(spark, sf_tiny):
     df = loan_fairness.loan_denial_disparity(spark, sf_tiny)
     assert df._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1
+
+
+# ------------------------------------------------- neighbours, peers and adjusted odds
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_neighbour_gap_matches_reference_sql(spark, request, which):
+    tables = request.getfixturevalue(which)
+    assert_matches(air_neighbours.air_neighbour_gap(spark, tables), tables, air_neighbours.NEIGHBOUR_GAP_SQL)
+
+
+def test_neighbours_at_poles_and_date_line(spark):
+    # Made-up positions for the test, many of them close to a pole or the date line.
+    rng = random.Random(2)
+    places = [(rng.uniform(89.3, 90), rng.uniform(-180, 180)) for _ in range(40)] + [(rng.uniform(-1, 1), (179 + rng.uniform(0, 2) + 180) % 360 - 180) for _ in range(60)]
+    df = spark.createDataFrame([((1, 1, k), *p) for k, p in enumerate(places)], "site struct<a:int,b:int,c:int>, lat double, lon double")
+    got = {(r.site.c, r.neighbour.c) for r in air_neighbours.neighbours(df, 30.0).collect()}
+    xyz = np.array([[np.cos(a) * np.cos(b), np.cos(a) * np.sin(b), np.sin(a)] for a, b in np.radians(places)])
+    km = 6371 * np.arccos(np.clip(xyz @ xyz.T, -1, 1))
+    want = {(i, j) for i, j in np.argwhere(km <= 30).tolist() if i != j}
+    assert got == want and len(want) > 20
+
+
+@pytest.mark.parametrize("block", [2, 300])
+def test_closest_peers_equal_all_pairs(spark, block):
+    # Made-up prices for the test: tickers with gaps, two that move alike, a flat one and one with few days.
+    rng = np.random.default_rng(9)
+    days = [date(2001, 1, 1) + timedelta(days=i) for i in range(50)]
+    moves = {t: np.where(rng.random(50) < 0.7, rng.normal(0, 0.02, 50), np.nan) for t in "abcdefg"}
+    moves |= {"twin1": moves["a"].copy(), "twin2": moves["a"].copy(), "flat": np.zeros(50), "few": np.append(rng.normal(0, 1, 9), [np.nan] * 41)}
+    rows = [(t, d, 10.0, float(10 * (1 + x))) for t, m in moves.items() for d, x in zip(days, m) if not np.isnan(x)]
+    got = {r.ticker: (r.peer, r.days, r.correlation) for r in stock_peers.closest_peers(_bars(spark, rows + rows[:20]), 15, block).collect()}
+    want = {}
+    for a in moves:
+        found = []
+        for b in moves:
+            both = ~np.isnan(moves[a]) & ~np.isnan(moves[b])
+            if a != b and both.sum() >= 15 and np.ptp(moves[a][both]) and np.ptp(moves[b][both]):
+                found.append((np.corrcoef(moves[a][both], moves[b][both])[0, 1], b, int(both.sum())))
+        if found:
+            want[a] = min((b, n, r) for r, b, n in found if r >= max(found)[0] - 1e-9)
+    assert {t: x[:2] for t, x in got.items()} == {t: x[:2] for t, x in want.items()}
+    assert all(got[t][2] == pytest.approx(want[t][2], abs=1e-9) for t in want)
+    assert got["a"][0] == "twin1" and "flat" not in got and "few" not in got
+
+
+def test_adjusted_odds_equal_numpy(spark):
+    # Made-up applications for the test; one race has denials only, and some amounts are not numbers.
+    rng = np.random.default_rng(4)
+    n = 600
+    race = rng.integers(0, 3, n)
+    amount, income = rng.integers(20, 900, n), rng.integers(10, 300, n)
+    x = np.column_stack([np.log(amount), np.log(income), *(race == k for k in range(3))]).astype(float)
+    denied = rng.random(n) < 1 / (1 + np.exp(-(x @ [0.4, -0.9, 0.5, 1.2, 0.1])))
+    names = ["White", "Other", None]
+    rows = [(str(a), str(i), names[r], loan_fairness.DENIED if d else "Loan originated") for a, i, r, d in zip(amount, income, race, denied)]
+    rows += [("5", "5", "Denied", loan_fairness.DENIED), ("NA", "5", "White", loan_fairness.DENIED), ("0", "5", "White", loan_fairness.DENIED), ("5", "5", "White", "Withdrawn")]
+    b = np.zeros(5)
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-(x @ b)))
+        b += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x, x.T @ (denied - p))
+    schema = "c05 string, c06 string, c43 string, c47 string"
+    got = {r.race: r for r in loan_fairness.denial_adjusted(spark.createDataFrame(rows, schema)).collect()}
+    for k, name in enumerate(names):
+        assert got[name].odds_ratio == pytest.approx(np.exp(b[2 + k] - b[2]), rel=1e-8)
+        assert (got[name].applications, got[name].denied) == ((race == k).sum(), denied[race == k].sum())
+    assert (got["Denied"].applications, got["Denied"].odds_ratio) == (1, None)
+    assert loan_fairness.denial_adjusted(spark.createDataFrame([], schema)).count() == 0
