@@ -81,36 +81,57 @@ def _set_number(shingles: np.ndarray) -> int:
 
 
 def _describe(width: int, percent: int):
-    """Per document its set's size and number; the leading classes once for each set that a task meets."""
+    """Per document its set's size and number, and the leading classes that a similar set shares at least."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        met: set[int] = set()
         for batch in batches:
-            sizes, numbers, keys, shared = [], [], [], []
+            sizes, numbers, shared = [], [], []
             for text in batch.column("text"):
                 shingles = shingle_set(text.as_py(), width)
-                number = _set_number(shingles) if len(shingles) else None
                 sizes.append(len(shingles))
-                numbers.append(number)
-                found, least = (None, None) if number is None or number in met else leading_classes(shingles, percent)
-                keys.append(None if found is None else found.view(np.int64))
-                shared.append(least)
-                met.add(number)
+                numbers.append(_set_number(shingles) if len(shingles) else None)
+                shared.append(leading_classes(shingles, percent)[1] if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id"),
                     batch.column("text_number"),
                     pa.array(sizes, pa.int64()),
                     pa.array(numbers, pa.int64()),
-                    pa.array(keys, pa.list_(pa.int64())),
                     pa.array(shared, pa.int32()),
                 ],
-                ["id", "text_number", "n_shingles", "set_number", "keys", "shared"],
+                ["id", "text_number", "n_shingles", "set_number", "shared"],
             )
 
     return run
 
 
+def _leading(width: int, percent: int):
+    """``key, set_number`` of the leading classes, once for each set that a task meets.
+
+    The rows are many, and most keys belong to one set.  Keys of 48 bits and
+    the set's number behind them leave little to write for the rows of one set;
+    a key that two classes share by chance only adds a candidate.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met: set[int] = set()
+        for batch in batches:
+            for start in range(0, batch.num_rows, 200):
+                keys, numbers = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+                for text in batch.column("text")[start : start + 200]:
+                    shingles = shingle_set(text.as_py(), width)
+                    number = _set_number(shingles) if len(shingles) else None
+                    if number is None or number in met:
+                        continue
+                    met.add(number)
+                    keys.append(leading_classes(shingles, percent)[0] & ~np.uint64(0xFFFF))
+                    numbers.append(np.full(len(keys[-1]), number, np.int64))
+                columns = [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(numbers))]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "set_number"])
+
+    return run
+
+
 def _sets(width: int):
     """The shingle sets themselves, for the documents that have a candidate."""
 
@@ -165,7 +186,7 @@ def _compare(percent: int):
     return run
 
 
-def _candidates(described: DataFrame) -> DataFrame:
+def _candidates(leading: DataFrame, sets: DataFrame) -> DataFrame:
     """``leader, set_number``: each set with the leaders that it has to be compared under.
 
     A set leaves its weakest leaders while these hold fewer than half of the
@@ -174,12 +195,12 @@ def _candidates(described: DataFrame) -> DataFrame:
     under_key = Window.partitionBy("key").orderBy("set_number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     weakest_first = Window.partitionBy("set_number").orderBy("classes", "leader").rowsBetween(Window.unboundedPreceding, 0)
     tied = (
-        described.select("set_number", "shared", F.explode("keys").alias("key"))
-        .select("set_number", "shared", F.min("set_number").over(under_key).alias("leader"))
+        leading.select("set_number", F.min("set_number").over(under_key).alias("leader"))
         .where("set_number > leader")
         .repartition("set_number")
         .groupBy("set_number", "leader")
-        .agg(F.count("*").alias("classes"), F.first("shared").alias("shared"))
+        .agg(F.count("*").alias("classes"))
+        .join(sets.select("set_number", "shared"), "set_number")
         .withColumn("left", F.sum("classes").over(weakest_first))
         .where("2 * left >= shared")
         .select("leader", "set_number")
@@ -215,14 +236,14 @@ def near_duplicate_components(
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     numbered = texts.withColumn("text_number", F.xxhash64("text"))
-    schema = "id long, text_number long, n_shingles long, set_number long, keys array<long>, shared int"
+    schema = "id long, text_number long, n_shingles long, set_number long, shared int"
     described = stored(numbered.mapInArrow(_describe(width, percent), schema), "shingle-sets")
     sets = (
         described.where("set_number is not null")
         .groupBy("set_number")
-        .agg(F.min("id").alias("first_id"), F.first("n_shingles").alias("n_shingles"))
+        .agg(F.min("id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("shared").alias("shared"))
     )
-    candidates = _candidates(described)
+    candidates = _candidates(texts.select("text").mapInArrow(_leading(width, percent), "key long, set_number long"), sets)
     needed = candidates.select("set_number").unionByName(candidates.select(F.col("leader").alias("set_number"))).distinct()
     wanted = sets.join(needed, "set_number").select("first_id").distinct()
     contents = (
@@ -242,7 +263,7 @@ def near_duplicate_components(
     linked = reached.join(lowest, "component").select("set_number", "linked_id")
     named = sets.join(linked, "set_number", "left").select("set_number", F.coalesce("linked_id", "first_id").alias("lowest_id"))
     return (
-        described.drop("keys", "shared")
+        described.drop("shared")
         .join(named, "set_number", "left")
         .select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("lowest_id", "id").alias("component_id"), "text_number")
     )
