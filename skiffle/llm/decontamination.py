@@ -110,7 +110,8 @@ def decontaminate(
     keyed = docs.select(F.struct("*").alias("row"), key.alias("key"), F.col(text_col).cast("string").alias("text"))
     hits = stored(benchmark_hits(keyed.select("key", "text"), items, window), "benchmark-hits")
     if remove == "documents":
-        return keyed.join(hits.select("key").distinct(), "key", "left_anti").select("row.*")
+        found = stored(hits.select("key").distinct(), "texts-with-hits")
+        return keyed.join(broadcast_if_small(found), "key", "left_anti").select("row.*")
     covered = F.flatten(F.transform(F.collect_set(F.struct("start", "width")), lambda x: F.sequence(x["start"], x["start"] + x["width"] - 1)))
     found = keyed.join(hits.groupBy("key").agg(F.array_distinct(covered).alias("hit_words")), "key", "left")
     pieces = F.regexp_extract_all("text", F.lit(f"({WORD}+(?:{NOT_WORD})?)"), F.lit(1))
