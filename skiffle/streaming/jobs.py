@@ -61,8 +61,11 @@ def _overwrite(path: str):
 
 
 def monthly_means_stream(readings: DataFrame, result_path: str, checkpoint: str) -> StreamingQuery:
-    """Running monthly count and mean of every pollutant, rewritten after each batch."""
-    rows = readings.where(F.col("date_local").isNotNull() & F.col("parameter_name").isNotNull())
+    """Running monthly count and mean of every pollutant, rewritten after each batch.
+
+    Readings without a day form a month of null, which only lends its spellings to the pollutants' names.
+    """
+    rows = readings.where(F.col("parameter_name").isNotNull())
     agg = rows.groupBy(canonical_key("parameter_name").alias("_pk"), F.trunc("date_local", "month").alias("month")).agg(
         F.min(trimmed("parameter_name")).alias("_ps"),
         F.count(F.lit(1)).alias("readings"),
@@ -74,7 +77,7 @@ def monthly_means_stream(readings: DataFrame, result_path: str, checkpoint: str)
 
 def monthly_means_result(spark: SparkSession, result_path: str) -> DataFrame:
     g = spark.read.parquet(result_path)
-    g = entity_label(g, "_pk", "_ps", "pollutant")
+    g = entity_label(g, "_pk", "_ps", "pollutant").where(F.col("month").isNotNull())
     mean = F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n"))
     return g.select("pollutant", "month", "readings", mean.alias("mean"))
 

@@ -119,3 +119,18 @@ def test_largest_move_stream_replaces_and_adds_ties(spark):
     assert got == [("aa", 4, "50.00%"), ("bb", 2, "50.00%"), ("bb", 3, "50.00%"), ("bb", 3, "50.00%")]
     batch = stocks.largest_move(spark.createDataFrame(a + b, schema))
     _same(jobs.largest_move_result(spark, out).select("ticker", "date", "change_pct"), batch)
+
+
+def test_names_of_undated_readings_count_in_the_stream(spark, tmp_path):
+    # Made-up readings for the test: the smallest spelling stands on a row without a day.
+    from datetime import date
+
+    from skiffle.plans import air
+    from skiffle.streaming import jobs
+
+    rows = spark.createDataFrame([("Lead", date(2001, 2, 3), 1.0), ("LEAD ", None, 5.0)], "parameter_name string, date_local date, arithmetic_mean float")
+    rows.write.parquet(str(tmp_path / "in"))
+    stream = jobs.read_stream(spark, str(tmp_path / "in"), rows.schema)
+    jobs.monthly_means_stream(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    got = jobs.monthly_means_result(spark, str(tmp_path / "out")).collect()
+    assert got == air.monthly_means(rows).collect() and got[0].pollutant == "LEAD"
