@@ -258,11 +258,11 @@ def uncovered_phrases(scored: DataFrame, phrases: DataFrame, percent: int = COVE
     """Drop phrases that mostly occur inside one longer phrase."""
     zero = F.lit(0).cast("long")
     inner = []
-    for length in range(3, WORDS + 1):
+    for length, has_length in ((3, F.col("w4") == 0), (4, F.col("w4") != 0)):
         for size in range(2, length):
             for first in range(length - size + 1):
-                codes = [F.col(CODES[first + k]) if k < size else zero for k in range(WORDS)]
-                inner.append(F.when(F.col(CODES[length - 1]) != 0 if length == WORDS else (F.col("w4") == 0) & (F.col("w3") != 0), F.struct(*[c.alias(n) for c, n in zip(codes, CODES)])))
+                codes = [(F.col(CODES[first + k]) if k < size else zero).alias(name) for k, name in enumerate(CODES)]
+                inner.append(F.when(has_length, F.struct(*codes)))
     around = phrases.where("w3 <> 0").select(F.explode(F.array_compact(F.array(*inner))).alias("p"), F.col("n"))
     around = around.groupBy("p").agg(F.max("n").alias("around")).select("p.*", "around")
     kept = F.col("around").isNull() | (F.lit(100).cast("decimal(3, 0)") * F.col("around") < F.lit(percent).cast("decimal(3, 0)") * F.col("a"))
