@@ -25,7 +25,8 @@ number of distinct feature combinations, not by the number of rows.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -53,7 +54,8 @@ MAX_LANES = 64
 SETS_PER_SLICE = 200_000
 # Largest error in a row's margin that a held-out fit from power sums may have.
 MARGIN_ERROR = 1e-10
-_TRIANGLE = [(0, 0), (0, 1), (0, 2), (1, 1), (1, 2), (2, 2)]
+# Features whose determinant is this small a part of the largest possible one count as collinear.
+COLLINEAR = 1e-13
 
 
 def fold_of(key: Column | str, k: int, seed: int = DEFAULT_SEED) -> Column:
@@ -240,73 +242,92 @@ def _distinct_sets(signatures: DataFrame) -> DataFrame:
     return signatures.groupBy("sig").agg(F.first("removed").alias("removed"))
 
 
+def _triangle(size: int) -> list[tuple[int, int]]:
+    return [(i, j) for i in range(size) for j in range(i, size)]
+
+
 def _sum_terms(x: list[Column], residual: Column, curvature: Column) -> list[Column]:
     """One row's part of the gradient (``g``) and of the upper Hessian triangle (``h``)."""
     return [(residual * a).alias(f"g{i}") for i, a in enumerate(x)] + [
-        (curvature * x[i] * x[j]).alias(f"h{i}{j}") for i, j in _TRIANGLE
+        (curvature * x[i] * x[j]).alias(f"h{i}{j}") for i, j in _triangle(len(x))
     ]
 
 
-def _block_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _block_sums(features: Sequence[str]):
     """Gradient and Hessian sums of one group of models over one block of patterns, per row."""
-    for batch in batches:
-        for row in batch.itertuples(index=False):
-            x = np.column_stack([row.patterns_pclass, row.patterns_sex_code, row.patterns_age])
-            y, w = np.asarray(row.patterns_label), np.asarray(row.patterns_w, float)
-            b = np.column_stack([row.models_b0, row.models_b1, row.models_b2])
-            p = 1.0 / (1.0 + np.exp(-(x @ b.T)))
-            g = (x * w[:, None]).T @ (y[:, None] - p)
-            products = np.column_stack([x[:, i] * x[:, j] for i, j in _TRIANGLE])
-            h = (products * w[:, None]).T @ (p * (1.0 - p))
-            yield pd.DataFrame(
-                {"sig": row.models_sig}
-                | {f"g{i}": g[i] for i in range(len(g))}
-                | {f"h{i}{j}": h[k] for k, (i, j) in enumerate(_TRIANGLE)}
-            )
-
-
-def _pattern_blocks(patterns: DataFrame, lanes: int) -> tuple[DataFrame, int]:
+    pairs = _triangle(len(features))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                x = np.column_stack([getattr(row, f"patterns_{f}") for f in features])
+                y, w = np.asarray(row.patterns_label), np.asarray(row.patterns_w, float)
+                b = np.column_stack([getattr(row, f"models_b{j}") for j in range(len(features))])
+                p = 1.0 / (1.0 + np.exp(-(x @ b.T)))
+                g = (x * w[:, None]).T @ (y[:, None] - p)
+                products = np.column_stack([x[:, i] * x[:, j] for i, j in pairs])
+                h = (products * w[:, None]).T @ (p * (1.0 - p))
+                yield pd.DataFrame(
+                    {"sig": row.models_sig}
+                    | {f"g{i}": g[i] for i in range(len(features))}
+                    | {f"h{i}{j}": h[k] for k, (i, j) in enumerate(pairs)}
+                )
+
+    return run
+
+
+def _pattern_blocks(patterns: DataFrame, lanes: int, features: Sequence[str]) -> tuple[DataFrame, int]:
     """The patterns in blocks of bounded size, one copy per lane, and the number of blocks."""
     n = max(1, -(-patterns.count() // PATTERNS_PER_BLOCK))
-    block = F.pmod(F.xxhash64(*PATTERN), F.lit(n)).cast("int").alias("block")
-    packed = patterns.select(block, F.struct(*PATTERN, "w").alias("p")).groupBy("block").agg(F.collect_list("p").alias("p"))
-    columns = [F.col(f"p.{c}").alias(f"patterns_{c}") for c in [*PATTERN, "w"]]
+    pattern = ["label", *features]
+    block = F.pmod(F.xxhash64(*pattern), F.lit(n)).cast("int").alias("block")
+    packed = patterns.select(block, F.struct(*pattern, "w").alias("p")).groupBy("block").agg(F.collect_list("p").alias("p"))
+    columns = [F.col(f"p.{c}").alias(f"patterns_{c}") for c in [*pattern, "w"]]
     return _persist(packed.select("block", *columns)).withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))), n
 
 
 def _refit(
-    sets: DataFrame, patterns: DataFrame, sums: PowerSums, tol: float, max_iter: int, margin_error: float = MARGIN_ERROR
+    sets: DataFrame,
+    patterns: DataFrame,
+    sums: PowerSums,
+    tol: float,
+    max_iter: int,
+    margin_error: float = MARGIN_ERROR,
+    features: Sequence[str] = FEATURES,
 ) -> DataFrame:
-    """Held-out coefficients ``sig, b0, b1, b2`` of every removal set.
+    """Held-out coefficients ``sig, b0, b1..`` of every removal set.
 
     They come from the power sums of the full fit where these are known to give
     all margins to within ``margin_error``.  The other sets, which move the fit
     far, are refitted over all patterns.
     """
-    near = _persist(series_fits(sets, FEATURES, sums))
+    near = _persist(series_fits(sets, features, sums))
     close = F.col("error") <= margin_error
     fitted = near.where(close).drop("error")
     far = near.where(~close).select("sig")
     n_far = far.count()
     if not n_far:
         return fitted
-    return fitted.unionByName(_refit_over_patterns(sets.join(far, "sig"), n_far, patterns, sums.beta, tol, max_iter))
+    return fitted.unionByName(_refit_over_patterns(sets.join(far, "sig"), n_far, patterns, sums, tol, max_iter, features))
 
 
 def _refit_over_patterns(
-    sets: DataFrame, n_sets: int, patterns: DataFrame, beta0: np.ndarray, tol: float, max_iter: int
+    sets: DataFrame, n_sets: int, patterns: DataFrame, start: PowerSums, tol: float, max_iter: int, features: Sequence[str]
 ) -> DataFrame:
-    """Held-out coefficients ``sig, b0, b1, b2`` of every removal set, by Newton steps from ``beta0``.
+    """Held-out coefficients ``sig, b0, b1..`` of every removal set, by Newton steps from the full fit.
 
     Groups of models meet blocks of patterns, and the sums are added up per
-    model.  What a set removes enters the same sums with a minus sign.
+    model.  What a set removes enters the same sums with a minus sign.  A step
+    that would change some row's margin by ``t`` is shortened to ``log(1 + t)``,
+    so that steps from afar don't overshoot.
     """
+    size = len(features)
     groups = -(-n_sets // MODELS_PER_GROUP)
     lanes = min(groups, MAX_LANES)
-    blocks, n_blocks = _pattern_blocks(patterns, lanes)
-    coef = [f"b{j}" for j in range(len(FEATURES))]
-    sums = [f"g{i}" for i in range(len(FEATURES))] + [f"h{i}{j}" for i, j in _TRIANGLE]
-    state = sets.select("sig", "removed", *[F.lit(float(b)).alias(c) for b, c in zip(beta0, coef, strict=True)])
+    blocks, n_blocks = _pattern_blocks(patterns, lanes, features)
+    coef = [f"b{j}" for j in range(size)]
+    sums = [f"g{i}" for i in range(size)] + [f"h{i}{j}" for i, j in _triangle(size)]
+    state = sets.select("sig", "removed", *[F.lit(float(b)).alias(c) for b, c in zip(start.beta, coef, strict=True)])
     for _ in range(max_iter):
         group = F.pmod(F.xxhash64("sig"), F.lit(groups)).cast("int").alias("group")
         packed = state.select(group, F.struct("sig", *coef).alias("m")).groupBy("group").agg(F.collect_list("m").alias("m"))
@@ -316,23 +337,25 @@ def _refit_over_patterns(
             *[F.col(f"m.{c}").alias(f"models_{c}") for c in ["sig", *coef]],
         )
         schema = "sig string, " + ", ".join(f"{c} double" for c in sums)
-        over_all = models.join(blocks, ["block", "lane"]).drop("block", "lane").mapInPandas(_block_sums, schema)
+        over_all = models.join(blocks, ["block", "lane"]).drop("block", "lane").mapInPandas(_block_sums(features), schema)
         gone = state.select("sig", *coef, F.explode("removed").alias("r"))
-        x = [F.col(f"r.{f}") for f in FEATURES]
+        x = [F.col(f"r.{f}") for f in features]
         p = sigmoid(sum((F.col(c) * a for c, a in zip(coef, x, strict=True)), F.lit(0.0)))
         count = -F.col("r.c").cast("double")
         removed = gone.select("sig", *_sum_terms(x, count * (F.col("r.label") - p), count * p * (F.lit(1.0) - p)))
         total = over_all.unionByName(removed).groupBy("sig").agg(*[F.sum(c).alias(c) for c in sums])
-        h = [[F.col(f"h{min(i, j)}{max(i, j)}") for j in range(3)] for i in range(3)]
-        step = F.array(*_solve3(h, [F.col(f"g{i}") for i in range(3)])).alias("step")
-        moved = state.join(total.select("sig", step), "sig").select(
-            "sig", "removed", *[(F.col(c) + F.get("step", F.lit(j))).alias(c) for j, c in enumerate(coef)],
+        h = [[F.col(f"h{min(i, j)}{max(i, j)}") for j in range(size)] for i in range(size)]
+        step = F.array(*_solve(h, [F.col(f"g{i}") for i in range(size)])).alias("step")
+        change = sum((F.abs(F.get("step", F.lit(j))) * F.lit(float(most)) for j, most in enumerate(start.largest)), F.lit(0.0))
+        stepped = total.select("sig", step).withColumn("part", F.when(change > 0, F.log1p(change) / change).otherwise(F.lit(1.0)))
+        moved = state.join(stepped, "sig").select(
+            "sig", "removed", *[(F.col(c) + F.get("step", F.lit(j)) * F.col("part")).alias(c) for j, c in enumerate(coef)],
             F.array_max(F.transform("step", F.abs)).alias("moved"),
             F.exists("step", lambda s: s.isNull() | F.isnan(s)).alias("singular"),
         )
         state = _persist(moved)
-        size = F.greatest(*[F.abs(c) for c in coef])
-        singular, moving = state.agg(F.count_if("singular"), F.count_if(F.col("moved") > tol * (F.lit(1.0) + size))).first()
+        largest = F.greatest(*[F.abs(c) for c in coef]) if size > 1 else F.abs(coef[0])
+        singular, moving = state.agg(F.count_if("singular"), F.count_if(F.col("moved") > tol * (F.lit(1.0) + largest))).first()
         if singular:
             raise FitError("a held-out fit has collinear features; no unique maximiser")
         if not moving:
@@ -398,22 +421,20 @@ def loo_heldout(
     )
 
 
-def _solve3(h: list[list[Column]], g: list[Column]) -> list[Column]:
-    """Solve a symmetric 3x3 system per row with Cramer's rule, as column expressions."""
+def _determinant(m: list[list[Column]]) -> Column:
+    if len(m) == 1:
+        return m[0][0]
+    terms = [m[0][j] * _determinant([row[:j] + row[j + 1 :] for row in m[1:]]) for j in range(len(m))]
+    return sum((-t if j % 2 else t for j, t in enumerate(terms[1:], start=1)), terms[0])
 
-    def det(m: list[list[Column]]) -> Column:
-        return (
-            m[0][0] * (m[1][1] * m[2][2] - m[1][2] * m[2][1])
-            - m[0][1] * (m[1][0] * m[2][2] - m[1][2] * m[2][0])
-            + m[0][2] * (m[1][0] * m[2][1] - m[1][1] * m[2][0])
-        )
 
-    d = det(h)
-    out = []
-    for j in range(3):
-        mj = [[g[i] if c == j else h[i][c] for c in range(3)] for i in range(3)]
-        out.append(F.try_divide(det(mj), d))
-    return out
+def _solve(h: list[list[Column]], g: list[Column]) -> list[Column]:
+    """Solve a small Hessian system per row with Cramer's rule, as column expressions; null where it is singular."""
+    size = len(g)
+    d = _determinant(h)
+    most = math.prod((h[i][i] for i in range(1, size)), start=h[0][0])
+    regular = F.when(d > most * F.lit(COLLINEAR), d)
+    return [_determinant([[g[i] if c == j else h[i][c] for c in range(size)] for i in range(size)]) / regular for j in range(size)]
 
 
 def loo_one_step(features: DataFrame) -> DataFrame:
@@ -445,7 +466,7 @@ def loo_one_step(features: DataFrame) -> DataFrame:
         ],
     )
     h = [[F.lit(float(hess_full[f"h{i}{j}"])) - F.col(f"r{i}{j}") for j in range(3)] for i in range(3)]
-    step = _solve3(h, [F.col(f"g{i}") for i in range(3)])
+    step = _solve(h, [F.col(f"g{i}") for i in range(3)])
     loo_coef = per_id.select(
         "passenger_id", *[(F.lit(float(beta[j])) - step[j]).alias(f"b{j}") for j in range(3)]
     )

@@ -22,6 +22,7 @@ from skiffle.models.passengers import (
     unlabelled_lines,
 )
 from skiffle.models.saved import LogisticModel
+from skiffle.models.selection import select_features
 from skiffle.session import fresh_path
 from skiffle.sources.tables import read_table
 
@@ -143,6 +144,11 @@ def cv_coefficient_spread(spark: SparkSession, tables_dir: str, k: int = 5) -> D
     )
 
 
+def cv_feature_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judge every set of features by leave-one-out, and store the best one's model for later scoring."""
+    return select_features(_features(spark, tables_dir), fresh_path(spark, "models", "passenger_selected"))
+
+
 def loo_heldout_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = V.loo_results_path(spark, tables_dir)
     return V.loo_heldout(_features(spark, tables_dir), path)
