@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 
 from skiffle.llm.licences import NOTICES, find_licences
 
@@ -13,17 +14,52 @@ def pairs(text):
     return set(zip(words, words[1:], strict=False))
 
 
+def parts_of(text):
+    paragraphs = re.split(r"\*/|\n[ \t\r*#/;%!|-]*(?=\n)", text)
+    found = text.split("\n") + paragraphs
+    for paragraph in paragraphs:
+        sentences = re.split(r"(?<=[.!?:])[\t-\r ]+", paragraph)
+        found += sentences + [f"{a} {b}" for a, b in zip(sentences, sentences[1:], strict=False)]
+    return found
+
+
 def by_hand(doc_id, text):
-    parts = set((text or "").split("\n")) | {x for x in re.split(r"\n[ \t\r]*\n", text or "") if "\n" in x}
+    """Each part of the text against every notice, without any pruning."""
     best = {}
-    for part in parts:
-        for licence, notice in NOTICES:
-            a, b = pairs(part), pairs(notice)
-            dice = 2 * len(a & b) / (len(a) + len(b)) if a else 0
-            if dice >= 0.8:
-                score, where = best.get(licence, (0, set()))
-                best[licence] = max(score, dice), where | {part}
-    return [(doc_id, licence, round(score, 9), len(where)) for licence, (score, where) in best.items()]
+    for part in {frozenset(pairs(x)) for x in parts_of(text or "")}:
+        scores = {(licence, notice): 2 * len(part & pairs(notice)) / (len(part) + len(pairs(notice))) for licence, notice in NOTICES}
+        for (licence, notice), dice in scores.items():
+            if dice >= 0.8 and dice == max(scores.values()):
+                score, which = best.get(licence, (0, set()))
+                best[licence] = max(score, dice), which | {notice}
+    return [(doc_id, licence, round(score, 9), len(which)) for licence, (score, which) in best.items()]
+
+
+def licences_in(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_licences(docs, spark.createDataFrame(NOTICES, "licence string, notice string")).collect()
+    return [{r["licence"] for r in found if r["doc_id"] == k} for k in range(len(texts))]
+
+
+def test_notices_amid_other_text(spark):
+    notice = {}
+    for licence, text in NOTICES:
+        notice[licence] = max(notice.get(licence, ""), text, key=len)
+    wrapped = "\n * ".join(textwrap.wrap(notice["MIT"], 70))
+    hashed = "\n# ".join(textwrap.wrap(notice["AGPL"], 60))
+    texts = [
+        f"/*\n * Copyright (c) 2021 Foo Bar\n *\n * {wrapped}\n *\n * The above notice stays.\n */\npackage foo;\nclass Bar {{}}",
+        "Copyright 2021 Foo Bar. Released under the MIT License.",
+        f"#!/bin/sh\n#\n# {hashed}\n#\nset -e",
+        "A long line of prose comes first. This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 "
+        "International License. More prose follows, and it goes on for a while.",
+        "The driver showed a license at the border. Permission was granted, and the software was released under pressure.",
+    ]
+    assert licences_in(spark, texts) == [{"MIT"}, {"MIT"}, {"AGPL"}, {"CC BY-NC"}, set()]
+
+
+def test_every_notice_grants_its_own_licence(spark):
+    assert licences_in(spark, [f"First words. {notice} Last words." for _, notice in NOTICES]) == [{licence} for licence, _ in NOTICES]
 
 
 def test_notices(spark):
