@@ -30,6 +30,9 @@ CONTEXT_CHARS = 400
 #: Compressed bytes per character from which a candidate is novel; random strings this short need 0.8 to 1.3,
 #: and strings put together from identifiers less than 0.7.
 NOVEL_BYTES = 0.75
+#: Share of its characters that a name has in common letter triples, at least. Of random strings with 16 characters
+#: fewer than 1 in 200 reach it.
+NAME_SHARE = 0.6
 
 #: Identifiers and values that surround secrets in code and configuration but are none.
 IDENTIFIERS = " ".join(
@@ -51,11 +54,38 @@ IDENTIFIERS = " ".join(
     understanding environment government information communication administration organization recommendation development relationship
     AWS_DEFAULT_REGION AWS_ACCESS_KEY_ID DATABASE_URL kubernetes-dashboard docker-compose XMLHttpRequest HttpServletRequest getServletContext
     handleSubmit onClick Button incoming outgoing practice established characteristic revolutionary ThreadPool deployment production
+    system memory kernel device driver module network protocol socket channel thread process signal event queue stack table column
+    value field name type class method member object instance reference pointer offset length width height weight color style layout
+    page window screen button label image video audio picture graph chart matrix vector point line shape circle square triangle
+    read write open close start stop begin finish load save store fetch push pull merge split join search replace match check test
+    make take give keep find show hide move copy print parse build compile execute launch install upgrade download upload
+    first second third last next previous parent child left right upper lower inner outer front back before after above below
+    hour minute month year today date time zone local global shared common simple complex single double multiple partial total
+    error warning failure success unknown invalid missing empty broken blocked locked cached pending running waiting stopped
+    people company business market product price order payment account history language science nature water energy health school
+    thing think through though thought would could should which while where there these those other another every always never
+    hydro bio physic chem graph logy metry scope struct spect tract script ject press form port
     user-defined well-known self-contained high-level third-party open-source long-term state-of-the-art
     """.split()
 )
 
 
+_TRIPLES = frozenset(word[k : k + 3] for word in re.findall("[a-z]+", IDENTIFIERS.lower()) for k in range(len(word) - 2))
+
+
+def reads_as_name(candidate: str) -> bool:
+    """Whether a string is made of words, seen or not: most of it lies in letter triples that common identifiers have.
+
+    A compressor gains nothing from such short matches, so it takes a rare word for a random string.
+    """
+    plain, covered, reached = candidate.lower(), 0, 0
+    for k in range(len(plain) - 2):
+        if plain[k : k + 3] in _TRIPLES:
+            covered += k + 3 - max(k, reached)
+            reached = k + 3
+    return covered >= NAME_SHARE * sum(map(str.isalnum, plain))
+
+
 def _compressor() -> zstandard.ZstdCompressor:
     words = zstandard.ZstdCompressionDict(IDENTIFIERS.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(level=9, dict_data=words, write_content_size=False, write_checksum=False, write_dict_id=False)
@@ -84,7 +114,7 @@ def find_secrets(text: str | None, compressor: zstandard.ZstdCompressor) -> list
         if reached > start or not SENSITIVE.search(text, max(0, start - SENSITIVE_CHARS), start):
             continue
         around = text[max(0, start - CONTEXT_CHARS) : start] + text[end : end + CONTEXT_CHARS]
-        if novelty(compressor, around, m[0]) >= NOVEL_BYTES:
+        if novelty(compressor, around, m[0]) >= NOVEL_BYTES and not reads_as_name(m[0]):
             found.append((start, 3, end))
     return [(KINDS[kind], start, end) for start, kind, end in sorted(found)]
 
@@ -107,7 +137,8 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``access`` an access key id, ``hex`` a long hexadecimal number.  ``novel``
     spans touch none of these: they stand close behind a sensitive word, and a
     Zstandard compressor that was primed with common identifiers and has read
-    the surrounding text can hardly shorten them.  Null and empty texts have an
+    the surrounding text can hardly shorten them, though they don't read as
+    names.  Null and empty texts have an
     empty array.  Repeated rows are kept, other columns ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import string
 
-from skiffle.llm.secret_scan import KINDS, _compressor, find_secrets, scan_secrets, span_list
+from skiffle.llm.secret_scan import IDENTIFIERS, KINDS, _compressor, find_secrets, scan_secrets, span_list
 
 
 def known_shapes(text):
@@ -49,6 +50,22 @@ def test_novel_strings_without_digits():
         assert find_secrets(f"{prose} the private key {name} and so on", compressor) == [], name
 
 
+def test_names_that_the_dictionary_lacks():
+    """Rare words, paths and identifiers are no secrets; nearly all random strings (made up for the test) are."""
+    compressor = _compressor()
+    prose = "The service reads its settings when it starts. " * 5
+    novel = lambda value: bool(find_secrets(f"{prose} the private key {value} and so on", compressor))
+    names = """photosynthetically thermodynamically microarchitecture kube-system-namespace src/components/Widget/index
+        electroencephalogram counterrevolutionary incomprehensible misinterpretation uncharacteristically
+        calculateShippingCosts OrderFulfilmentWorker customer_billing_address MAX_UPLOAD_RETRIES infra/terraform/staging/main
+        restart-unhealthy-pods""".split()
+    assert not any(word in IDENTIFIERS for word in names)
+    assert [name for name in names if novel(name)] == []
+    draw = random.Random(5)
+    for letters in (string.ascii_letters + string.digits, string.ascii_letters, string.ascii_lowercase + "234567"):
+        assert sum(novel("".join(draw.choices(letters, k=20))) for _ in range(500)) >= 490, letters
+
+
 def test_rows(spark):
     text = 'é password = "hunter2hunter2" x'
     rows = [(1, None, "a"), (2, "", "b"), (3, text, "c"), (3, text, "c"), (None, "y " * 100_000 + text, "d")]
