@@ -9,10 +9,12 @@ passage if another text has it.  How far a suffix agrees with its neighbours in
 sorted order bounds the runs that can have a copy at all.
 
 The suffixes are sorted by Spark over ranges, so one passage that a third of
-all texts share is spread over many tasks.  Places that are spread like this
-are sorted once more by the words before them, and the runs still possible are
-counted over all tasks.  Suffixes whose first words occur nowhere else are left
-out before the sort.
+all texts share is spread over many tasks.  A task knows all copies of a run
+unless the words behind the place agree with the first or last suffix that it
+holds.  Places with such runs are sorted once more, by the words before them,
+which settles most of the rest in the same way; what remains is counted over
+all tasks.  Suffixes whose first words occur nowhere else are left out before
+the sort.
 """
 
 from __future__ import annotations
@@ -77,6 +79,22 @@ def _anchors(min_words: int):
     return run
 
 
+def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Places whose anchor several texts have, from rows sorted by anchor and key.
+
+    The first and last anchor of a batch may go on elsewhere, so their places stay.
+    """
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        anchors, keys = batch.column("anchor").to_numpy(), batch.column("key").to_numpy()
+        opens = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
+        ends = np.append(opens[1:], len(anchors))
+        several = keys[opens] != keys[ends - 1]
+        several[[0, -1]] = True
+        yield batch.filter(pa.array(np.repeat(several, ends - opens)))
+
+
 def _suffixes(min_words: int):
     """The words to the right and left of each kept place, as 16-bit codes; zeros stand beyond the text's ends."""
 
@@ -127,6 +145,12 @@ def _agreement(codes: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     return most
 
 
+def _edge_agreement(codes: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    """Number of words that a row can share with rows of its anchor beyond these, which are sorted by anchor and ``codes``."""
+    first, last = (np.where(anchors == anchors[edge], _matched(codes, codes[[edge]]), 0) for edge in (0, -1))
+    return np.maximum(first, last).astype(np.int32)
+
+
 class _Suffixes:
     """Columns of sorted suffixes as arrays."""
 
@@ -199,21 +223,22 @@ _COUNTED = pa.schema([*_SPAN, ("run", pa.int64()), ("lowest", pa.int64()), ("hig
 
 
 def _settle(min_words: int):
-    """Spans of the suffixes whose anchor is in this task only; the others are passed on with the words they can share to the right."""
+    """Spans that suffixes of a task show together.
 
-    def settled(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        if rows.num_rows > 1:
-            suffixes = _Suffixes(rows)
-            reach = _Reach(suffixes, min_words)
-            for offset, found, _, lowest, highest in suffixes.runs(min_words, _agreement(suffixes.right, suffixes.anchor), suffixes.at):
-                reach.add(found[lowest != highest], offset)
-            yield from _batches(reach.columns(), _SETTLED)
+    Suffixes whose anchor other tasks may have are passed on too, with the words to the right that they can share there.
+    """
 
-    def passed_on(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        if rows.num_rows:
-            suffixes = _Suffixes(rows)
+    def settled(rows: pa.Table, pass_on: bool = False) -> Iterator[pa.RecordBatch]:
+        if not rows.num_rows:
+            return
+        suffixes = _Suffixes(rows)
+        reach = _Reach(suffixes, min_words)
+        for offset, found, _, lowest, highest in suffixes.runs(min_words, _agreement(suffixes.right, suffixes.anchor), suffixes.at):
+            reach.add(found[lowest != highest], offset)
+        yield from _batches(reach.columns(), _SETTLED)
+        if pass_on:
             columns = {x: rows.column(x) for x in ("key", "doc_id", "anchor", "at", "right", "left")}
-            yield from _batches(columns | {"after": pa.array(_agreement(suffixes.right, suffixes.anchor))}, _SETTLED)
+            yield from _batches(columns | {"after": pa.array(_edge_agreement(suffixes.right, suffixes.anchor))}, _SETTLED)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.Table | None = None
@@ -228,21 +253,21 @@ def _settle(min_words: int):
                 rows = pa.concat_tables([held, rows])
             anchors = rows.column("anchor").to_numpy()
             first, last = np.searchsorted(anchors, shared, "right"), np.searchsorted(anchors, anchors[-1], "left")
-            yield from passed_on(rows.slice(0, first))
+            yield from settled(rows.slice(0, first), pass_on=True)
             yield from settled(rows.slice(first, max(0, last - first)))
             held = rows.slice(max(first, last))
             if held.num_rows > HELD_ROWS:
                 shared = int(anchors[-1])
-                yield from passed_on(held)
+                yield from settled(held, pass_on=True)
                 held = held.slice(0, 0)
         if held is not None:
-            yield from passed_on(held)
+            yield from settled(held, pass_on=True)
 
     return run
 
 
 def _count_runs(min_words: int):
-    """Spans that suffixes of a task show together, and each of their runs once for the other tasks."""
+    """Spans that suffixes of a batch show together, and once each run that other batches may have too."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -250,17 +275,18 @@ def _count_runs(min_words: int):
                 continue
             suffixes = _Suffixes(pa.Table.from_batches([batch]))
             reach = _Reach(suffixes, min_words)
-            after = batch.column("after").to_numpy()
+            after, beyond = batch.column("after").to_numpy(), _edge_agreement(suffixes.left, suffixes.anchor)
             for offset, found, runs, lowest, highest in suffixes.runs(min_words, after, _agreement(suffixes.left, suffixes.anchor)):
-                several = lowest != highest
+                several, elsewhere = lowest != highest, beyond[found] >= offset
                 reach.add(found[several], offset)
-                once = several & np.concatenate([[True], runs[1:] != runs[:-1]])
+                once = several & elsewhere & np.concatenate([[True], runs[1:] != runs[:-1]])
                 yield from _batches({"run": pa.array(runs[once]), "lowest": pa.array(lowest[once]), "highest": pa.array(highest[once])}, _COUNTED)
-                alone = found[~several]
+                single = ~several & elsewhere
+                alone = found[single]
                 start = suffixes.at[alone] - offset
                 columns = {"key": pa.array(suffixes.key[alone]), "doc_id": suffixes.doc_id.take(pa.array(alone))}
                 columns |= {"start": pa.array(start, pa.int32()), "end": pa.array(start + min_words, pa.int32())}
-                columns |= {"run": pa.array(runs[~several]), "lowest": columns["key"], "highest": columns["key"]}
+                columns |= {"run": pa.array(runs[single]), "lowest": columns["key"], "highest": columns["key"]}
                 yield from _batches(columns, _COUNTED)
             yield from _batches(reach.columns(), _COUNTED)
 
@@ -298,13 +324,13 @@ def repeated_passages(
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"), group.alias("group"))
     texts = texts.withColumn("key", F.xxhash64("doc_id", "text"))
     anchors = stored(texts.select("key", "group", "text").mapInArrow(_anchors(min_words), "key long, anchor long, at int"), "anchors")
-    lowest, highest = F.min("key"), F.max("key")
-    shared = anchors.groupBy("anchor").agg(lowest.alias("a"), highest.alias("b")).where("a != b").select("anchor")
+    order = ["anchor", "key", "at"]
     places = (
-        anchors.join(shared, "anchor")
-        .distinct()
+        anchors.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .mapInArrow(_shared, anchors.schema)
         .groupBy("key")
-        .agg(F.collect_list(F.struct("at", "anchor")).alias("found"))
+        .agg(F.collect_set(F.struct("at", "anchor")).alias("found"))
         .select("key", F.col("found.at").alias("places"), F.col("found.anchor").alias("anchors"))
     )
     suffixes = stored(

@@ -43,6 +43,31 @@ def test_matches_window_search(spark):
     assert found == wanted
 
 
+@pytest.fixture
+def small_batches(spark):
+    """Arrow batches of a few rows, so that copies of a run lie in many of them."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "7")
+    yield
+    spark.conf.set(setting, before)
+
+
+def test_frequent_passage_over_many_batches(spark, monkeypatch, small_batches):
+    """A third of the texts hold one passage, with few different words around it, so runs at its ends agree by chance."""
+    monkeypatch.setattr(passages, "HELD_ROWS", 0)
+    draw = random.Random(8)
+    passage = [f"p{k}" for k in range(58)]
+    rows = []
+    for number in range(240):
+        around = [[draw.choice("abc") if draw.random() < 0.8 else f"u{number}x{k}" for k in range(60)] for _ in range(2)]
+        inner = passage if number % 3 == 0 else passage[draw.randrange(12) :] if number % 3 == 1 else passage[: draw.randrange(40, 58)]
+        rows.append((number, " ".join(around[0] + inner + around[1])))
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    found = {r["doc_id"]: {k for p in r["passages"] for k in range(p["start"], p["end"])} for r in repeated_passages(frame).collect()}
+    assert found == {doc_id: places for doc_id, places in by_windows(rows, 50).items() if places}
+
+
 @pytest.mark.parametrize("held_rows", [50_000, 0])
 def test_copies_far_apart_in_sorted_order(spark, monkeypatch, held_rows):
     """Pairs share passages whose last words many others have too, and one text repeats a passage that another has once."""
