@@ -19,11 +19,14 @@ from skiffle.models.passengers import (
     parse_lines,
     quarantined_lines,
     split_lines,
+    tag_lines,
     unlabelled_lines,
 )
 from skiffle.models.saved import LogisticModel
 from skiffle.models.selection import select_features
+from skiffle.operators.relational import holdout_by_key
 from skiffle.session import fresh_path
+from skiffle.sources.csv import text_scan
 from skiffle.sources.tables import read_table
 
 
@@ -50,6 +53,16 @@ def passenger_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFram
     return quarantined_lines(_lines(spark, tables_dir))
 
 
+def profile_file(spark: SparkSession, path: str) -> DataFrame:
+    """What a delivered passenger file holds, before anything is loaded from it.
+
+    One row per ``status`` (``ok``, ``header`` or the first failed check) with
+    the number of its lines and the smallest of them as an example.
+    """
+    lines = text_scan(spark, path).select(F.lit(None).cast("bigint").alias("line_id"), F.col("value").alias("line"))
+    return tag_lines(lines).groupBy("status").agg(F.count("*").alias("lines"), F.min("line").alias("example"))
+
+
 def passenger_load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all lines into a typed table, then list the fields whose values it lost."""
     return load_rejects(load_typed(_lines(spark, tables_dir), fresh_path(spark, "tables", "passenger_fields")))
@@ -144,6 +157,16 @@ def cv_coefficient_spread(spark: SparkSession, tables_dir: str, k: int = 5) -> D
     )
 
 
+def cv_unseen_class(spark: SparkSession, tables_dir: str, pclass: float = 3.0) -> DataFrame:
+    """Whether the classifier carries over to a travel class that it has never seen.
+
+    It is fitted on the passengers of all other classes and judged on those of ``pclass``.
+    """
+    unseen, others = holdout_by_key(_features(spark, tables_dir), "pclass", pclass)
+    fit, _ = V.full_fit(others)
+    return V.confusion_report(V.score_rows(unseen, fit.coefficients))
+
+
 def cv_feature_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge every set of features by leave-one-out, and store the best one's model for later scoring."""
     return select_features(_features(spark, tables_dir), fresh_path(spark, "models", "passenger_selected"))
@@ -274,6 +297,8 @@ def _train_filter(train: str) -> str:
         return "fold <> it.m"
     if train == "single_fold":
         return "fold = CASE WHEN it.m = 0 THEN 1 ELSE 0 END"
+    if train == "other_classes":
+        return "pclass <> 3"
     raise ValueError(train)
 
 
@@ -305,7 +330,7 @@ coef AS (
 
 def _scored_sql(k: int, train: str) -> str:
     """``_fits_sql`` plus ``scored``: each row under the model of its own fold (or the one model)."""
-    fold_match = "TRUE" if train == "all" else "coef.m = feats.fold"
+    fold_match = {"all": "TRUE", "other_classes": "feats.pclass = 3"}.get(train, "coef.m = feats.fold")
     return _fits_sql(k, train) + f""",
 scored AS (
   SELECT feats.*, p AS probability, CASE WHEN p >= 0.5 THEN 1.0 ELSE 0.0 END AS predicted
@@ -395,7 +420,7 @@ SCORES_SQL = _scored_sql(1, "all") + """
 SELECT line_id, passenger_id, label, probability, predicted FROM scored
 """
 
-CONFUSION_COUNTS_SQL = _scored_sql(1, "all") + f""",
+_CONFUSION = f""",
 c AS (SELECT {_COUNTS} FROM scored)
 SELECT tp, tn, fp, fn,
   CAST(tp + tn AS DOUBLE) / NULLIF(tp + tn + fp + fn, 0) AS accuracy,
@@ -407,6 +432,9 @@ SELECT tp, tn, fp, fn,
 FROM c
 """
 
+CONFUSION_COUNTS_SQL = _scored_sql(1, "all") + _CONFUSION
+UNSEEN_CLASS_SQL = _scored_sql(1, "other_classes") + _CONFUSION
+
 ROC_AUC_SQL = _per_fold_sql(1, "all") + """
 SELECT auc, auc_probability FROM folds
 """
@@ -487,6 +515,19 @@ SELECT feature, min(coef) AS min_coef, max(coef) AS max_coef, avg(coef) AS mean_
 FROM long GROUP BY feature
 """
 
+FILE_PROFILE_SQL = _SPLIT.replace("ok AS (", "unused AS (") + r"""
+SELECT CASE
+    WHEN f[1] = 'PassengerId' THEN 'header'
+    WHEN len(f) < 6 THEN 'too_few_fields'
+    WHEN NOT regexp_matches(f[1], '\A-?[0-9]+\z') OR TRY_CAST(f[1] AS BIGINT) IS NULL THEN 'bad_passenger_id'
+    WHEN f[2] NOT IN ('0', '1') THEN 'bad_label'
+    WHEN NOT regexp_matches(f[3], '\A-?[0-9]+(\.[0-9]+)?\z') THEN 'bad_class'
+    WHEN NOT regexp_matches(f[6], '\A(-?[0-9]+(\.[0-9]+)?)?\z') THEN 'bad_age'
+    ELSE 'ok'
+  END AS status, count(*) AS lines, min(line) AS example
+FROM s GROUP BY status
+"""
+
 # Passengers whose outcome is '?' or empty, scored by the fit on all others.
 OUTCOME_FORECAST_SQL = _fits_sql(1, "all") + r""",
 split AS (

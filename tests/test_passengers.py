@@ -37,11 +37,12 @@ from tests.oracle import assert_matches
         (P.loo_heldout_probabilities, P.LOO_HELDOUT_SQL),
         (P.cv_leave_one_out, P.LEAVE_ONE_OUT_SQL),
         (P.cv_report_all, P.CV_REPORT_ALL_SQL),
+        (P.cv_unseen_class, P.UNSEEN_CLASS_SQL),
         (P.cv_coefficient_spread, P.CV_COEFFICIENT_SPREAD_SQL),
     ],
     ids=[
         "parse", "features", "folds", "fold_sizes", "quarantine", "rejects", "forecast", "fit", "scores", "confusion", "roc",
-        "cv3", "cv5", "cv10", "fold_results", "single_fold", "weighted", "loo_heldout", "loo", "report_all", "coef_spread",
+        "cv3", "cv5", "cv10", "fold_results", "single_fold", "weighted", "loo_heldout", "loo", "report_all", "unseen_class", "coef_spread",
     ],
 )
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
@@ -290,6 +291,15 @@ def test_typed_load_lists_lost_values(spark, tmp_path):
     }
 
 
+def test_file_profile(spark, tmp_path):
+    # Made-up passenger lines for the test.
+    lines = ["PassengerId,Outcome,Class,Name,Sex,Age", "2,1,3,Roe,male,4", "1,0,3,Doe,male,", "", "3,1,3,Poe,male,3d", "4,1"]
+    (tmp_path / "part-1.csv").write_text("\n".join(lines[:3]) + "\n")
+    (tmp_path / "part-2.csv").write_text("\n".join(lines[3:]))
+    found = {tuple(r) for r in P.profile_file(spark, str(tmp_path)).collect()}
+    assert found == {("header", 1, lines[0]), ("ok", 2, lines[2]), ("too_few_fields", 2, ""), ("bad_age", 1, lines[4])}
+
+
 def test_stored_model_forecasts_open_outcomes(spark, sf_tiny, tmp_path):
     # Made-up passenger lines for the test: open outcomes, one of them twice, and lines with other faults too.
     rows = ['5,?,3,"Doe, J",male,30', "6,,1,Roe,female,", '5,?,3,"Doe, J",male,30', "7,?,x,Poe,male,3", "8,1,3,Known,male,3", "x,?,3,Poe,male,3"]
