@@ -3,18 +3,19 @@
 A word's probability is that of its class after the previous word's class,
 times its share of its class.  Frequent words are dealt to classes by exchange
 clustering: each word moves to the class that raises the likelihood of the
-training text most, until few would move.  All other words share one class,
-with probabilities from their counts, and the end of a text is a class of its
-own.
+training text most, until few would move.  Then every other word takes the
+class that the words beside it speak for.  Where they speak for none, it stays
+in a class that also holds words never seen.  The end of a text is a class of
+its own.
 
 A word is frequent when it occurs at least ``FREQUENT_COUNT`` times and makes up
 at least ``FREQUENT_SHARE`` of the training tokens, so there are at most 1 / FREQUENT_SHARE of them at any size and they can
-be sent to every task.  The counts of all other words stay distributed: tasks
-send the words that they meet to the parts of the vocabulary that hold them.
+be sent to every task.  The classes of all words stay in a table, which is joined with the distinct words of each block of texts.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -32,8 +33,9 @@ CLASSES = 48
 ROUNDS = 10
 #: Of a class's successors, the share of probability taken from the classes' overall frequencies.
 BACKOFF = 0.02
-#: Words in one part of the distributed vocabulary.
-PART_WORDS = 250_000
+#: Characters of text whose words are looked up together, and blocks of that size that a task takes on.
+BLOCK_CHARACTERS = 4_000_000
+TASK_BLOCKS = 4
 #: Distinct words or word pairs that a task counts before it passes them on.
 HELD_COUNTS = 1_000_000
 END = np.uint64(0x5D1E0F7E87)
@@ -205,123 +207,70 @@ def cluster(bigrams: DataFrame, words: int, frequencies: np.ndarray) -> tuple[np
     return classes, successions()
 
 
-@dataclass(frozen=True)
-class Model:
-    words: Words
-    classes: np.ndarray
-    #: log10 probability of a class after another
-    follows: np.ndarray
-    #: log10 probability of each word number in its class; for rare words of one with count 0
-    emits: np.ndarray
-    #: log10 of each word number's training count + 1; 0 for rare words
-    counted: np.ndarray
-    parts: int
-
-
-def _local(model: Model, tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per text what is known without the vocabulary: tokens, known tokens, base and model sums; and which tokens are rare."""
-    numbers = model.words.numbers(tokens)
-    classes = model.classes[numbers]
-    previous = np.append(len(model.follows) - 1, classes[:-1])
-    starts = np.cumsum(lengths) - lengths
-    rare = numbers == model.words.rare
-    known = ~rare & (model.counted[numbers] > 0)
-    score = model.follows[previous, classes] + model.emits[numbers]
-    sums = [np.add.reduceat(x, starts) for x in (known.astype(float), model.counted[numbers], score)]
-    return np.stack([lengths.astype(float), *sums], axis=1), rare
-
+def _contexts(words: Words, classes: np.ndarray, count: int):
+    """How often each rare word follows a class (its context is the class) or stands before one (the class + ``count``).
 
-_LOOKUP = "part int, asks boolean, keys array<long>, lengths array<int>, words binary, figures binary"
-
-
-def _requests(model: Model):
-    """For each part of the vocabulary the rare words of many texts; the texts' own figures travel with one of them."""
+    ``near`` has a number for each context of a word: how often it occurs, times 2 * ``count``, plus the context.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 4_000):
-                some = batch.slice(start, 4_000)
-                tokens, lengths = _tokens(some.column("text"))
-                figures, rare = _local(model, tokens, lengths)
-                owner = np.repeat(np.arange(len(lengths)), lengths)[rare]
-                words = tokens[rare]
-                part = (words % np.uint64(model.parts)).astype(np.int64)
-                order = np.argsort(part, kind="stable")
-                words, owner = words[order], owner[order]
-                ends = np.searchsorted(part[order], np.arange(model.parts + 1))
-                keys = some.column("key").to_numpy(zero_copy_only=False)
-                bearer = int(keys[0]) % model.parts
-                for k in range(model.parts):
-                    asked = slice(ends[k], ends[k + 1])
-                    if k != bearer and ends[k] == ends[k + 1]:
-                        continue
-                    count = np.bincount(owner[asked], minlength=len(lengths))
-                    sent = np.arange(len(lengths)) if k == bearer else np.flatnonzero(count)
-                    own = figures.tobytes() if k == bearer else None
-                    row = [[k], [True], [keys[sent]], [count[sent].astype(np.int32)], [words[asked].tobytes()], [own]]
-                    yield _lookup_row(row)
+            for start in range(0, batch.num_rows, 2_000):
+                tokens = _tokens(batch.column("text")[start : start + 2_000])[0]
+                numbers = words.numbers(tokens)
+                found = classes[numbers]
+                rare = np.flatnonzero(numbers == words.rare)  # never the last token, which is an end
+                distinct, own = np.unique(tokens[rare], return_inverse=True)
+                before = np.append(count - 1, found[:-1])[rare] if len(rare) else rare
+                pairs = np.concatenate([own * 2 * count + before, own * 2 * count + count + found[rare + 1]])
+                pairs, n = _count(pairs)
+                starts = np.searchsorted(pairs, np.arange(len(distinct) + 1) * 2 * count)
+                near = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(n * 2 * count + pairs % (2 * count), pa.int64()))
+                yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), near], ["value", "near"])
 
     return run
 
 
-def _lookup_row(row: list) -> pa.RecordBatch:
-    types = [pa.int32(), pa.bool_(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.binary()]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(x, kind) for x, kind in zip(row, types, strict=True)], ["part", "asks", "keys", "lengths", "words", "figures"]
-    )
-
+def _likeliest(successions: np.ndarray, sizes: np.ndarray):
+    """The class of each rare word: the one that raises the likelihood most, if by more than it takes to name a class."""
+    count = len(successions)
+    follows = np.log(_follows(successions))
+    gains = np.concatenate([follows, follows.T])
+    gains = gains - gains[:, [count - 2]]
+    share = np.log(np.maximum(sizes, 1)) - np.log(max(sizes[count - 2], 1))
+    closed = np.where(sizes > 0, 0.0, np.inf)
+    closed[count - 2 :] = -np.log(count), np.inf
 
-def _vocabulary_parts(parts: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = batch.column("value").to_numpy().view(np.uint64)
-            counts = batch.column("n").to_numpy()
-            part = (words % np.uint64(parts)).astype(np.int64)
-            for k in np.unique(part):
-                own = part == k
-                yield _lookup_row([[k], [False], [None], [None], [words[own].tobytes()], [counts[own].tobytes()]])
+            for start in range(0, batch.num_rows, 1_000):
+                some = batch.slice(start, 1_000)
+                n, context = np.divmod(some.column("near").flatten().to_numpy(), 2 * count)
+                lengths = np.diff(some.column("near").offsets.to_numpy())
+                starts = np.cumsum(lengths) - lengths
+                total = np.add.reduceat(np.where(context < count, n, 0), starts)
+                gain = np.add.reduceat(gains[context] * n[:, None], starts) - total[:, None] * share - closed
+                yield pa.RecordBatch.from_arrays(
+                    [some.column("value"), pa.array(total), pa.array(gain.argmax(axis=1))], ["value", "n", "class"]
+                )
 
     return run
 
 
-def _answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums over the rare words of each text; a part's vocabulary comes before the requests to it."""
-    part, words, counts, ready = None, [], [], None
-    for batch in batches:
-        for at in range(batch.num_rows):
-            row = {name: batch.column(name)[at] for name in batch.schema.names}
-            if row["part"].as_py() != part:
-                part, words, counts, ready = row["part"].as_py(), [np.empty(0, np.uint64)], [np.empty(0, np.int64)], None
-            asked = np.frombuffer(row["words"].as_py(), np.uint64)
-            if not row["asks"].as_py():
-                words.append(asked)
-                counts.append(np.frombuffer(row["figures"].as_py(), np.int64))
-                continue
-            if ready is None:
-                all_words, all_counts = np.concatenate(words), np.concatenate(counts)
-                order = np.argsort(all_words)
-                ready = np.append(all_words[order], np.uint64(0)), np.append(all_counts[order], 0)
-            place = np.searchsorted(ready[0][:-1], asked)
-            found = np.where(ready[0][place] == asked, ready[1][place], 0)
-            keys, lengths = (row[x].values.to_numpy() for x in ("keys", "lengths"))
-            ends = np.cumsum(lengths)
-            sums = [np.append(0.0, np.cumsum(x)) for x in (np.log10(found + 1.0), found > 0)]
-            logs, known = (x[ends] - x[ends - lengths] for x in sums)
-            own = row["figures"].as_py()
-            figures = np.frombuffer(own).reshape(-1, 4) if own else np.zeros((len(keys), 4))
-            columns = [figures[:, 0], figures[:, 1] + known, figures[:, 2] + logs, figures[:, 3] + logs]
-            copies = np.full(len(keys), int(own is not None))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys), pa.array(copies), *map(pa.array, columns)], ["key", "copies", "tokens", "known", "base", "score"]
-            )
-
-
-def train(texts: DataFrame, vocabulary: DataFrame) -> tuple[Model, int, int]:
-    """The model of ``texts`` given its word counts, the number of training tokens and that of distinct ones."""
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+def _follows(successions: np.ndarray) -> np.ndarray:
+    """Probability of each class after another."""
+    overall = successions.sum(axis=0) + 1.0
+    follows = (successions + BACKOFF) / (successions.sum(axis=1, keepdims=True) + BACKOFF * len(successions))
+    return (1 - BACKOFF) * follows + BACKOFF * overall / overall.sum()
+
+
+def word_classes(texts: DataFrame, vocabulary: DataFrame, total: int) -> tuple[DataFrame, int]:
+    """``value, n, class`` of every word of ``texts``, given their counts, and the number of classes.
+
+    The last class is that of the end, the one before it that of words whose neighbours speak for no other.
+    """
     end = int(END.view(np.int64))
     often = vocabulary.where((F.col("n") >= max(FREQUENT_COUNT, FREQUENT_SHARE * total)) & (F.col("value") != end)).collect()
-    end_count = sum(row["n"] for row in vocabulary.where(F.col("value") == end).collect())
     hashes = np.array([row["value"] for row in often], np.int64).view(np.uint64)
     order = np.argsort(hashes)
     words = Words(hashes[order], np.array([row["n"] for row in often], np.int64)[order])
@@ -329,16 +278,99 @@ def train(texts: DataFrame, vocabulary: DataFrame) -> tuple[Model, int, int]:
     pairs = _counts(texts, words.pairs)
     bigrams = pairs.select(F.expr(f"value div {width}").alias("a"), (F.col("value") % width).alias("b"), "n")
     classes, successions = cluster(bigrams, words.rare, words.counts)
-    rare_count = total - end_count - int(words.counts.sum())
-    rare_words = distinct - words.rare - (end_count > 0)
-    sizes = np.bincount(classes[:-2], words.counts, len(successions))
-    overall = successions.sum(axis=0) + 1.0
-    follows = (successions + BACKOFF) / (successions.sum(axis=1, keepdims=True) + BACKOFF * len(successions))
-    follows = (1 - BACKOFF) * follows + BACKOFF * overall / overall.sum()
-    emits = np.concatenate([np.log10(words.counts / sizes[classes[:-2]]), [-np.log10(rare_count + rare_words + 1.0), 0.0]])
-    counted = np.log10(np.concatenate([words.counts, [0, end_count]]) + 1.0)
-    model = Model(words, classes, np.log10(follows), emits, counted, max(16, -(-distinct // PART_WORDS)))
-    return model, int(total), int(distinct)
+    count = len(successions)
+    contexts = texts.mapInArrow(_contexts(words, classes, count), "value long, near array<long>").repartition("value")
+    contexts = contexts.groupBy("value").agg(F.flatten(F.collect_list("near")).alias("near"))
+    rare = contexts.mapInArrow(_likeliest(successions, successions.sum(axis=0)), "value long, n long, class long")
+    known = [(int(h), int(n), int(c)) for h, n, c in zip(words.hashes.view(np.int64), words.counts, classes[:-2], strict=True)]
+    frequent = texts.sparkSession.createDataFrame(known, "value long, n long, class long")
+    ends = vocabulary.where(F.col("value") == end).select("value", "n", F.lit(count - 1).cast("long").alias("class"))
+    return stored(frequent.unionByName(rare).unionByName(ends), "word-classes"), count
+
+
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts in blocks: the distinct words of a block, and each token's place among them."""
+    for batch in batches:
+        sizes = [len(text.as_py() or "") for text in batch.column("text")]
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // BLOCK_CHARACTERS)) + 1
+        for start, end in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
+            if start == end:
+                continue
+            some = batch.slice(start, end - start)
+            tokens, lengths = _tokens(some.column("text"))
+            words, places = np.unique(tokens, return_inverse=True)
+            row = [secrets.randbits(63)], [some.column("doc_id")], [some.column("held_out")], [lengths], [words.view(np.int64)]
+            kinds = pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.list_(pa.int64())
+            arrays = [pa.array([x[0].to_pylist()] if isinstance(x[0], pa.Array) else x, kind) for x, kind in zip(row, kinds, strict=True)]
+            arrays.append(pa.array([places.astype(np.min_scalar_type(len(words))).tobytes()], pa.binary()))
+            yield pa.RecordBatch.from_arrays(arrays, ["block", "doc_id", "held_out", "lengths", "words", "places"])
+
+
+_RESOLVED = "doc_id long, held_out boolean, tokens long, known long, base double, emits double, classes binary"
+
+
+def _resolve(sizes: np.ndarray, distinct: np.ndarray):
+    """Per text the classes of its tokens, and sums over the tokens of what does not depend on their order."""
+    shared = len(sizes) - 2
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                ids, held, lengths, place, n, own = (
+                    batch.column(x)[at].values for x in ("doc_id", "held_out", "lengths", "place", "n", "class")
+                )
+                lengths = lengths.to_numpy()
+                places = batch.column("places")[at].as_py()
+                places = np.frombuffer(places, f"u{len(places) // lengths.sum()}")
+                width = int(places.max()) + 1
+                counts, classes = np.zeros(width, np.int64), np.full(width, shared)
+                if place is not None:
+                    counts[place.to_numpy()], classes[place.to_numpy()] = n.to_numpy(), own.to_numpy()
+                # one word never seen belongs to the shared class
+                more = (classes == shared).astype(int)
+                emits = np.log10(np.maximum(counts + more, 1)) - np.log10(np.maximum(sizes[classes] + more * (distinct[shared] + 1), 1))
+                starts = np.cumsum(lengths) - lengths
+                sums = [np.add.reduceat(x[places], starts) for x in ((counts > 0).astype(np.int64), np.log10(counts + 1.0), emits)]
+                found, ends = classes[places].astype(np.uint8).tobytes(), np.cumsum(lengths)
+                texts = pa.array([found[a:b] for a, b in zip(starts, ends, strict=True)], pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [ids, held, pa.array(lengths), *map(pa.array, sums), texts],
+                    ["doc_id", "held_out", "tokens", "known", "base", "emits", "classes"],
+                )
+
+    return run
+
+
+def _successions(classes: pa.Array, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's class with that before it, as one number, and where the texts begin; an end stands before each text."""
+    texts = classes.to_pylist()
+    found = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64)
+    lengths = np.array([len(x) for x in texts], np.int64)
+    return np.append(count - 1, found[:-1])[: len(found)] * count + found, np.cumsum(lengths) - lengths
+
+
+def _count_successions(count: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(count * count, np.int64)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1_000):
+                sums += np.bincount(_successions(batch.column("classes")[start : start + 1_000], count)[0], minlength=count * count)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(count * count)), pa.array(sums)], ["value", "n"])
+
+    return run
+
+
+def _score(follows: np.ndarray):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["doc_id", "held_out", "tokens", "known", "base"]
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1_000):
+                some = batch.slice(start, 1_000)
+                pairs, starts = _successions(some.column("classes"), len(follows))
+                score = np.add.reduceat(follows.ravel()[pairs], starts) + some.column("emits").to_numpy()
+                yield pa.RecordBatch.from_arrays([*(some.column(x) for x in names), pa.array(score)], [*names, "score"])
+
+    return run
 
 
 def score_documents(docs: DataFrame, held_out: F.Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -355,32 +387,37 @@ def score_documents(docs: DataFrame, held_out: F.Column, id_col: str = "doc_id",
         F.col(id_col).cast("long").alias("doc_id"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
         F.col(text_col).cast("string").alias("text"),
-    ).withColumn("key", F.xxhash64("doc_id", "text"))
+    )
     training = texts.where(~F.col("held_out")).select("text")
     vocabulary = stored(_counts(training, lambda x: _tokens(x)[0].view(np.int64)), "vocabulary")
-    model, total, distinct = train(training, vocabulary)
-    requests = texts.select("key", "text").mapInArrow(_requests(model), _LOOKUP)
-    held = vocabulary.mapInArrow(_vocabulary_parts(model.parts), _LOOKUP)
-    answers = (
-        requests.unionByName(held)
-        .repartition(model.parts, "part")
-        .sortWithinPartitions("part", "asks")
-        .mapInArrow(_answer, "key long, copies long, tokens double, known double, base double, score double")
-    )
-    sums = answers.groupBy("key").agg(*(F.sum(x).alias(x) for x in ("copies", "tokens", "known", "base", "score")))
-    each = {x: F.col(x) / F.col("copies") for x in ("tokens", "known", "base", "score")}
-    return (
-        texts.select("key", "doc_id", "held_out")
-        .join(sums, "key")
-        .select(
-            "doc_id",
-            "held_out",
-            each["tokens"].cast("long").alias("n_tokens"),
-            each["known"].cast("long").alias("n_known"),
-            F.lit(total).cast("long").alias("train_tokens"),
-            (each["base"] - each["tokens"] * float(np.log10(total + distinct + 1))).alias("base_score"),
-            each["score"].alias("score"),
-        )
+    total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    known, count = word_classes(training, vocabulary, total)
+    sizes, members = np.zeros(count, np.int64), np.zeros(count, np.int64)
+    for own, n, words in known.groupBy("class").agg(F.sum("n"), F.count("*")).collect():
+        sizes[own], members[own] = n, words
+    schema = "block long, doc_id array<long>, held_out array<boolean>, lengths array<long>, words array<long>, places binary"
+    blocks = stored(texts.mapInArrow(_blocks, schema), "text-blocks")
+    tasks = max(1, blocks.count() // TASK_BLOCKS)
+    asked = blocks.select("block", F.posexplode("words").alias("place", "value"))
+    found = asked.join(known, "value").select("block", "place", "n", F.col("class").cast("byte")).repartition(tasks, "block")
+    found = found.groupBy("block").agg(F.collect_list(F.struct("place", "n", "class")).alias("found"))
+    found = found.select("block", "found.place", "found.n", "found.class")
+    answered = blocks.drop("words").repartition(tasks, "block").join(found, "block", "left")
+    resolved = stored(answered.mapInArrow(_resolve(sizes, members), _RESOLVED), "text-classes")
+    successions = np.zeros(count * count, np.int64)
+    pairs = resolved.where(~F.col("held_out")).select("classes").mapInArrow(_count_successions(count), "value long, n long")
+    for value, n in pairs.groupBy("value").agg(F.sum("n")).collect():
+        successions[value] = n
+    follows = np.log10(_follows(successions.reshape(count, count)))
+    scored = resolved.mapInArrow(_score(follows), "doc_id long, held_out boolean, tokens long, known long, base double, score double")
+    return scored.select(
+        "doc_id",
+        "held_out",
+        F.col("tokens").alias("n_tokens"),
+        F.col("known").alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base") - F.col("tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
+        "score",
     )
 
 

@@ -51,6 +51,20 @@ def test_scores(spark, rows):
     assert all(r["score"] < 0 for r in found)
 
 
+def test_rare_words_have_the_class_of_words_in_their_place(spark, rows):
+    draw = random.Random(8)
+    kinds = ("the", "small", "dog", "runs")
+    made = [(a, b, False) for a, b in rows]
+    for k in range(6):  # too few times to be a frequent word
+        for kind in ("dog", "runs"):
+            words = [f"{x}{draw.randrange(40)}" for x in kinds]
+            made.append((k, " ".join(f"{kind}seldom" if x.startswith(kind) else x for x in words), False))
+    made += [(-1, "the3 small3 dogseldom runs3", True), (-2, "the3 small3 runsseldom runs3", True)]
+    found = score_documents(spark.createDataFrame(made, "doc_id long, text string, held boolean"), F.col("held")).where("held_out")
+    right, wrong = (r["score"] for r in found.orderBy(F.desc("doc_id")).collect())
+    assert right > wrong + 1
+
+
 def test_best_class_is_that_of_the_highest_likelihood():
     draw = np.random.default_rng(0)
     counts = draw.poisson(3, (9, 9))
