@@ -127,3 +127,16 @@ def test_hot_key_counts_are_partial_aggregates(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in plan
     assert {r.k: r["count"] for r in out.collect()}["hot"] == 1000
+
+
+def test_rows_are_dealt_by_key_in_bounded_tasks(spark):
+    from skiffle.operators.versions import dealt_by_key
+
+    place = F.spark_partition_id().alias("task")
+    even = dealt_by_key(spark.range(20_000).select((F.col("id") % 5_000).alias("k"), "id"), ["k"], 1_000)
+    tasks = even.select("k", place).groupBy("k").agg(F.count("*").alias("n"), F.count_distinct("task").alias("tasks"))
+    assert {(r["n"], r["tasks"]) for r in tasks.collect()} == {(4, 1)}
+    assert max(r["count"] for r in even.groupBy(place).count().collect()) < 2_000
+    hot = dealt_by_key(_hot(spark, 9_000).repartition(8), ["k"], 1_000)
+    spread = hot.where("k = 'hot'").groupBy(place).count().collect()
+    assert sum(r["count"] for r in spread) == 3_000 and len(spread) > 1
