@@ -62,7 +62,7 @@ class ReadingsHistory:
         mean = F.col("arithmetic_mean")
         self._versions = KeyedTable(
             spark, path, [*READING_KEY, VERSION], ["arithmetic_mean"], AIR_READINGS_SCHEMA,
-            rank=F.when(mean.isNull(), 0).when(F.isnan(mean), 1).otherwise(2),
+            rank=F.when(mean.isNull(), 0).when(F.isnan(mean), 1).otherwise(2), deal_by=READING_KEY,
         )
 
     def add(self, readings: DataFrame) -> None:

@@ -29,6 +29,7 @@ class KeyedTable:
         order: Sequence[str],
         schema: T.StructType,
         rank: Column | None = None,
+        deal_by: Sequence[str] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
@@ -36,9 +37,10 @@ class KeyedTable:
         self.order = list(order)
         self.schema = schema
         self.rank = rank
+        self.deal_by = deal_by
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        return latest_version(rows.select(*self.schema.fieldNames()), self.keys, self.order, self.rank)
+        return latest_version(rows.select(*self.schema.fieldNames()), self.keys, self.order, self.rank, self.deal_by)
 
     def merge(self, updates: DataFrame, batch: int | None = None) -> None:
         """Upsert ``updates``.
