@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skiffle.plans.warehouse import SITE, SITE_YEARS_SQL, corrected_readings, site_years
+from skiffle.plans.warehouse import SITE, SITE_YEARS_SQL, VERSION, corrected_readings, site_years
+from skiffle.sources.schemas import READING_KEY
 from skiffle.sources.tables import read_table
 
 EARTH_KM = 6371.0
@@ -55,7 +56,8 @@ def neighbour_gap(readings: DataFrame, radius_km: float = RADIUS_KM) -> DataFram
     neighbour that has a mean for the same code and year.
     """
     measured = ["parameter_code", "year"]
-    means = site_years(corrected_readings(readings)).where("mean is not null").select(F.struct(*SITE).alias("site"), *measured, "mean")
+    values = readings.select(*READING_KEY, VERSION, "arithmetic_mean")
+    means = site_years(corrected_readings(values)).where("mean is not null").select(F.struct(*SITE).alias("site"), *measured, "mean")
     others = means.select(F.col("site").alias("neighbour"), *measured, F.col("mean").alias("other"))
     beside = neighbours(site_positions(readings), radius_km).join(others, "neighbour").groupBy("site", *measured).agg(
         F.count(F.lit(1)).alias("neighbours"), F.avg("other").alias("neighbour_mean")

@@ -140,3 +140,10 @@ def test_rows_are_dealt_by_key_in_bounded_tasks(spark):
     hot = dealt_by_key(_hot(spark, 9_000).repartition(8), ["k"], 1_000)
     spread = hot.where("k = 'hot'").groupBy(place).count().collect()
     assert sum(r["count"] for r in spread) == 3_000 and len(spread) > 1
+
+
+def test_neighbour_gap_reads_no_unused_columns(spark, sf_tiny):
+    from skiffle.plans.air_neighbours import air_neighbour_gap
+
+    plan = air_neighbour_gap(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+    assert "address" not in plan and "method_name" not in plan
