@@ -267,20 +267,19 @@ def validation_reason(readings: DataFrame) -> Column:
 
 
 def split_valid(readings: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Write clean rows and quarantined rows (with their reason) in one pass.
+    """Write clean rows and quarantined rows (with their reason).
 
-    Both tables come out of a single write partitioned by destination:
-    ``out_dir/table=clean`` and ``out_dir/table=quarantine``.  Returns
-    ``(clean, quarantine)`` read back from storage; each is a partition-pruned
-    scan of one folder.
+    They go to ``out_dir/table=clean`` and ``out_dir/table=quarantine``, each in
+    a write of its own: a single write to both would sort all rows by
+    destination.  Returns ``(clean, quarantine)`` read back from storage; each
+    is a partition-pruned scan of one folder.
     """
     spark = readings.sparkSession
     reason = validation_reason(readings)
-    tagged = readings.withColumn("reason", reason).withColumn(
-        "table", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    )
-    tagged.write.mode("overwrite").partitionBy("table").parquet(out_dir)
-    stored = spark.read.schema(tagged.schema).parquet(out_dir)
+    tagged = readings.withColumn("reason", reason)
+    for table, rows in (("clean", tagged.where("reason is null")), ("quarantine", tagged.where("reason is not null"))):
+        rows.write.mode("overwrite").parquet(f"{out_dir}/table={table}")
+    stored = spark.read.schema(tagged.withColumn("table", F.lit("")).schema).parquet(out_dir)
     clean = stored.where(F.col("table") == "clean").select(*readings.columns)
     quarantine = stored.where(F.col("table") == "quarantine").select(*readings.columns, "reason")
     return clean, quarantine

@@ -147,3 +147,11 @@ def test_neighbour_gap_reads_no_unused_columns(spark, sf_tiny):
 
     plan = air_neighbour_gap(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
     assert "address" not in plan and "method_name" not in plan
+
+
+def test_quarantine_is_a_table_without_failing_rows_too(spark, sf_tiny, tmp_path):
+    stored = spark.read.parquet(f"{sf_tiny}/air_readings.parquet")
+    readings = stored.where(air.validation_reason(stored).isNull())
+    clean, quarantine = air.split_valid(readings, str(tmp_path / "checked"))
+    assert clean.count() == readings.count() and quarantine.count() == 0
+    assert (tmp_path / "checked" / "table=quarantine" / "_SUCCESS").exists()
