@@ -19,6 +19,9 @@ from skiffle.sources.tables import read_table
 BOILERPLATE_WORDS = 5
 #: Pages of a site that have a block before it counts as boilerplate; an article may have a print view and a mobile view too.
 BOILERPLATE_PAGES = 4
+#: Pages of a site, and the share of all its pages, whose marked articles have a block before it may be boilerplate there.
+ARTICLE_PAGES = 10
+ARTICLE_SHARE = 0.75
 
 #: Elements whose content is markup or code, not text.
 RAW = frozenset("script style noscript template iframe svg object canvas textarea title annotation annotation-xml".split())
@@ -173,6 +176,52 @@ def _host(url: F.Column) -> F.Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
+def _common_lines(articles: DataFrame) -> DataFrame:
+    """``host, common``: hashes of the lines that most articles of a host have; equal articles count once."""
+    texts = articles.select("host", "text", F.xxhash64("text").alias("number"))
+    pages = texts.groupBy("host").agg(F.count_distinct("number").alias("pages")).where(F.col("pages") >= ARTICLE_PAGES)
+    lines = texts.select("host", "number", F.explode(F.transform(F.split("text", "\n"), lambda x: F.xxhash64(x))).alias("hash"))
+    lines = lines.groupBy("host", "hash").agg(F.count_distinct("number").alias("n")).where(F.col("n") >= ARTICLE_PAGES)
+    common = lines.join(pages, "host").where(F.col("n") >= ARTICLE_SHARE * F.col("pages"))
+    return stored(common.groupBy("host").agg(F.collect_set("hash").alias("common")), "common-lines")
+
+
+def _without_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts without the common lines that lie in a repeated run of words; one that has no others stays whole."""
+    for batch in batches:
+        texts = []
+        for text, stream, runs in zip(*(batch.column(x).to_pylist() for x in ("text", "stream", "passages")), strict=True):
+            kept, at, runs = [], 0, sorted((run["start"], run["end"]) for run in runs or [])
+            for line, words in zip(text.split("\n"), stream, strict=True):
+                end = at + words.count(" ") + 1
+                while runs and runs[0][1] < end:
+                    runs.pop(0)
+                if not runs or runs[0][0] > at:
+                    kept.append(line)
+                at = end
+            texts.append("\n".join(kept) or text)
+        yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
+
+
+def _without_boilerplate(articles: DataFrame) -> DataFrame:
+    """``page_id, url, text`` of marked articles without what the host puts into most of them, such as a row of links to share them.
+
+    Only lines that most of a host's articles have are searched for repeated runs;
+    one word of its own stands for each other line.  A short line such as a
+    common heading stays, unless those beside it repeat too.
+    """
+    common = _common_lines(articles)
+    plain = articles.join(common, "host", "left_anti").select("page_id", "url", "text")
+    if common.isEmpty():
+        return plain
+    own = lambda x, at: F.when(F.array_contains("common", F.xxhash64(x)), x).otherwise(F.concat_ws(":", F.lit("line"), "key", at))
+    searched = articles.join(common, "host").withColumn("stream", F.transform(F.split("text", "\n"), own))
+    streams = searched.select("key", "host", F.array_join("stream", " ").alias("words")).dropDuplicates(["key"])
+    runs = repeated_passages(streams, BOILERPLATE_WORDS, id_col="key", text_col="words", group_col="host")
+    found = searched.join(runs.select(F.col("doc_id").alias("key"), "passages"), "key", "left").select("page_id", "url", "text", "stream", "passages")
+    return plain.unionByName(found.mapInArrow(_without_runs, "page_id long, url string, text string"))
+
+
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``page_id, url, text`` for every row of ``pages``: the article's blocks in page order, one on each line.
 
@@ -180,7 +229,8 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     are searched for long runs of words that several pages repeat.  These are
     the host's boilerplate, if their blocks stand on ``BOILERPLATE_PAGES`` pages
     or more; an article that has a print view too keeps its text on both pages.
-    Where a page marks its article or main part, the text is that part.
+    Where a page marks its article or main part, the text is that part without
+    the runs that stand in at least ``ARTICLE_SHARE`` of the host's articles.
     Elsewhere it is the blocks that are not boilerplate.  Menus, headers, footers, sidebars, notices, adverts, forms,
     comments, scripts and hidden parts are left out wherever they are marked.
 
@@ -220,8 +270,8 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     boilerplate = repeated.distinct().join(common, ["host", "hash"]).groupBy("key").agg(F.collect_set("hash").alias("boilerplate"))
     left = F.filter("blocks", lambda x: ~F.coalesce(x["repeated"] & F.array_contains("boilerplate", x["hash"]), F.lit(False)))
     rest = judged.join(boilerplate, "key", "left").select("key", F.array_join(F.transform(left, lambda x: x["text"]), "\n").alias("unique_text"))
-    # settled texts need no join, so they are not sent between tasks
-    settled = parsed.where("text is not null").select("page_id", "url", "text")
+    articles = parsed.where("text is not null").select("key", "page_id", "url", "text", _host(F.col("url")).alias("host"))
+    settled = _without_boilerplate(articles)
     found = parsed.where("text is null").select("key", "page_id", "url").join(rest.dropDuplicates(["key"]), "key", "left")
     return settled.unionByName(found.select("page_id", "url", F.coalesce("unique_text", F.lit("")).alias("text")))
 

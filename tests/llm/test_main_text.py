@@ -81,3 +81,15 @@ def test_print_views_keep_the_article(spark):
     rows += [(9, "http://a.example.com/print", made([*story(3), "Printed from example.com"]))]
     found = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {k: "\n".join(story(k)) for k in range(5)} | {9: "\n".join([*story(3), "Printed from example.com"])}
+
+
+def test_marked_articles_lose_the_runs_that_their_host_repeats(spark):
+    """Links to share an article go from its text; a common heading, a sentence of some articles and small sites keep all."""
+    share = ["Share", "Send by mail", "Print this"]
+    story = lambda k: ["Summary", f"Story {k} tells of {k} things"] + ["The same sentence stands in half of the articles"] * (k % 2)
+    page = lambda k: f"<article>{''.join(f'<p>{x}</p>' for x in [*story(k), *share])}</article>"
+    rows = [(k, "http://a.example.com/", page(k)) for k in range(12)] + [(20 + k, "http://b.example.com/", page(k)) for k in range(5)]
+    rows += [(30, "http://a.example.com/", f"<article>{''.join(f'<p>{x}</p>' for x in share)}</article>"), rows[0]]
+    found = sorted((r["page_id"], r["text"]) for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect())
+    expected = [(k, "\n".join(story(k))) for k in [0, *range(12)]] + [(20 + k, "\n".join([*story(k), *share])) for k in range(5)]
+    assert found == [*expected, (30, "\n".join(share))]
