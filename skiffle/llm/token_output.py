@@ -16,7 +16,8 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import compress
+from itertools import compress, repeat
+from operator import is_
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ BLOCKS_PER_SEGMENT = 4
 LANES = 2048
 CHECKPOINT_STEPS = 64
 END_OF_DOCUMENT = 0
-#: Pieces of text whose ids a worker process remembers, also from one task to the next.
+#: Pieces of text that a worker process learns before it forgets those it has not met since it last forgot some.
 REMEMBERED = 800_000
 
 _PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
@@ -62,6 +63,7 @@ class PieceEncoder:
         self._bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._bytes[list(vocabulary.values())] = list(map(len, vocabulary))  # one character stands for one byte
         self._known: dict[str, bytes] = {}
+        self._earlier: dict[str, bytes] = {}
 
     def _library(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
@@ -80,16 +82,23 @@ class PieceEncoder:
             return self._library(text)
         pieces = _PIECE.findall(text)
         if len(self._known) > REMEMBERED:
-            self._known.clear()
+            self._earlier, self._known = self._known, {}
         found = list(map(self._known.get, pieces))
-        if None in found:
+        missing = list(compress(range(len(found)), map(is_, found, repeat(None))))
+        if missing:
             # in text order, as only a text's first piece may begin without white space
-            new = list(dict.fromkeys(compress(pieces, [ids is None for ids in found])))
+            new = list(dict.fromkeys(map(pieces.__getitem__, missing)))
+            if self._earlier:
+                earlier = list(map(self._earlier.get, new))
+                self._known.update(compress(zip(new, earlier, strict=True), earlier))
+                new = list(compress(new, [ids is None for ids in earlier]))
             joined = "".join(new)
             if _OTHER_SPACE.search(joined):
                 return self._library(text)
-            self._learn(new, joined)
-            found = map(self._known.__getitem__, pieces)
+            if new:
+                self._learn(new, joined)
+            for at in missing:
+                found[at] = self._known[pieces[at]]
         return np.frombuffer(b"".join(found), "<u4")
 
 

@@ -66,3 +66,17 @@ def test_documents(spark, tmp_path):
 
 def test_empty_table(spark):
     assert token_output.encode_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_pieces_met_again_are_not_forgotten(monkeypatch):
+    """Of more pieces than are remembered, those that keep coming are encoded once."""
+    monkeypatch.setattr(token_output, "REMEMBERED", 20)
+    with open(FILE, encoding="utf-8") as file:
+        encoder = token_output.PieceEncoder(file.read())
+    learned = []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda pieces, joined: (learned.extend(pieces), learn(pieces, joined)))
+    texts = [f"often met {' '.join(f'word{k}x{n}' for n in range(8))} again and again" for k in range(30)]
+    library = Tokenizer.from_file(FILE)
+    assert all(encoder.encode(x).tolist() == library.encode(x, add_special_tokens=False).ids for x in texts)
+    assert learned.count(" again") == learned.count(" met") == 1
