@@ -35,8 +35,8 @@ BLOCKS_PER_SEGMENT = 4
 LANES = 2048
 CHECKPOINT_STEPS = 64
 END_OF_DOCUMENT = 0
-#: Pieces of text that a worker process learns before it forgets those it has not met since it last forgot some.
-REMEMBERED = 800_000
+#: Pieces of text that a worker process learns before it forgets those it has not met since it last forgot some; it holds up to twice as many.
+REMEMBERED = 400_000
 
 _PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 _OTHER_SPACE = re.compile(r"[^\S \n]")
