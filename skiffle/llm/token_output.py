@@ -12,7 +12,6 @@ leaves no half-written or doubled data.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -21,6 +20,7 @@ from operator import is_
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,22 +38,48 @@ END_OF_DOCUMENT = 0
 #: Pieces of text that a worker process learns before it forgets those it has not met since it last forgot some; it holds up to twice as many.
 REMEMBERED = 400_000
 
-_PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-_OTHER_SPACE = re.compile(r"[^\S \n]")
+#: Bytes of text whose pieces are looked up together.
+CHUNK_BYTES = 1 << 22
+
+#: White space other than spaces and line feeds.
+_OTHER_SPACE = "[\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_IS_SPACE = np.isin(np.arange(256), list(b" \n"))
+_IS_MARK = np.isin(np.arange(256), list(b".,;:!?"))
+_IS_PLAIN = np.array([x < 128 and chr(x).isalnum() for x in range(256)])
 
 SEGMENT_SCHEMA = "part int, first long, frequencies binary, blocks array<binary>, doc_ids array<long>, counts array<int>"
 
 
+def _pieces(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    """All pieces of the texts in turn, and the number of pieces before each text and after the last.
+
+    A piece is a word with the spaces and line feeds before it.  A mark that
+    ends a word after an ASCII letter or digit is a piece of its own.
+    """
+    places = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[places[0] : places[-1]]
+    places = places - places[0]
+    space = _IS_SPACE[data]
+    starts = np.zeros(len(data) + 1, bool)
+    starts[1:-1] = space[1:] & ~space[:-1]
+    last = np.append(space[1:], True)
+    last[places[1:][places[1:] > 0] - 1] = True
+    starts[1:-1] |= (_IS_MARK[data] & last)[1:] & _IS_PLAIN[data[:-1]]
+    starts[places] = True
+    cuts = np.flatnonzero(starts).astype(np.int32)
+    return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)), np.searchsorted(cuts, places)
+
+
 class PieceEncoder:
     """Encodes texts by a byte-level tokenizer, each distinct piece between spaces only once.
 
     Byte-level tokenizers split a text before white space that follows another
-    character, so the ids of a text are those of its pieces in turn.  The new
-    pieces of a text are encoded together and told apart by the bytes that each
-    id stands for.  Texts with new pieces that hold white space other than
-    spaces and line feeds are encoded whole, and so are texts that hold one of
-    the tokens added to the vocabulary, which the tokenizer finds before it
-    splits the text.
+    character, and between a letter or digit and a mark, so the ids of a text
+    are those of its pieces in turn.  New pieces are encoded together and told
+    apart by the bytes that each id stands for.  Texts that hold white space
+    other than spaces and line feeds are encoded whole, and so are texts that
+    hold one of the tokens added to the vocabulary, which the tokenizer finds
+    before it splits the text.
     """
 
     def __init__(self, definition: str) -> None:
@@ -77,29 +103,50 @@ class PieceEncoder:
             self._known[piece] = flat[start:end]
             start = end
 
-    def encode(self, text: str) -> np.ndarray:
-        if any(token in text for token in self._added):
-            return self._library(text)
-        pieces = _PIECE.findall(text)
+    def _ids_of(self, pieces: list[str]) -> list[bytes]:
+        """The ids of distinct pieces."""
         if len(self._known) > REMEMBERED:
             self._earlier, self._known = self._known, {}
         found = list(map(self._known.get, pieces))
         missing = list(compress(range(len(found)), map(is_, found, repeat(None))))
-        if missing:
-            # in text order, as only a text's first piece may begin without white space
-            new = list(dict.fromkeys(map(pieces.__getitem__, missing)))
-            if self._earlier:
-                earlier = list(map(self._earlier.get, new))
-                self._known.update(compress(zip(new, earlier, strict=True), earlier))
-                new = list(compress(new, [ids is None for ids in earlier]))
-            joined = "".join(new)
-            if _OTHER_SPACE.search(joined):
-                return self._library(text)
-            if new:
-                self._learn(new, joined)
-            for at in missing:
-                found[at] = self._known[pieces[at]]
-        return np.frombuffer(b"".join(found), "<u4")
+        new = list(map(pieces.__getitem__, missing))
+        if new and self._earlier:
+            earlier = list(map(self._earlier.get, new))
+            self._known.update(compress(zip(new, earlier, strict=True), earlier))
+            new = list(compress(new, [ids is None for ids in earlier]))
+        # only pieces that begin with white space and end with another character stay apart when joined
+        together = [x for x in new if x[0] in " \n" and x[-1] not in " \n"]
+        joined = "".join(together)
+        if any(token in joined for token in self._added):
+            together, joined = [], ""
+        if together:
+            self._learn(together, joined)
+        if len(together) < len(new):
+            for piece in new:
+                if piece not in self._known:
+                    self._learn([piece], piece)
+        for at in missing:
+            found[at] = self._known[pieces[at]]
+        return found
+
+    def encode_all(self, texts: pa.StringArray) -> list[np.ndarray]:
+        """The ids of each text; those of null are none."""
+        whole = pc.match_substring_regex(texts, _OTHER_SPACE)
+        for token in self._added:
+            whole = pc.or_(whole, pc.match_substring(texts, token))
+        whole = whole.fill_null(False)
+        pieces, places = _pieces(pc.if_else(whole, "", texts.fill_null("")))
+        distinct = pieces.dictionary_encode()
+        ids = pa.array(self._ids_of(distinct.dictionary.to_pylist()), pa.large_binary()).take(distinct.indices)
+        flat = np.frombuffer(b"" if not len(ids) else ids.buffers()[2], "<u4")
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[places] // flat.itemsize if len(ids) else places
+        found = [flat[start:end] for start, end in zip(ends[:-1], ends[1:], strict=True)]
+        for at in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
+            found[at] = self._library(texts[int(at)].as_py())
+        return found
+
+    def encode(self, text: str) -> np.ndarray:
+        return self.encode_all(pa.array([text], pa.string()))[0]
 
 
 @lru_cache(maxsize=1)
@@ -118,6 +165,15 @@ def _segment(part: int, first: int, ids: list[np.ndarray], doc_ids: list[int | N
     return pa.RecordBatch.from_arrays(arrays, ["part", "first", "frequencies", "blocks", "doc_ids", "counts"])
 
 
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in slices of about ``CHUNK_BYTES`` of text; a longer text is a slice of its own."""
+    for batch in batches:
+        sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy().astype(np.int64)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // CHUNK_BYTES)) + 1
+        for start, end in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
+            yield batch.slice(start, end - start)
+
+
 def _encode(definition: str, end_id: int, segment_tokens: int):
     block = -(-segment_tokens // BLOCKS_PER_SEGMENT)
 
@@ -128,9 +184,9 @@ def _encode(definition: str, end_id: int, segment_tokens: int):
         first = held = 0
         ids: list[np.ndarray] = []
         doc_ids: list[int | None] = []
-        for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids.append(np.append(encoder.encode(text.as_py() or ""), end))
+        for some in _chunks(batches):
+            for doc_id, found in zip(some.column("doc_id").to_pylist(), encoder.encode_all(some.column("text")), strict=True):
+                ids.append(np.append(found, end))
                 doc_ids.append(doc_id)
                 held += len(ids[-1])
                 if held >= segment_tokens:

@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -80,3 +81,18 @@ def test_pieces_met_again_are_not_forgotten(monkeypatch):
     library = Tokenizer.from_file(FILE)
     assert all(encoder.encode(x).tolist() == library.encode(x, add_special_tokens=False).ids for x in texts)
     assert learned.count(" again") == learned.count(" met") == 1
+
+
+def test_words_are_learned_once_with_and_without_a_mark(monkeypatch):
+    """Texts are encoded together, and a word before a comma or a full stop is no new word."""
+    with open(FILE, encoding="utf-8") as file:
+        encoder = token_output.PieceEncoder(file.read())
+    learned = []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda pieces, joined: (learned.extend(pieces), learn(pieces, joined)))
+    texts = ["The harbour, the", None, "", "\n", "The harbour.", "a\ttab <|endoftext|>", "an harbour!\n\n", "x harbour: 3.5, it's é. ..."]
+    library = Tokenizer.from_file(FILE)
+    wanted = [library.encode(x or "", add_special_tokens=False).ids for x in texts]
+    assert [x.tolist() for x in encoder.encode_all(pa.array(texts, pa.string()))] == wanted
+    assert [x.tolist() for x in encoder.encode_all(pa.array(texts, pa.string())[3:])] == wanted[3:]
+    assert [x for x in learned if "harbour" in x] == [" harbour"]
