@@ -210,7 +210,7 @@ def cluster(bigrams: DataFrame, words: int, frequencies: np.ndarray) -> tuple[np
 def _contexts(words: Words, classes: np.ndarray, count: int):
     """How often each rare word follows a class (its context is the class) or stands before one (the class + ``count``).
 
-    ``near`` has a number for each context of a word: how often it occurs, times 2 * ``count``, plus the context.
+    ``near`` has a byte for each context of each occurrence of a word.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,14 +218,13 @@ def _contexts(words: Words, classes: np.ndarray, count: int):
             for start in range(0, batch.num_rows, 2_000):
                 tokens = _tokens(batch.column("text")[start : start + 2_000])[0]
                 numbers = words.numbers(tokens)
-                found = classes[numbers]
+                found = np.append(count - 1, classes[numbers])  # an end stands before the first text
                 rare = np.flatnonzero(numbers == words.rare)  # never the last token, which is an end
-                distinct, own = np.unique(tokens[rare], return_inverse=True)
-                before = np.append(count - 1, found[:-1])[rare] if len(rare) else rare
-                pairs = np.concatenate([own * 2 * count + before, own * 2 * count + count + found[rare + 1]])
-                pairs, n = _count(pairs)
-                starts = np.searchsorted(pairs, np.arange(len(distinct) + 1) * 2 * count)
-                near = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(n * 2 * count + pairs % (2 * count), pa.int64()))
+                rare = rare[np.argsort(tokens[rare])]
+                distinct, n = _count(tokens[rare])
+                near = np.stack([found[rare], count + found[rare + 2]], axis=1).astype(np.uint8)
+                places = np.append(0, 2 * np.cumsum(n)).astype(np.int32)
+                near = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(places), pa.py_buffer(near)])
                 yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), near], ["value", "near"])
 
     return run
@@ -245,11 +244,14 @@ def _likeliest(successions: np.ndarray, sizes: np.ndarray):
         for batch in batches:
             for start in range(0, batch.num_rows, 1_000):
                 some = batch.slice(start, 1_000)
-                n, context = np.divmod(some.column("near").flatten().to_numpy(), 2 * count)
-                lengths = np.diff(some.column("near").offsets.to_numpy())
-                starts = np.cumsum(lengths) - lengths
-                total = np.add.reduceat(np.where(context < count, n, 0), starts)
-                gain = np.add.reduceat(gains[context] * n[:, None], starts) - total[:, None] * share - closed
+                near = some.column("near").flatten()
+                places = np.frombuffer(near.buffers()[1], np.int32)[near.offset : near.offset + len(near) + 1]
+                context = np.frombuffer(near.buffers()[2], np.uint8)[places[0] : places[-1]]
+                lengths = np.diff((places - places[0])[np.append(0, np.cumsum(np.diff(some.column("near").offsets.to_numpy())))])
+                pairs = np.repeat(np.arange(some.num_rows) * 2 * count, lengths) + context
+                n = np.bincount(pairs, minlength=some.num_rows * 2 * count).reshape(-1, 2 * count)
+                total = n[:, :count].sum(axis=1)
+                gain = n @ gains - total[:, None] * share - closed
                 yield pa.RecordBatch.from_arrays(
                     [some.column("value"), pa.array(total), pa.array(gain.argmax(axis=1))], ["value", "n", "class"]
                 )
@@ -279,8 +281,8 @@ def word_classes(texts: DataFrame, vocabulary: DataFrame, total: int) -> tuple[D
     bigrams = pairs.select(F.expr(f"value div {width}").alias("a"), (F.col("value") % width).alias("b"), "n")
     classes, successions = cluster(bigrams, words.rare, words.counts)
     count = len(successions)
-    contexts = texts.mapInArrow(_contexts(words, classes, count), "value long, near array<long>").repartition("value")
-    contexts = contexts.groupBy("value").agg(F.flatten(F.collect_list("near")).alias("near"))
+    contexts = texts.mapInArrow(_contexts(words, classes, count), "value long, near binary").repartition("value")
+    contexts = contexts.groupBy("value").agg(F.collect_list("near").alias("near"))
     rare = contexts.mapInArrow(_likeliest(successions, successions.sum(axis=0)), "value long, n long, class long")
     known = [(int(h), int(n), int(c)) for h, n, c in zip(words.hashes.view(np.int64), words.counts, classes[:-2], strict=True)]
     frequent = texts.sparkSession.createDataFrame(known, "value long, n long, class long")
@@ -288,8 +290,18 @@ def word_classes(texts: DataFrame, vocabulary: DataFrame, total: int) -> tuple[D
     return stored(frequent.unionByName(rare).unionByName(ends), "word-classes"), count
 
 
+def _packed(places: np.ndarray) -> bytes:
+    """Numbers below 2**32, compressed byte by byte: all lowest bytes, then all second ones, and so on."""
+    return pa.compress(places.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, count: int) -> np.ndarray:
+    columns = np.frombuffer(pa.decompress(packed, 4 * count, "zstd"), np.uint8).reshape(4, count)
+    return np.ascontiguousarray(columns.T).view("<u4").ravel()
+
+
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts in blocks: the distinct words of a block, and each token's place among them."""
+    """Texts in blocks: the distinct words of a block, most frequent first, and each token's place among them."""
     for batch in batches:
         sizes = [len(text.as_py() or "") for text in batch.column("text")]
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // BLOCK_CHARACTERS)) + 1
@@ -298,11 +310,13 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             some = batch.slice(start, end - start)
             tokens, lengths = _tokens(some.column("text"))
-            words, places = np.unique(tokens, return_inverse=True)
+            words, places, n = np.unique(tokens, return_inverse=True, return_counts=True)
+            order = np.argsort(-n, kind="stable")
+            words, places = words[order], np.argsort(order)[places]
             row = [secrets.randbits(63)], [some.column("doc_id")], [some.column("held_out")], [lengths], [words.view(np.int64)]
             kinds = pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.list_(pa.int64())
             arrays = [pa.array([x[0].to_pylist()] if isinstance(x[0], pa.Array) else x, kind) for x, kind in zip(row, kinds, strict=True)]
-            arrays.append(pa.array([places.astype(np.min_scalar_type(len(words))).tobytes()], pa.binary()))
+            arrays.append(pa.array([_packed(places)], pa.binary()))
             yield pa.RecordBatch.from_arrays(arrays, ["block", "doc_id", "held_out", "lengths", "words", "places"])
 
 
@@ -310,33 +324,26 @@ _RESOLVED = "doc_id long, held_out boolean, tokens long, known long, base double
 
 
 def _resolve(sizes: np.ndarray, distinct: np.ndarray):
-    """Per text the classes of its tokens, and sums over the tokens of what does not depend on their order."""
+    """Per text of a block the classes of its tokens, and sums over the tokens of what does not depend on their order."""
     shared = len(sizes) - 2
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(batch.num_rows):
-                ids, held, lengths, place, n, own = (
-                    batch.column(x)[at].values for x in ("doc_id", "held_out", "lengths", "place", "n", "class")
-                )
-                lengths = lengths.to_numpy()
-                places = batch.column("places")[at].as_py()
-                places = np.frombuffer(places, f"u{len(places) // lengths.sum()}")
-                width = int(places.max()) + 1
-                counts, classes = np.zeros(width, np.int64), np.full(width, shared)
-                if place is not None:
-                    counts[place.to_numpy()], classes[place.to_numpy()] = n.to_numpy(), own.to_numpy()
-                # one word never seen belongs to the shared class
-                more = (classes == shared).astype(int)
-                emits = np.log10(np.maximum(counts + more, 1)) - np.log10(np.maximum(sizes[classes] + more * (distinct[shared] + 1), 1))
-                starts = np.cumsum(lengths) - lengths
-                sums = [np.add.reduceat(x[places], starts) for x in ((counts > 0).astype(np.int64), np.log10(counts + 1.0), emits)]
-                found, ends = classes[places].astype(np.uint8).tobytes(), np.cumsum(lengths)
-                texts = pa.array([found[a:b] for a, b in zip(starts, ends, strict=True)], pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [ids, held, pa.array(lengths), *map(pa.array, sums), texts],
-                    ["doc_id", "held_out", "tokens", "known", "base", "emits", "classes"],
-                )
+    def run(block: pa.Table, found: pa.Table) -> pa.Table:
+        ids, held, lengths = (block.column(x)[0].values for x in ("doc_id", "held_out", "lengths"))
+        lengths = lengths.to_numpy()
+        places = _unpacked(block.column("places")[0].as_py(), int(lengths.sum()))
+        width = int(places.max()) + 1
+        counts, classes = np.zeros(width, np.int64), np.full(width, shared)
+        place = found.column("place").to_numpy()
+        counts[place], classes[place] = found.column("n").to_numpy(), found.column("class").to_numpy()
+        # one word never seen belongs to the shared class
+        more = (classes == shared).astype(int)
+        emits = np.log10(np.maximum(counts + more, 1)) - np.log10(np.maximum(sizes[classes] + more * (distinct[shared] + 1), 1))
+        starts = np.cumsum(lengths) - lengths
+        sums = [np.add.reduceat(x[places], starts) for x in ((counts > 0).astype(np.int64), np.log10(counts + 1.0), emits)]
+        own, ends = classes.astype(np.uint8)[places].tobytes(), np.cumsum(lengths)
+        texts = pa.array([own[a:b] for a, b in zip(starts, ends, strict=True)], pa.binary())
+        names = ["doc_id", "held_out", "tokens", "known", "base", "emits", "classes"]
+        return pa.Table.from_arrays([ids, held, pa.array(lengths), *map(pa.array, sums), texts], names)
 
     return run
 
@@ -399,11 +406,10 @@ def score_documents(docs: DataFrame, held_out: F.Column, id_col: str = "doc_id",
     blocks = stored(texts.mapInArrow(_blocks, schema), "text-blocks")
     tasks = max(1, blocks.count() // TASK_BLOCKS)
     asked = blocks.select("block", F.posexplode("words").alias("place", "value"))
-    found = asked.join(known, "value").select("block", "place", "n", F.col("class").cast("byte")).repartition(tasks, "block")
-    found = found.groupBy("block").agg(F.collect_list(F.struct("place", "n", "class")).alias("found"))
-    found = found.select("block", "found.place", "found.n", "found.class")
-    answered = blocks.drop("words").repartition(tasks, "block").join(found, "block", "left")
-    resolved = stored(answered.mapInArrow(_resolve(sizes, members), _RESOLVED), "text-classes")
+    found = asked.join(known, "value").select(F.col("block").alias("asked_by"), "place", "n", F.col("class").cast("byte"))
+    found = found.repartition(tasks, "asked_by").groupBy("asked_by")
+    answered = blocks.drop("words").repartition(tasks, "block").groupBy("block").cogroup(found)
+    resolved = stored(answered.applyInArrow(_resolve(sizes, members), _RESOLVED), "text-classes")
     successions = np.zeros(count * count, np.int64)
     pairs = resolved.where(~F.col("held_out")).select("classes").mapInArrow(_count_successions(count), "value long, n long")
     for value, n in pairs.groupBy("value").agg(F.sum("n")).collect():

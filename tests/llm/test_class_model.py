@@ -8,10 +8,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from skiffle.llm.class_model import best_class, score_documents
+from skiffle.llm.class_model import _blocks, _tokens, _unpacked, best_class, score_documents
 
 
 def held_out():
@@ -87,3 +88,18 @@ def test_no_rows_and_no_training_rows(spark):
     assert score_documents(spark.createDataFrame([], "doc_id long, text string"), held_out()).count() == 0
     row = score_documents(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), F.lit(True)).first()
     assert (row["n_tokens"], row["n_known"], row["train_tokens"], row["base_score"]) == (3, 0, 0, 0)
+
+
+def test_blocks_hold_their_tokens_in_little_space():
+    """With more than 65,536 distinct words, of which a few make up most of the text."""
+    draw = np.random.default_rng(1)
+    words = np.concatenate([np.arange(70_000), draw.geometric(0.05, 250_000)])
+    texts = pa.array([" ".join(map(str, x)) for x in np.array_split(draw.permutation(words), 40)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(40)), pa.array([False] * 40), texts], ["doc_id", "held_out", "text"])
+    (block,) = _blocks([batch])
+    tokens, lengths = _tokens(texts)
+    packed = block.column("places")[0].as_py()
+    assert len(packed) < 2 * len(tokens)
+    assert block.column("lengths")[0].as_py() == lengths.tolist()
+    known = block.column("words")[0].values.to_numpy().view(np.uint64)
+    assert np.array_equal(known[_unpacked(packed, len(tokens))], tokens)
