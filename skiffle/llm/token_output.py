@@ -12,8 +12,10 @@ leaves no half-written or doubled data.
 from __future__ import annotations
 
 import os
+import threading
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import compress, repeat
 from operator import is_
@@ -38,6 +40,12 @@ END_OF_DOCUMENT = 0
 #: Pieces of text that a worker process learns before it forgets those it has not met since it last forgot some; it holds up to twice as many.
 REMEMBERED = 400_000
 
+#: New pieces that the tokenizer gets at once; what it returns for them takes many times the memory of their ids.
+LEARNED_TOGETHER = 2_000
+
+#: Seconds after which a worker process without further texts to encode forgets all pieces.
+IDLE_SECONDS = 3.0
+
 #: Bytes of text whose pieces are looked up together.
 CHUNK_BYTES = 1 << 22
 
@@ -118,9 +126,10 @@ class PieceEncoder:
         together = [x for x in new if x[0] in " \n" and x[-1] not in " \n"]
         joined = "".join(together)
         if any(token in joined for token in self._added):
-            together, joined = [], ""
-        if together:
-            self._learn(together, joined)
+            together = []
+        for start in range(0, len(together), LEARNED_TOGETHER):
+            some = together[start : start + LEARNED_TOGETHER]
+            self._learn(some, "".join(some))
         if len(together) < len(new):
             for piece in new:
                 if piece not in self._known:
@@ -154,6 +163,31 @@ def _piece_encoder(definition: str) -> PieceEncoder:
     return PieceEncoder(definition)
 
 
+def _forget() -> None:
+    _piece_encoder.cache_clear()
+    pa.default_memory_pool().release_unused()
+
+
+_idle = threading.Timer(0, _forget)
+
+
+@contextmanager
+def shared_encoder(definition: str) -> Iterator[PieceEncoder]:
+    """The encoder of this process, with the pieces that earlier tasks learned.
+
+    Spark keeps worker processes for later jobs, which need the memory
+    themselves, so the encoder goes when no task has taken it for a while.
+    """
+    global _idle
+    _idle.cancel()
+    try:
+        yield _piece_encoder(definition)
+    finally:
+        _idle = threading.Timer(IDLE_SECONDS, _forget)
+        _idle.daemon = True
+        _idle.start()
+
+
 def _segment(part: int, first: int, ids: list[np.ndarray], doc_ids: list[int | None], block: int) -> pa.RecordBatch:
     flat = np.concatenate(ids)
     frequencies = Frequencies.of(flat)
@@ -179,19 +213,21 @@ def _encode(definition: str, end_id: int, segment_tokens: int):
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core already
-        encoder, part = _piece_encoder(definition), TaskContext.get().partitionId()
+        part = TaskContext.get().partitionId()
         end = np.array([end_id], np.uint32)
         first = held = 0
         ids: list[np.ndarray] = []
         doc_ids: list[int | None] = []
-        for some in _chunks(batches):
-            for doc_id, found in zip(some.column("doc_id").to_pylist(), encoder.encode_all(some.column("text")), strict=True):
-                ids.append(np.append(found, end))
-                doc_ids.append(doc_id)
-                held += len(ids[-1])
-                if held >= segment_tokens:
-                    yield _segment(part, first, ids, doc_ids, block)
-                    first, held, ids, doc_ids = first + held, 0, [], []
+        with shared_encoder(definition) as encoder:
+            for some in _chunks(batches):
+                for doc_id, found in zip(some.column("doc_id").to_pylist(), encoder.encode_all(some.column("text")), strict=True):
+                    ids.append(np.append(found, end))
+                    doc_ids.append(doc_id)
+                    held += len(ids[-1])
+                    if held >= segment_tokens:
+                        yield _segment(part, first, ids, doc_ids, block)
+                        first, held, ids, doc_ids = first + held, 0, [], []
+                pa.default_memory_pool().release_unused()
         if ids:
             yield _segment(part, first, ids, doc_ids, block)
 

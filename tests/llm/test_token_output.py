@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import weakref
 import zlib
 
 import numpy as np
@@ -96,3 +97,30 @@ def test_words_are_learned_once_with_and_without_a_mark(monkeypatch):
     assert [x.tolist() for x in encoder.encode_all(pa.array(texts, pa.string()))] == wanted
     assert [x.tolist() for x in encoder.encode_all(pa.array(texts, pa.string())[3:])] == wanted[3:]
     assert [x for x in learned if "harbour" in x] == [" harbour"]
+
+
+def test_new_pieces_reach_the_tokenizer_in_small_groups(monkeypatch):
+    monkeypatch.setattr(token_output, "LEARNED_TOGETHER", 7, raising=False)
+    with open(FILE, encoding="utf-8") as file:
+        encoder = token_output.PieceEncoder(file.read())
+    sizes = []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda pieces, joined: (sizes.append(len(pieces)), learn(pieces, joined)))
+    text = " ".join(f"wörd{k}" for k in range(50))
+    assert encoder.encode(text).tolist() == Tokenizer.from_file(FILE).encode(text, add_special_tokens=False).ids
+    assert max(sizes) == 7
+
+
+def test_idle_processes_forget_the_pieces(monkeypatch):
+    """Tasks in a row share an encoder; later jobs find its memory free."""
+    with open(FILE, encoding="utf-8") as file:
+        definition = file.read()
+    monkeypatch.setattr(token_output, "IDLE_SECONDS", 60)
+    with token_output.shared_encoder(definition) as encoder:
+        held = weakref.ref(encoder)
+    monkeypatch.setattr(token_output, "IDLE_SECONDS", 0.01)
+    with token_output.shared_encoder(definition) as again:
+        assert again is encoder
+    del encoder, again
+    token_output._idle.join(20)
+    assert held() is None
