air_readings_history: store each load with its end dates

Symptom: Every reading was shuffled twice, once when a load was stored and again when the history was read.
Evidence: On 2.5 million readings (0.07 GB) the query wrote and read 606 MB of shuffle data; on 25 million it was 7,564 MB, 2,941 MB of them for reading back what had just been stored.
Fix: The end dates are worked out where a load's versions already lie together, and stored with them. A history of one load is read as stored; with several loads the versions are merged when read, as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1055 -> 815 s, shuffle 8.45 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.26 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 5516 -> 4053 s, shuffle 54.34 -> 27.90 GB, spill 52.64 -> 26.78 GB, read 10.79 -> 10.09 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 1644 -> 1644 MB; with hot keys, at 1 GB of input CPU 978 -> 888 s, shuffle 6.90 -> 4.63 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.32 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -11,7 +11,7 @@ from skiffle.functions.scalar import year_of
 from skiffle.plans.air import latest_readings
 from skiffle.session import fresh_path
 from skiffle.sources.keyed import KeyedTable
-from skiffle.sources.schemas import AIR_READINGS_COLUMNS, AIR_READINGS_SCHEMA, READING_KEY
+from skiffle.sources.schemas import AIR_READINGS_SCHEMA, READING_KEY
 from skiffle.sources.tables import named_table_replace, read_table, table_scan
 
 WAREHOUSE = "air_warehouse"
@@ -53,16 +53,19 @@ def refresh_warehouse(readings: DataFrame, database: str = WAREHOUSE) -> DataFra
 class ReadingsHistory:
     """Every version of each reading, with the dates between which it held.
 
-    Loads are added in any order and may overlap; ``valid_to`` is worked out
-    when the table is read, so a version that arrives late takes its place
-    between those already stored.
+    Loads are added in any order and may overlap.  Each is stored with the
+    ``valid_to`` of its own versions; of several loads it is worked out anew when
+    the table is read, so a version that arrives late takes its place between
+    those already stored.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         mean = F.col("arithmetic_mean")
+        versions = Window.partitionBy(*READING_KEY).orderBy(F.col(VERSION).asc_nulls_first())
         self._versions = KeyedTable(
             spark, path, [*READING_KEY, VERSION], ["arithmetic_mean"], AIR_READINGS_SCHEMA,
             rank=F.when(mean.isNull(), 0).when(F.isnan(mean), 1).otherwise(2), deal_by=READING_KEY,
+            added={"valid_to": F.lead(VERSION).over(versions)},
         )
 
     def add(self, readings: DataFrame) -> None:
@@ -71,9 +74,7 @@ class ReadingsHistory:
 
     def read(self) -> DataFrame:
         """All versions with ``valid_to``: the change date of the next version, null for the latest."""
-        versions = Window.partitionBy(*READING_KEY).orderBy(F.col(VERSION).asc_nulls_first())
-        rows = self._versions.read().withColumn("valid_to", F.lead(VERSION).over(versions))
-        return rows.select(*AIR_READINGS_COLUMNS, "valid_to")
+        return self._versions.read()
 
     def as_of(self, day: date) -> DataFrame:
         """The readings as they stood on ``day``, at most one row each."""

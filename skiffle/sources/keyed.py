@@ -3,7 +3,8 @@
 Every merged batch is reduced to its latest versions and written to a folder of
 its own, so no batch rewrites what earlier ones stored.  Reading reduces all
 folders to the latest version of each key, so rows that are merged twice count
-once.
+once.  A table of one batch holds its latest versions already and is read as it
+is stored.
 """
 
 from __future__ import annotations
@@ -19,7 +20,10 @@ from skiffle.session import path_exists
 
 
 class KeyedTable:
-    """Latest-version table at ``path``, keyed by ``keys`` and ordered by ``rank``, then ``order``."""
+    """Latest-version table at ``path``, keyed by ``keys`` and ordered by ``rank``, then ``order``.
+
+    ``added`` are further columns by name, worked out over all latest versions.
+    """
 
     def __init__(
         self,
@@ -30,6 +34,7 @@ class KeyedTable:
         schema: T.StructType,
         rank: Column | None = None,
         deal_by: Sequence[str] | None = None,
+        added: dict[str, Column] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
@@ -38,9 +43,11 @@ class KeyedTable:
         self.schema = schema
         self.rank = rank
         self.deal_by = deal_by
+        self.added = added or {}
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        return latest_version(rows.select(*self.schema.fieldNames()), self.keys, self.order, self.rank, self.deal_by)
+        latest = latest_version(rows.select(*self.schema.fieldNames()), self.keys, self.order, self.rank, self.deal_by)
+        return latest.withColumns(self.added)
 
     def merge(self, updates: DataFrame, batch: int | None = None) -> None:
         """Upsert ``updates``.
@@ -53,7 +60,14 @@ class KeyedTable:
         self._latest(updates).write.mode("overwrite").parquet(f"{self.path}/batches/batch={name}")
 
     def read(self) -> DataFrame:
-        """The latest version of each key, with the table's columns."""
-        if not path_exists(self.spark, f"{self.path}/batches"):
-            return self.spark.createDataFrame([], self.schema)
-        return self._latest(self.spark.read.schema(self.schema).parquet(f"{self.path}/batches"))
+        """The latest version of each key, with the table's columns and the added ones."""
+        batches = f"{self.path}/batches"
+        if not path_exists(self.spark, batches):
+            return self.spark.createDataFrame([], self.schema).withColumns(self.added)
+        rows = self.spark.read.schema(self.schema).parquet(batches)
+        if len({file.rsplit("/", 1)[0] for file in rows.inputFiles()}) == 1:
+            stored = self.spark.read.parquet(batches)
+            columns = [*self.schema.fieldNames(), *self.added]
+            if set(columns) <= set(stored.columns):  # a batch may have been stored without the added columns
+                return stored.select(*columns)
+        return self._latest(rows)

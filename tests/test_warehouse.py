@@ -56,6 +56,23 @@ def test_history_of_loads_in_any_order(spark, odd_dir, tmp_path):
     assert history.read().where("valid_to is null").count() == readings.select(*READING_KEY).distinct().count()
 
 
+def test_history_of_one_load_is_read_as_stored(spark, odd_dir, tmp_path):
+    readings = spark.read.parquet(f"{odd_dir}/air_readings.parquet")
+    plan = lambda rows: rows._jdf.queryExecution().executedPlan().toString()
+    rows = lambda h: sorted(map(str, h.read().collect()))
+    history = warehouse.ReadingsHistory(spark, str(tmp_path / "history"))
+    history.add(readings)
+    once = rows(history)
+    assert "Exchange" not in plan(history.read())
+    history.add(readings)
+    assert "Exchange" in plan(history.read()) and rows(history) == once
+
+    # A load stored without end dates, as tables of earlier versions hold it.
+    bare = warehouse.ReadingsHistory(spark, str(tmp_path / "bare"))
+    history.read().drop("valid_to").write.parquet(str(tmp_path / "bare/batches/batch=1"))
+    assert rows(bare) == once
+
+
 def test_readings_as_they_stood_on_a_day(spark, tmp_path):
     # Made-up versions of one reading for the test.
     versions = [(None, 1.0), (date(2001, 1, 1), float("nan")), (date(2001, 1, 1), 2.0), (date(2001, 3, 1), None), (date(2001, 3, 1), float("nan"))]
