@@ -45,19 +45,21 @@ class KeyedTable:
         self.deal_by = deal_by
         self.added = added or {}
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        latest = latest_version(rows.select(*self.schema.fieldNames()), self.keys, self.order, self.rank, self.deal_by)
+    def _latest(self, rows: DataFrame, few_parts: bool = False) -> DataFrame:
+        rows = rows.select(*self.schema.fieldNames())
+        latest = latest_version(rows, self.keys, self.order, self.rank, self.deal_by, few_parts)
         return latest.withColumns(self.added)
 
-    def merge(self, updates: DataFrame, batch: int | None = None) -> None:
+    def merge(self, updates: DataFrame, batch: int | None = None, few_parts: bool = False) -> None:
         """Upsert ``updates``.
 
         A stream passes the number of its micro-batch: a replay of it replaces
         what it stored before.  Without a number the updates are added beside
-        everything merged so far, whatever input they come from.
+        everything merged so far, whatever input they come from.  ``few_parts``
+        as in :func:`latest_version`.
         """
         name = uuid.uuid4().hex if batch is None else str(batch)
-        self._latest(updates).write.mode("overwrite").parquet(f"{self.path}/batches/batch={name}")
+        self._latest(updates, few_parts).write.mode("overwrite").parquet(f"{self.path}/batches/batch={name}")
 
     def read(self) -> DataFrame:
         """The latest version of each key, with the table's columns and the added ones."""

@@ -31,6 +31,9 @@ from skiffle.operators.relational import rows_at_max
 from skiffle.session import path_exists
 from skiffle.sources.keyed import KeyedTable
 
+#: Parts of a micro-batch that one task may read one after another.
+FEW_PARTS = 4
+
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
     """Read the Parquet files of ``folder`` as a stream, oldest first."""
@@ -99,10 +102,14 @@ def race_counts_result(spark: SparkSession, result_path: str) -> DataFrame:
 
 
 def latest_readings_stream(readings: DataFrame, table: KeyedTable, checkpoint: str) -> StreamingQuery:
-    """Merge every micro-batch of readings into the keyed latest-version table."""
+    """Merge every micro-batch of readings into the keyed latest-version table.
+
+    A batch of few files, with no more rows than one task sorts, is reduced to
+    its latest versions by the task that reads it, without a shuffle.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id)
+        table.merge(batch, batch_id, few_parts=batch.rdd.getNumPartitions() <= FEW_PARTS)
 
     return _run(readings.writeStream.outputMode("append").foreachBatch(merge), checkpoint)
 

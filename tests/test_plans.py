@@ -142,6 +142,17 @@ def test_rows_are_dealt_by_key_in_bounded_tasks(spark):
     assert sum(r["count"] for r in spread) == 3_000 and len(spread) > 1
 
 
+def test_few_rows_of_few_parts_are_reduced_without_a_shuffle(spark):
+    from skiffle.operators.versions import dealt_by_key, latest_version
+
+    rows = spark.createDataFrame([(k, v, n) for k, v, n in [(1, 1, "a"), (1, 3, "b"), (None, 2, "c"), (None, None, "d")] * 5], "k int, v int, n string")
+    exchanges = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange")
+    here, dealt = latest_version(rows, ["k"], ["v"], few_parts=True), latest_version(rows, ["k"], ["v"])
+    assert exchanges(here) == 0 < exchanges(dealt)
+    assert sorted(map(str, here.collect())) == sorted(map(str, dealt.collect())) and here.count() == 2
+    assert dealt_by_key(rows, ["k"], 2, few_parts=True).rdd.getNumPartitions() == 10
+
+
 def test_neighbour_gap_reads_no_unused_columns(spark, sf_tiny):
     from skiffle.plans.air_neighbours import air_neighbour_gap
 
