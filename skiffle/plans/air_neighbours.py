air_neighbour_gap: compare sites where their neighbours meet

Symptom: On large tables the query spilled to disk while it added up the neighbours' means.
Evidence: On 24.7 million readings (0.72 GB), 255 million rows of sites and neighbours' means were added up in tasks that each saw a few neighbours of nearly every site. One task held 545 MB, and 1,041 MB were spilled.
Fix: Space is cut into cubes, and each mean is sent once to every cube where a neighbour lies. A site then meets all its neighbours in one task, so the sums need no further shuffle and no join with the site's own means.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 756 -> 576 s, shuffle 3.20 -> 2.15 GB, spill 1.38 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 28 -> 13 s, peak JVM execution memory of a task 715 -> 612 MB; at 6 GB of input CPU 12330 -> 4248 s, shuffle 30.69 -> 15.00 GB, spill 44.91 -> 0.00 GB, read 3.27 -> 3.27 GB, longest task 703 -> 29 s, peak JVM execution memory of a task 4074 -> 562 MB; with hot keys, at 1 GB of input CPU 873 -> 652 s, shuffle 3.43 -> 2.25 GB, spill 1.56 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 33 -> 15 s, peak JVM execution memory of a task 724 -> 612 MB.

@@ -31,16 +31,22 @@ def _distance(a: str, b: str) -> Column:
     return 2 * EARTH_KM * F.asin(F.sqrt(F.least(arc, F.lit(1.0))))
 
 
+def _cube(width_km: float) -> dict[str, Column]:
+    """The cube of space that holds a position, by its number along each axis."""
+    lat, lon = F.radians("lat"), F.radians("lon")
+    axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    return {n: F.floor(a * EARTH_KM / width_km) for n, a in axes.items()}
+
+
 def neighbours(positions: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
     """``site, neighbour`` for all pairs of different sites at most ``radius_km`` apart, both ways.
 
     Space is cut into cubes as wide as the radius, so sites that near lie in
     the same cube or in touching ones, at the poles and the date line too.
     """
-    lat, lon = F.radians("lat"), F.radians("lon")
-    axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
     # Slightly wider than the radius, so that rounding never puts a pair two cubes apart.
-    cells = positions.select("*", *[F.floor(a * EARTH_KM / (radius_km * 1.001 + 1e-6)).alias(n) for n, a in axes.items()])
+    axes = _cube(radius_km * 1.001 + 1e-6)
+    cells = positions.withColumns(axes)
     around = cells
     for n in axes:
         around = around.withColumn(n, F.explode(F.array(*[F.col(n) + d for d in (-1, 0, 1)])))
@@ -49,6 +55,24 @@ def neighbours(positions: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
     return near.select("a.site", F.col("b.site").alias("neighbour"))
 
 
+def neighbour_means(positions: DataFrame, means: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
+    """``means`` that have neighbours, with the neighbours' number and the average of their means.
+
+    A mean is sent once to every cube in which a neighbour lies, not once to
+    every neighbour.  All that a site is compared with then meets in one task,
+    which holds one sum per mean of its own.
+    """
+    measured = ["parameter_code", "year"]
+    homes = positions.select("site", "lat", "lon", F.struct(*_cube(radius_km + 1e-6).values()).alias("cube"))
+    wanted = neighbours(positions, radius_km).join(homes.select("site", "cube"), "site").select(F.col("neighbour").alias("site"), "cube").distinct()
+    others = means.join(wanted.join(positions, "site"), "site")
+    pairs = means.join(homes, "site").alias("a").join(others.alias("b"), ["cube", *measured])
+    near = pairs.where(~F.col("a.site").eqNullSafe(F.col("b.site")) & (_distance("a", "b") <= radius_km))
+    return near.groupBy("cube", *measured, "a.site", "a.mean").agg(
+        F.count(F.lit(1)).alias("neighbours"), F.avg("b.mean").alias("neighbour_mean")
+    )
+
+
 def neighbour_gap(readings: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
     """Each site's yearly mean per pollutant code beside the average of its neighbours' means.
 
@@ -58,11 +82,7 @@ def neighbour_gap(readings: DataFrame, radius_km: float = RADIUS_KM) -> DataFram
     measured = ["parameter_code", "year"]
     values = readings.select(*READING_KEY, VERSION, "arithmetic_mean")
     means = site_years(corrected_readings(values)).where("mean is not null").select(F.struct(*SITE).alias("site"), *measured, "mean")
-    others = means.select(F.col("site").alias("neighbour"), *measured, F.col("mean").alias("other"))
-    beside = neighbours(site_positions(readings), radius_km).join(others, "neighbour").groupBy("site", *measured).agg(
-        F.count(F.lit(1)).alias("neighbours"), F.avg("other").alias("neighbour_mean")
-    )
-    found = means.join(beside, ["site", *measured])
+    found = neighbour_means(site_positions(readings), means, radius_km)
     return found.select("site.*", *measured, "mean", "neighbours", "neighbour_mean", F.try_divide("mean", "neighbour_mean").alias("ratio"))
 
 

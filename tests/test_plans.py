@@ -166,3 +166,28 @@ def test_quarantine_is_a_table_without_failing_rows_too(spark, sf_tiny, tmp_path
     clean, quarantine = air.split_valid(readings, str(tmp_path / "checked"))
     assert clean.count() == readings.count() and quarantine.count() == 0
     assert (tmp_path / "checked" / "table=quarantine" / "_SUCCESS").exists()
+
+
+def test_neighbours_are_added_up_where_they_meet(spark, sf_tiny):
+    from skiffle.plans.air_neighbours import air_neighbour_gap
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = air_neighbour_gap(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    after_joins = plan.split("SortMergeJoin")[0]
+    assert "HashAggregate" in after_joins and "Exchange" not in after_joins
+
+
+def test_neighbour_means_of_odd_rows(spark):
+    from skiffle.plans.air_neighbours import neighbour_means
+
+    # Made-up sites for the test: two at one place, one 40 km north of them, one far away, one without a county.
+    site = "site struct<state_code:int, county_code:int, site_num:int>"
+    a, b, c, far, bare = (1, 1, 1), (1, 1, 2), (2, 1, 1), (3, 1, 1), (1, None, 3)
+    positions = spark.createDataFrame([(a, 40.0, -80.0), (b, 40.0, -80.0), (c, 40.36, -80.0), (far, 10.0, 10.0), (bare, 40.0, -80.0)], f"{site}, lat double, lon double")
+    means = [(a, 7, 2001, 1.0), (b, 7, 2001, 3.0), (c, 7, 2001, 5.0), (bare, 7, 2001, 7.0), (far, 7, 2001, 9.0), ((9, 9, 9), 7, 2001, 9.0), (a, None, 2001, 1.0), (b, None, 2001, 1.0), (a, 7, 2002, 1.0)]
+    found = neighbour_means(positions, spark.createDataFrame(means, f"{site}, parameter_code int, year int, mean double")).collect()
+    got = {tuple(r.site): (r.parameter_code, r.year, r.mean, r.neighbours, r.neighbour_mean) for r in found}
+    assert len(found) == 4 and got == {a: (7, 2001, 1.0, 3, 5.0), b: (7, 2001, 3.0, 3, 13 / 3), c: (7, 2001, 5.0, 3, 11 / 3), bare: (7, 2001, 7.0, 3, 3.0)}
